@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crisisflow.functions import text as T
-from crisisflow.functions.stemming import stem_array
+from crisisflow.functions.cleaning import keyword_text_column, stemmed_text
 from crisisflow.functions.stopwords import english_stop_words
 from crisisflow.operators import posts as P
 from crisisflow.operators.matching import match_keywords
@@ -270,26 +270,12 @@ def clean_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_distinct(spark, data_dir).select("id", T.clean_markup("text").alias("clean"))
 
 
-def stemmed_text(text_col, stop_words: list[str] | None = None):
-    """The stemming cleaner as one Column: tokens, stems, single spaces."""
-    stops = list(english_stop_words()) if stop_words is None else stop_words
-    return F.array_join(stem_array(T.stem_input_tokens(text_col, stops)), " ")
-
-
 def clean_stemmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and digits dropped, tokenized, stop words dropped, lower-cased,
     stemmed and rejoined with single spaces."""
     return labelled_distinct(spark, data_dir).select("id", stemmed_text(F.col("text")).alias("clean"))
 
 
-def keyword_text_column(keyword_col: str = "keyword", text_col: str = "text",
-                        stop_words: list[str] | None = None):
-    """Model input text: cleaned decoded keyword, a space, cleaned text."""
-    kw_raw = F.coalesce(T.percent_decode(keyword_col), F.lit("none"))
-    kw = F.when(kw_raw == "none", F.lit("none")).otherwise(stemmed_text(kw_raw, stop_words))
-    return F.trim(F.concat_ws(" ", kw, stemmed_text(F.col(text_col), stop_words)))
-
-
 def keyword_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned keyword in front of the cleaned post text."""
     return labelled_distinct(spark, data_dir).select("id", keyword_text_column().alias("model_text"))
