@@ -139,3 +139,28 @@ def bag_of_words(posts: DataFrame, key_cols: list[str], text_col: str,
     counts = terms.groupBy(*key_cols, "_train", "term").agg(F.count(F.lit(1)).cast("int").alias("n"))
     vocab = counts.where("_train").select("term").distinct()
     return counts.join(bounded_broadcast(vocab), "term", "left_semi").select(*key_cols, "term", "n")
+
+
+def max_pool_sequences(padded: DataFrame, matrix: DataFrame, key_cols: list[str],
+                       dim: int = VECTOR_DIM) -> DataFrame:
+    """(keys..., pooled): the same result as ``max_pool(embed_sequences(...))``
+    without materialising one row per position.
+
+    Only the distinct non-padding ids of a post are looked up; a post with
+    any padding position also takes 0 into each maximum.
+    """
+    ids = padded.select(
+        *key_cols,
+        F.array_distinct(F.filter("padded", lambda x: x != 0)).alias("_ids"),
+        F.exists("padded", lambda x: x == 0).alias("_has_pad"))
+    ex = ids.select(*key_cols, "_has_pad", F.explode_outer("_ids").alias("word_id"))
+    vecs = bounded_broadcast(matrix.where(F.col("word_id") != 0).select("word_id", "vector"))
+    joined = ex.join(vecs, "word_id", "left")
+    grouped = joined.groupBy(*key_cols).agg(
+        F.collect_list("vector").alias("_vs"), F.max("_has_pad").alias("_has_pad"))
+    pad = F.when(F.col("_has_pad"), F.array(F.lit(0.0).cast("float"))).otherwise(
+        F.array().cast("array<float>"))
+    pooled = F.transform(
+        F.sequence(F.lit(0), F.lit(dim - 1)),
+        lambda d: F.array_max(F.concat(F.transform("_vs", lambda v: v[d]), pad)))
+    return grouped.select(*key_cols, pooled.alias("pooled"))

@@ -85,8 +85,13 @@ def embed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def max_pool(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per post, the maximum of every vector dimension over its positions."""
-    return FT.max_pool(embed_sequences(spark, data_dir), ["source", "id"])
+    """Per post, the maximum of every vector dimension over its positions.
+
+    Equal to pooling ``embed_sequences``, but computed from each post's
+    distinct word ids, so no row per padded position is materialised.
+    """
+    padded = pad_pre(spark, data_dir)
+    return FT.max_pool_sequences(padded, embedding_matrix(spark, data_dir), ["source", "id"])
 
 
 def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
