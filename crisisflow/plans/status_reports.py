@@ -121,3 +121,68 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("lag").alias("max_lag"))
     med = quantiles(lagged, "lag", [0.5], ["hour"]).select("hour", F.col("value").alias("median_lag"))
     return stats.join(med, "hour").select("hour", "n", "late", "max_lag", "median_lag")
+
+
+# ------------------------------------------------------------- estimates
+
+def approx_distinct_authors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Per keyword: exact matching statuses and an HyperLogLog++ estimate of
+    distinct authors (relative standard deviation ``rsd``).
+
+    The sketch is merged map-side, so a hot account costs one register, and
+    the estimate is clamped to the exact bounds 1..(statuses with an author).
+    """
+    st = _statuses(spark, data_dir)
+    m = _matches(st, _keywords(spark, data_dir)).join(st.select("status_id", "user_id"), "status_id")
+    agg = m.groupBy("keyword").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count("user_id").alias("_with_author"),
+        F.approx_count_distinct("user_id", rsd).alias("_est"))
+    authors = F.when(F.col("_with_author") == 0, F.lit(0)).otherwise(
+        F.least(F.greatest(F.col("_est"), F.lit(1)), F.col("_with_author")))
+    return agg.select("keyword", "posts", authors.cast("long").alias("authors"))
+
+
+def approx_length_quantiles(spark: SparkSession, data_dir: str,
+                            probs: tuple[float, ...] = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99),
+                            accuracy: int = 10000) -> DataFrame:
+    """Percentiles of status length in words (``percentile_approx``, rank
+    error at most n/accuracy), with the exact count n."""
+    st = _statuses(spark, data_dir).select(T.word_count("text").alias("w"))
+    agg = st.agg(F.percentile_approx("w", list(probs), accuracy).alias("_v"),
+                 F.count(F.lit(1)).alias("n"))
+    pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in probs]).alias("q"), F.col("_v").alias("v"))
+    return agg.select(F.inline(pairs), "n").select(
+        F.col("q").cast("double"), F.col("v").cast("int").alias("value"), "n")
+
+
+def approx_top_keywords(spark: SparkSession, data_dir: str, share: float = 0.02) -> DataFrame:
+    """Per UTC day, the tracked keywords with at least ``share`` of that day's
+    (status, keyword) matches, with their counts.
+
+    The key space is the tracked list times the days, so the per-day counts
+    are exact and come from one partially aggregated pass.
+    """
+    st = _statuses(spark, data_dir).where(F.col("lang") == "en")
+    m = _matches(st, _keywords(spark, data_dir)).join(
+        st.select("status_id", F.to_date("created_at").alias("day")), "status_id")
+    counts = m.groupBy("day", "keyword").agg(F.count(F.lit(1)).alias("estimate"))
+    per_day = counts.groupBy("day").agg(F.sum("estimate").alias("_n_day"))
+    return (counts.join(per_day, "day")
+            .where(F.col("estimate") >= F.lit(share) * F.col("_n_day"))
+            .select("day", "keyword", F.col("estimate").cast("long")))
+
+
+def location_burst_alerts(spark: SparkSession, data_dir: str, min_posts: int = 20) -> DataFrame:
+    """Places with at least ``min_posts`` English keyword-matching statuses in
+    one hour of creation time, with their distinct authors."""
+    st = _statuses(spark, data_dir).where(F.col("lang") == "en")
+    hit = _matches(st, _keywords(spark, data_dir)).select("status_id").distinct()
+    place = F.lower(F.regexp_replace("location", r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", ""))
+    rows = (st.join(hit, "status_id", "left_semi")
+            .select(F.window("created_at", "1 hour").start.alias("window_start"),
+                    place.alias("place"), "user_id")
+            .where(F.col("place").isNotNull() & (F.col("place") != "")))
+    agg = rows.groupBy("window_start", "place").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_distinct("user_id").alias("users"))
+    return agg.where(F.col("posts") >= min_posts)
