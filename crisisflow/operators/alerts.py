@@ -20,7 +20,7 @@ def alert_threshold(scored: DataFrame, threshold: float = 0.5,
 
 def four_places(p) -> F.Column:
     """A probability with exactly four digits after the point, half up."""
-    return F.format_string("%.4f", F.round(p.cast("decimal(20,10)"), 4))
+    return F.round(p.cast("decimal(20,10)"), 4).cast("decimal(20,4)").cast("string")
 
 
 def alert_lines(kept: DataFrame, piece_col: str = "piece",

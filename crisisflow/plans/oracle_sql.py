@@ -1,0 +1,31 @@
+"""Reference SQL (DuckDB dialect) for queries whose result SQL can state
+exactly, over the tables registered as views under their own names.  The
+tests compare each query with its SQL."""
+
+from __future__ import annotations
+
+from crisisflow.plans.post_reports import (CLASS_BALANCE_SQL, CORPUS_UNION_SQL,
+                                           DISTINCT_KEYWORDS_SQL, FIRST_ROWS_SQL,
+                                           HOLDOUT_SPLIT_SQL, KEYWORD_LIST_LOAD_SQL,
+                                           KEYWORD_TARGET_RATES_SQL, LENGTH_QUARTILES_SQL,
+                                           MIN_WORDS_FILTER_SQL, MISSING_VALUE_NORMALIZE_SQL,
+                                           REGEX_TOKENS_SQL, ROW_COUNTS_SQL, WORD_COUNT_SQL)
+from crisisflow.plans.wire_jobs import RECORD_FIRST_ONLY_SQL, WIRE_RECORD_DECODE_SQL
+
+ORACLE_SQL: dict[str, str] = {
+    "class_balance": CLASS_BALANCE_SQL,
+    "corpus_union": CORPUS_UNION_SQL,
+    "distinct_keywords": DISTINCT_KEYWORDS_SQL,
+    "first_rows": FIRST_ROWS_SQL,
+    "holdout_split": HOLDOUT_SPLIT_SQL,
+    "keyword_list_load": KEYWORD_LIST_LOAD_SQL,
+    "keyword_target_rates": KEYWORD_TARGET_RATES_SQL,
+    "length_quartiles": LENGTH_QUARTILES_SQL,
+    "min_words_filter": MIN_WORDS_FILTER_SQL,
+    "missing_value_normalize": MISSING_VALUE_NORMALIZE_SQL,
+    "regex_tokens": REGEX_TOKENS_SQL,
+    "row_counts": ROW_COUNTS_SQL,
+    "word_count": WORD_COUNT_SQL,
+    "record_first_only": RECORD_FIRST_ONLY_SQL,
+    "wire_record_decode": WIRE_RECORD_DECODE_SQL,
+}

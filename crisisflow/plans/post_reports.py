@@ -318,3 +318,109 @@ def keyword_match(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = both_files_distinct(spark, data_dir).select("id", T.regex_tokens("text").alias("tokens"))
     kws = load_keyword_list(read_table(spark, data_dir, TRACKED_KEYWORDS))
     return match_keywords(posts, ["id"], "tokens", kws)
+
+
+def keyword_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracked keywords decoded, lower-cased and split into terms."""
+    return load_keyword_list(read_table(spark, data_dir, TRACKED_KEYWORDS))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+_DISTINCT_LABELLED = "(SELECT DISTINCT ON (id) * FROM labelled_posts)"
+_HASH_BUCKET = "CAST(('0x' || substr(md5('0:' || CAST(id AS VARCHAR)), 1, 8))::UBIGINT % 100 AS INTEGER)"
+
+# Word count of each distinct labelled post.
+WORD_COUNT_SQL = f"""
+SELECT id, CAST(len(string_split(text, ' ')) AS INTEGER) AS n_words FROM {_DISTINCT_LABELLED}
+"""
+
+# Distinct labelled posts with three or more words.
+MIN_WORDS_FILTER_SQL = f"""
+SELECT id, keyword, location, text, target, CAST(len(string_split(text, ' ')) AS INTEGER) AS n_words
+FROM {_DISTINCT_LABELLED} WHERE len(string_split(text, ' ')) >= 3
+"""
+
+# Seed-0 MD5 bucket and 70:30 split of each labelled id.
+HOLDOUT_SPLIT_SQL = f"""
+SELECT id, {_HASH_BUCKET} AS bucket,
+       CASE WHEN {_HASH_BUCKET} < 30 THEN 'test' ELSE 'train' END AS split
+FROM (SELECT DISTINCT id FROM labelled_posts)
+"""
+
+# Rows per target class over distinct ids, smallest first.
+CLASS_BALANCE_SQL = f"""
+SELECT target, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
+FROM {_DISTINCT_LABELLED} WHERE target IS NOT NULL GROUP BY target ORDER BY n, target
+"""
+
+# Row, id and split counts of the two post files.
+ROW_COUNTS_SQL = f"""
+SELECT 'labelled_rows' AS measure, count(*) AS n FROM labelled_posts
+UNION ALL SELECT 'labelled_ids', count(id) FROM labelled_posts
+UNION ALL SELECT 'labelled_distinct_ids', count(DISTINCT id) FROM labelled_posts
+UNION ALL SELECT 'unlabelled_rows', count(*) FROM unlabelled_posts
+UNION ALL SELECT 'unlabelled_ids', count(id) FROM unlabelled_posts
+UNION ALL SELECT 'unlabelled_distinct_ids', count(DISTINCT id) FROM unlabelled_posts
+UNION ALL SELECT 'train_ids', count(*) FILTER (WHERE {_HASH_BUCKET} >= 30)
+          FROM (SELECT DISTINCT id FROM labelled_posts WHERE id IS NOT NULL)
+UNION ALL SELECT 'test_ids', count(*) FILTER (WHERE {_HASH_BUCKET} < 30)
+          FROM (SELECT DISTINCT id FROM labelled_posts WHERE id IS NOT NULL)
+"""
+
+# Both post files stacked by name, duplicates kept.
+CORPUS_UNION_SQL = """
+SELECT id, keyword, location, text, target FROM labelled_posts
+UNION ALL SELECT id, keyword, location, text, CAST(NULL AS INTEGER) FROM unlabelled_posts
+"""
+
+# Both post files with NULL for empty locations and 'none' for missing keywords.
+MISSING_VALUE_NORMALIZE_SQL = """
+SELECT 'labelled' AS source, id, coalesce(nullif(keyword, ''), 'none') AS keyword,
+       nullif(location, '') AS location, text, target FROM labelled_posts
+UNION ALL
+SELECT 'unlabelled', id, coalesce(nullif(keyword, ''), 'none'), nullif(location, ''), text,
+       CAST(NULL AS INTEGER) FROM unlabelled_posts
+"""
+
+# The five labelled rows with the smallest ids.
+FIRST_ROWS_SQL = """
+SELECT id, keyword, location, text, target FROM labelled_posts ORDER BY id LIMIT 5
+"""
+
+# Distinct stored keywords with decoded form and post count, sorted by stored value.
+DISTINCT_KEYWORDS_SQL = f"""
+SELECT keyword AS raw, url_decode(keyword) AS keyword, count(*) AS posts
+FROM {_DISTINCT_LABELLED} WHERE keyword IS NOT NULL AND keyword <> ''
+GROUP BY 1 ORDER BY raw
+"""
+
+# Posts, positives and rate per decoded keyword.
+KEYWORD_TARGET_RATES_SQL = f"""
+SELECT coalesce(url_decode(nullif(keyword, '')), 'none') AS keyword, count(*) AS posts,
+       count(*) FILTER (WHERE target = 1) AS positives,
+       count(*) FILTER (WHERE target = 1) / count(*) AS rate
+FROM {_DISTINCT_LABELLED} GROUP BY 1
+"""
+
+# Interpolated quartiles of word counts of posts with three or more words.
+LENGTH_QUARTILES_SQL = f"""
+WITH w AS (SELECT len(string_split(text, ' ')) AS n FROM {_DISTINCT_LABELLED}
+           WHERE len(string_split(text, ' ')) >= 3)
+SELECT count(*) AS n, CAST(min(n) AS INTEGER) AS min, quantile_cont(n, 0.25) AS q1,
+       quantile_cont(n, 0.5) AS median, quantile_cont(n, 0.75) AS q3,
+       CAST(max(n) AS INTEGER) AS max, avg(n) AS mean FROM w
+"""
+
+# Lower-cased tokens split at ASCII non-word characters.
+REGEX_TOKENS_SQL = f"""
+SELECT id, list_filter(regexp_split_to_array(lower(text), '[^a-z0-9_]+'), lambda t: t <> '') AS tokens
+FROM {_DISTINCT_LABELLED}
+"""
+
+# Tracked keywords decoded, lower-cased and split into terms.
+KEYWORD_LIST_LOAD_SQL = """
+SELECT lower(url_decode(keyword)) AS keyword, keyword AS raw,
+       list_filter(string_split(lower(url_decode(keyword)), ' '), lambda t: t <> '') AS terms
+FROM (SELECT DISTINCT keyword FROM tracked_keywords)
+"""

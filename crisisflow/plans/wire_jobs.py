@@ -41,3 +41,35 @@ def status_wire_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("status_id",
                        W.encode_wire_record(F.col("text"), F.col("location"), F.col("coords"))
                        .alias("record"))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+# First record of each line: text and location, trimmed; empty or 'None' is NULL.
+RECORD_FIRST_ONLY_SQL = """
+WITH f AS (SELECT chunk_id, string_split(string_split(value, '_row_end')[1], '_split_') AS p
+           FROM wire_chunks)
+SELECT chunk_id,
+       CASE WHEN trim(p[1], ' ') IN ('', 'None') THEN NULL ELSE trim(p[1], ' ') END AS text,
+       CASE WHEN trim(p[2], ' ') IN ('', 'None') THEN NULL ELSE trim(p[2], ' ') END AS location
+FROM f
+"""
+
+# Every non-blank record of every line with its text and location.
+WIRE_RECORD_DECODE_SQL = """
+WITH pieces AS (
+  SELECT chunk_id, list_filter(string_split(value, '_row_end'),
+                               lambda x: NOT regexp_full_match(x, '[\\s\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]*')) AS ps
+  FROM wire_chunks),
+r AS (SELECT chunk_id, CAST(generate_subscripts(ps, 1) - 1 AS INTEGER) AS pos, unnest(ps) AS piece
+      FROM pieces),
+f AS (SELECT chunk_id, pos, string_split(piece, '_split_') AS p FROM r),
+g AS (SELECT chunk_id, pos, p, trim(p[3], ' ') AS c3 FROM f),
+h AS (SELECT *, CASE WHEN regexp_full_match(c3, '\\[[^\\[\\]]*\\]')
+                     THEN TRY_CAST(c3 AS DOUBLE[]) END AS c FROM g)
+SELECT chunk_id, pos,
+       CASE WHEN trim(p[1], ' ') IN ('', 'None') THEN NULL ELSE trim(p[1], ' ') END AS text,
+       CASE WHEN trim(p[2], ' ') IN ('', 'None') THEN NULL ELSE trim(p[2], ' ') END AS location,
+       CASE WHEN len(c) = 2 AND c[1] IS NOT NULL AND c[2] IS NOT NULL THEN c END AS coords
+FROM h
+"""
