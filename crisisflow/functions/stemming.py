@@ -44,10 +44,11 @@ def _stem_words(words: pd.Series) -> pd.Series:
     return words.map(lambda w: None if w is None else one(w))
 
 
-stem_array = F.pandas_udf(_stem_arrays, ArrayType(StringType()))
-stem_array.__doc__ = "Stem every token of each array, keeping order and repeats."
-stem_word = F.pandas_udf(_stem_words, StringType())
-stem_word.__doc__ = "Stem one word per row."
+# Stemming is deterministic, but the UDFs are marked otherwise so that the
+# optimizer never copies them into pushed-down filters, where Python UDFs
+# cannot be evaluated.
+stem_array = F.pandas_udf(_stem_arrays, ArrayType(StringType())).asNondeterministic()
+stem_word = F.pandas_udf(_stem_words, StringType()).asNondeterministic()
 
 
 def stemmed(tokens: Column) -> Column:

@@ -58,11 +58,30 @@ def collect_keyword_rows(keywords: DataFrame) -> list[tuple[str, list[str]]]:
 
 def keywords_matched_inline(tokens: Column, keyword_rows: list[tuple[str, list[str]]]) -> Column:
     """ARRAY<STRING> of the keywords whose terms all occur in ``tokens``,
-    in code-point order."""
+    in code-point order.
+
+    Each distinct token is looked up once in a small term -> keyword-number
+    map; a keyword matches when the number of its terms found equals its term
+    count.  ``tokens`` is evaluated once per row.
+    """
     if not keyword_rows:
         return F.array().cast("array<string>")
-    table = F.array(*[
-        F.struct(F.lit(k).alias("k"), F.array(*[F.lit(t) for t in terms]).alias("t"))
-        for k, terms in keyword_rows])
-    hit = F.filter(table, lambda e: F.forall(e["t"], lambda t: F.array_contains(tokens, t)))
-    return F.transform(hit, lambda e: e["k"])
+    names = [k for k, _ in keyword_rows]
+    sizes = [len(set(t)) for _, t in keyword_rows]
+    by_term: dict[str, list[int]] = {}
+    for i, (_, terms) in enumerate(keyword_rows):
+        for t in set(terms):
+            by_term.setdefault(t, []).append(i)
+    term_map = F.create_map(*[x for t, ids in sorted(by_term.items())
+                              for x in (F.lit(t), F.array(*[F.lit(i) for i in ids]))])
+    found = F.flatten(F.transform(
+        F.array_distinct(tokens),
+        lambda t: F.coalesce(F.element_at(term_map, t), F.array().cast("array<int>"))))
+    # Count the terms found per keyword with one fold; every sub-expression is
+    # referenced once, so nothing is re-evaluated per keyword.
+    counts = F.aggregate(found, F.array_repeat(F.lit(0), len(names)),
+                         lambda acc, i: F.transform(acc, lambda c, j: c + F.when(j == i, 1).otherwise(0)))
+    flags = F.zip_with(counts, F.array(*[F.lit(n) for n in sizes]), lambda c, n: c == n)
+    named = F.zip_with(F.array(*[F.lit(n) for n in names]), flags,
+                       lambda k, f: F.when(f, k))
+    return F.filter(named, lambda k: k.isNotNull())

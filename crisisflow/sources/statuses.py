@@ -57,8 +57,7 @@ def parse_status_payloads(raw: DataFrame, payload_col: str = "payload") -> DataF
     # 'Fri May 01 00:02:35 +0000 2026': drop the weekday, parse the rest as UTC.
     created_at = F.expr("try_to_timestamp(substr(try_variant_get(_v, '$.created_at', 'string'), 5),"
                         " 'MMM dd HH:mm:ss +0000 yyyy')")
-    out = v.select(
-        "event_id", "received_at", payload_col,
+    fields = F.struct(
         reason.alias("reason"),
         status_id.alias("status_id"),
         created_at.alias("created_at"),
@@ -68,7 +67,10 @@ def parse_status_payloads(raw: DataFrame, payload_col: str = "payload") -> DataF
         F.nullif(location, F.lit("")).alias("location"),
         coords.alias("coords"),
     )
-    return out
+    # The one-element generator is a barrier for the optimizer: filters on
+    # the parsed fields stay above it instead of being pushed down into the
+    # scan with the JSON parse repeated once per referenced field.
+    return v.select("event_id", "received_at", payload_col, F.inline(F.array(fields)))
 
 
 def accepted_deliveries(parsed: DataFrame) -> DataFrame:
