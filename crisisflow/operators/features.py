@@ -119,15 +119,18 @@ def embed_sequences(padded: DataFrame, matrix: DataFrame, key_cols: list[str],
     return pads.select(*cols).unionByName(words.select(*cols))
 
 
-def max_pool(embedded: DataFrame, key_cols: list[str], dim: int = VECTOR_DIM) -> DataFrame:
-    """(keys..., pooled): per dimension, the maximum over a post's positions.
+def _dimension_max(df: DataFrame, key_cols: list[str], dim: int, extra=()) -> DataFrame:
+    """Per key, the maximum of each vector dimension, as ``dim`` plain max
+    aggregates: partial aggregation runs before the shuffle, so one row per
+    key and partition crosses the network instead of every vector."""
+    aggs = [F.max(F.col("vector")[d]).alias(f"_d{d}") for d in range(dim)]
+    return df.groupBy(*key_cols).agg(*aggs, *extra)
 
-    A post has a fixed number of positions, so the per-post group is bounded.
-    """
-    grouped = embedded.groupBy(*key_cols).agg(F.collect_list("vector").alias("_vs"))
-    pooled = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
-                         lambda d: F.array_max(F.transform("_vs", lambda v: v[d])))
-    return grouped.select(*key_cols, pooled.alias("pooled"))
+
+def max_pool(embedded: DataFrame, key_cols: list[str], dim: int = VECTOR_DIM) -> DataFrame:
+    """(keys..., pooled): per dimension, the maximum over a post's positions."""
+    grouped = _dimension_max(embedded, key_cols, dim)
+    return grouped.select(*key_cols, F.array(*[F.col(f"_d{d}") for d in range(dim)]).alias("pooled"))
 
 
 def bag_of_words(posts: DataFrame, key_cols: list[str], text_col: str,
@@ -156,11 +159,10 @@ def max_pool_sequences(padded: DataFrame, matrix: DataFrame, key_cols: list[str]
     ex = ids.select(*key_cols, "_has_pad", F.explode_outer("_ids").alias("word_id"))
     vecs = bounded_broadcast(matrix.where(F.col("word_id") != 0).select("word_id", "vector"))
     joined = ex.join(vecs, "word_id", "left")
-    grouped = joined.groupBy(*key_cols).agg(
-        F.collect_list("vector").alias("_vs"), F.max("_has_pad").alias("_has_pad"))
-    pad = F.when(F.col("_has_pad"), F.array(F.lit(0.0).cast("float"))).otherwise(
-        F.array().cast("array<float>"))
-    pooled = F.transform(
-        F.sequence(F.lit(0), F.lit(dim - 1)),
-        lambda d: F.array_max(F.concat(F.transform("_vs", lambda v: v[d]), pad)))
-    return grouped.select(*key_cols, pooled.alias("pooled"))
+    grouped = _dimension_max(joined, key_cols, dim, [F.max("_has_pad").alias("_has_pad")])
+    zero = F.lit(0.0).cast("float")
+
+    def pooled(d):
+        v = F.col(f"_d{d}")
+        return F.when(F.col("_has_pad"), F.greatest(F.coalesce(v, zero), zero)).otherwise(v)
+    return grouped.select(*key_cols, F.array(*[pooled(d) for d in range(dim)]).alias("pooled"))

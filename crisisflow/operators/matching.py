@@ -29,14 +29,19 @@ def keyword_terms(keywords: DataFrame) -> DataFrame:
 
 
 def match_keywords(posts: DataFrame, id_cols: list[str], tokens_col: str,
-                   keywords: DataFrame) -> DataFrame:
-    """One row per (post, keyword) match, keyed by ``id_cols``."""
-    tok = posts.select(*id_cols, F.explode(F.array_distinct(tokens_col)).alias("term"))
+                   keywords: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """One row per (post, keyword) match, keyed by ``id_cols``.
+
+    ``carry`` columns (constant per post) ride along, so callers need no join
+    back to the posts.
+    """
+    carry = list(carry or [])
+    tok = posts.select(*id_cols, *carry, F.explode(F.array_distinct(tokens_col)).alias("term"))
     terms = bounded_broadcast(keyword_terms(keywords))
     hits = (tok.join(terms, "term")
             .groupBy(*id_cols, "keyword", "n_terms")
-            .agg(F.count(F.lit(1)).alias("_hits")))
-    return hits.where(F.col("_hits") == F.col("n_terms")).select(*id_cols, "keyword")
+            .agg(F.count(F.lit(1)).alias("_hits"), *[F.first(c).alias(c) for c in carry]))
+    return hits.where(F.col("_hits") == F.col("n_terms")).select(*id_cols, "keyword", *carry)
 
 
 def first_keyword(posts: DataFrame, id_cols: list[str], tokens_col: str,

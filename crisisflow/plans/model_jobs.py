@@ -19,13 +19,18 @@ from crisisflow.operators import evaluate as E
 from crisisflow.operators import models as M
 from crisisflow.operators import posts as P
 from crisisflow.plans.post_reports import labelled_distinct, unlabelled
-from crisisflow.session import fingerprint, fresh_path, path_exists, work_path
+from crisisflow.session import fingerprint, fresh_path, input_signature, path_exists, work_path
+from crisisflow.sources.tables import LABELLED_POSTS, table_path
 
 MODEL_VERSION = "trees-v1"
 
 
 def _abs(data_dir: str) -> str:
-    return data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    """The data folder with the signature of its labelled posts, so saved
+    models are refitted when the training data change."""
+    folder = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    spark = SparkSession.getActiveSession()
+    return f"{folder}@{input_signature(spark, table_path(folder, LABELLED_POSTS))}"
 
 
 def training_rows(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

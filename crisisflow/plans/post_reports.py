@@ -158,7 +158,7 @@ def length_histogram(spark: SparkSession, data_dir: str, bins: int | None = None
             width = 2 * iqr * n ** (-1.0 / 3.0)
             bins = min(50, math.ceil((hi - lo) / width)) if hi > lo else 1
         else:
-            bins = math.ceil(math.sqrt(n))
+            bins = min(50, math.ceil(math.sqrt(n)))
         bins = max(1, int(bins))
     w = (hi - lo) / bins if hi > lo else 1.0
     b = F.when(F.lit(hi == lo), F.lit(1)).otherwise(

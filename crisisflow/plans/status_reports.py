@@ -22,10 +22,13 @@ def _keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_keyword_list(read_table(spark, data_dir, TRACKED_KEYWORDS))
 
 
-def _matches(statuses: DataFrame, keywords: DataFrame, text_col: str = "text") -> DataFrame:
-    """(status_id, keyword) for every tracked keyword a status's text matches."""
-    tokens = statuses.select("status_id", T.regex_tokens(text_col).alias("tokens"))
-    return match_keywords(tokens, ["status_id"], "tokens", keywords)
+def _matches(statuses: DataFrame, keywords: DataFrame, text_col: str = "text",
+             carry: list[str] | None = None) -> DataFrame:
+    """(status_id, keyword, carry...) for every tracked keyword a status's
+    text matches."""
+    carry = list(carry or [])
+    tokens = statuses.select("status_id", *carry, T.regex_tokens(text_col).alias("tokens"))
+    return match_keywords(tokens, ["status_id"], "tokens", keywords, carry)
 
 
 def status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +83,8 @@ def keyword_mentions_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _statuses(spark, data_dir).where(F.col("lang") == "en")
     cleaned = st.select("status_id", "location",
                         T.regex_tokens(T.clean_social("text", whole_word_rt=True)).alias("tokens"))
-    m = match_keywords(cleaned, ["status_id"], "tokens", _keywords(spark, data_dir))
-    joined = m.join(cleaned.select("status_id", "location"), "status_id")
-    return (joined.groupBy("keyword")
+    m = match_keywords(cleaned, ["status_id"], "tokens", _keywords(spark, data_dir), ["location"])
+    return (m.groupBy("keyword")
             .agg(F.count(F.lit(1)).alias("posts"),
                  F.count("location").alias("with_location")))
 
@@ -91,8 +93,7 @@ def location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per keyword and language: matching statuses with a location, with
     coordinates, and the share with coordinates."""
     st = _statuses(spark, data_dir)
-    m = _matches(st, _keywords(spark, data_dir))
-    joined = m.join(st.select("status_id", "lang", "location", "coords"), "status_id")
+    joined = _matches(st, _keywords(spark, data_dir), carry=["lang", "location", "coords"])
     agg = joined.groupBy("keyword", "lang").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count("location").alias("with_location"),
@@ -133,7 +134,7 @@ def approx_distinct_authors(spark: SparkSession, data_dir: str, rsd: float = 0.0
     the estimate is clamped to the exact bounds 1..(statuses with an author).
     """
     st = _statuses(spark, data_dir)
-    m = _matches(st, _keywords(spark, data_dir)).join(st.select("status_id", "user_id"), "status_id")
+    m = _matches(st, _keywords(spark, data_dir), carry=["user_id"])
     agg = m.groupBy("keyword").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count("user_id").alias("_with_author"),
@@ -164,8 +165,8 @@ def approx_top_keywords(spark: SparkSession, data_dir: str, share: float = 0.02)
     are exact and come from one partially aggregated pass.
     """
     st = _statuses(spark, data_dir).where(F.col("lang") == "en")
-    m = _matches(st, _keywords(spark, data_dir)).join(
-        st.select("status_id", F.to_date("created_at").alias("day")), "status_id")
+    m = _matches(st.withColumn("day", F.to_date("created_at")), _keywords(spark, data_dir),
+                 carry=["day"])
     counts = m.groupBy("day", "keyword").agg(F.count(F.lit(1)).alias("estimate"))
     per_day = counts.groupBy("day").agg(F.sum("estimate").alias("_n_day"))
     return (counts.join(per_day, "day")

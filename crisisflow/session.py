@@ -78,6 +78,20 @@ def fingerprint(*values: object) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
+def input_signature(spark: SparkSession, path: str) -> str:
+    """Size and modification time of a file or folder (top level), so saved
+    artifacts are refitted when their input changes."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(conf)
+    if not fs.exists(hpath):
+        return "missing"
+    parts = [f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}"
+             for st in fs.listStatus(hpath)]
+    return fingerprint(*sorted(parts))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its (possibly remote) file system."""
     jvm = spark.sparkContext._jvm
