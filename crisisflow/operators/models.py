@@ -24,7 +24,8 @@ from crisisflow.functions.stopwords import english_stop_words
 from crisisflow.functions.text import WORD_CHAR
 from crisisflow.operators.evaluate import clipped_log_loss
 
-# Tree settings of the reference configuration; the tree count is a parameter.
+# Default tree settings: learning rate, depth, rows per leaf, candidate
+# features per split and row subsample; the tree count is a parameter.
 TREE_DEFAULTS = dict(stepSize=0.1, maxDepth=9, minInstancesPerNode=2,
                      featureSubsetStrategy="8", subsamplingRate=0.9)
 DEFAULT_TREES = 20

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state
+"""Expected-result SQL (DuckDB dialect) for queries whose result SQL can state
 exactly, over the tables registered as views under their own names.  The
 tests compare each query with its SQL."""
 
@@ -12,7 +12,7 @@ from crisisflow.plans.post_reports import (CLASS_BALANCE_SQL, CORPUS_UNION_SQL,
                                            REGEX_TOKENS_SQL, ROW_COUNTS_SQL, WORD_COUNT_SQL)
 from crisisflow.plans.wire_jobs import RECORD_FIRST_ONLY_SQL, WIRE_RECORD_DECODE_SQL
 
-ORACLE_SQL: dict[str, str] = {
+EXPECTED_SQL: dict[str, str] = {
     "class_balance": CLASS_BALANCE_SQL,
     "corpus_union": CORPUS_UNION_SQL,
     "distinct_keywords": DISTINCT_KEYWORDS_SQL,

@@ -325,7 +325,7 @@ def keyword_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_keyword_list(read_table(spark, data_dir, TRACKED_KEYWORDS))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- expected-result SQL (DuckDB)
 
 _DISTINCT_LABELLED = "(SELECT DISTINCT ON (id) * FROM labelled_posts)"
 _HASH_BUCKET = "CAST(('0x' || substr(md5('0:' || CAST(id AS VARCHAR)), 1, 8))::UBIGINT % 100 AS INTEGER)"

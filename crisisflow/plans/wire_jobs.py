@@ -43,7 +43,7 @@ def status_wire_encode(spark: SparkSession, data_dir: str) -> DataFrame:
                        .alias("record"))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- expected-result SQL (DuckDB)
 
 # First record of each line: text and location, trimmed; empty or 'None' is NULL.
 RECORD_FIRST_ONLY_SQL = """

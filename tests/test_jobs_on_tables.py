@@ -1,4 +1,4 @@
-"""Jobs over the sample tables: reference SQL where the result is exactly
+"""Jobs over the sample tables: expected-result SQL where the result is exactly
 stated, and the stated laws elsewhere."""
 
 import math
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crisisflow.plans import (feature_jobs, post_reports, status_reports, wire_jobs)
-from crisisflow.plans.oracle_sql import ORACLE_SQL
+from crisisflow.plans.expected_sql import EXPECTED_SQL
 
 TABLES = ["labelled_posts", "unlabelled_posts", "status_raw", "wire_chunks", "tracked_keywords",
           "word_vector_lines"]
@@ -41,10 +41,10 @@ def duck(folder):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, folder, duck, name):
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
+def test_matches_expected_sql(spark, folder, duck, name):
     got = JOBS[name](spark, folder).collect()
-    exp = duck.execute(ORACLE_SQL[name]).fetchall()
+    exp = duck.execute(EXPECTED_SQL[name]).fetchall()
     assert _rows(got) == _rows(exp)
 
 
