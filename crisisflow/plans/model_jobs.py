@@ -165,8 +165,11 @@ def best_model(spark: SparkSession, data_dir: str,
                for r in M.staged_quality(staged, "role").collect()}
     losses = [quality.get((k, "validation"), float("nan")) for k in candidates]
     best = min(range(len(candidates)), key=lambda i: (losses[i], i))
-    chosen = M.tree_pipeline(candidates[best]).fit(
-        rows.where(F.col("role") == "fit").repartition(spark.sparkContext.defaultParallelism))
+    if candidates[best] == max(candidates):
+        chosen = model
+    else:
+        chosen = M.tree_pipeline(candidates[best]).fit(
+            rows.where(F.col("role") == "fit").repartition(spark.sparkContext.defaultParallelism))
     chosen.write().overwrite().save(work_path(
         spark, "models", "best", fingerprint(MODEL_VERSION, _abs(data_dir), candidates)))
     return spark.createDataFrame(
@@ -182,3 +185,15 @@ def training_curve(spark: SparkSession, data_dir: str, trees: int = 40) -> DataF
     q = M.staged_quality(staged, "role")
     return q.select("step", F.when(F.col("role") == "fit", "train").otherwise("validation")
                     .alias("split"), "loss", "accuracy")
+
+
+def keyword_model_quality(spark: SparkSession, data_dir: str,
+                          trees: int = M.DEFAULT_TREES) -> DataFrame:
+    """Per decoded keyword, the tree model's accuracy, precision, recall and
+    F1 on the held-out labelled posts, to see where alerts are most and least
+    trustworthy and to tune thresholds per keyword."""
+    rows = training_rows(spark, data_dir).where(F.col("split") == "test")
+    model = fit_tree_model(spark, data_dir, trees)
+    scored = M.score(model, rows.withColumn("kw", P.decoded_keyword()), ["id", "target", "kw"])
+    return E.grouped_binary_metrics(scored.withColumnRenamed("kw", "keyword"), ["keyword"]).select(
+        "keyword", "n", "accuracy", "precision", "recall", "f1")

@@ -37,10 +37,12 @@ def csv_line(posts: DataFrame) -> DataFrame:
 def write_posts_csv(posts: DataFrame, path: str) -> None:
     """Write posts as one headed UTF-8 CSV file (a single file is one
     writer task; use Parquet for large outputs)."""
-    header = posts.sparkSession.range(1).select(F.lit(",".join(posts.columns)).alias("value"))
-    # A union keeps its inputs' partition order, and coalesce(1) concatenates
-    # partitions in order, so the header is the first line.
-    header.unionByName(csv_line(posts)).coalesce(1).write.mode("overwrite").text(path)
+    header = posts.sparkSession.range(1).select(
+        F.lit(",".join(posts.columns)).alias("value"), F.lit(0).alias("_first"))
+    lines = csv_line(posts).withColumn("_first", F.lit(1))
+    # One partition, header sorted first.
+    (header.unionByName(lines).repartition(1).sortWithinPartitions("_first")
+     .select("value").write.mode("overwrite").text(path))
 
 
 def read_labelled_csv(spark: SparkSession, path: str,
