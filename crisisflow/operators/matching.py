@@ -38,9 +38,11 @@ def match_keywords(posts: DataFrame, id_cols: list[str], tokens_col: str,
     carry = list(carry or [])
     tok = posts.select(*id_cols, *carry, F.explode(F.array_distinct(tokens_col)).alias("term"))
     terms = bounded_broadcast(keyword_terms(keywords))
+    # Carried columns are constant per post, so grouping by them changes
+    # nothing and keeps the aggregation hash-based.
     hits = (tok.join(terms, "term")
-            .groupBy(*id_cols, "keyword", "n_terms")
-            .agg(F.count(F.lit(1)).alias("_hits"), *[F.first(c).alias(c) for c in carry]))
+            .groupBy(*id_cols, *carry, "keyword", "n_terms")
+            .agg(F.count(F.lit(1)).alias("_hits")))
     return hits.where(F.col("_hits") == F.col("n_terms")).select(*id_cols, "keyword", *carry)
 
 

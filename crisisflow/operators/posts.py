@@ -12,9 +12,10 @@ POST_COLUMNS = ["id", "keyword", "location", "text", "target"]
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
-    """One row per id.  Rows that share an id are copies, so any one will do;
-    this is a keyed aggregation (partial before the shuffle on id)."""
-    return posts.dropDuplicates(["id"])
+    """One row per id.  Post files promise that rows sharing an id are exact
+    copies, so whole-row DISTINCT gives one row per id; it runs as a hash
+    aggregation with map-side partial deduplication."""
+    return posts.distinct()
 
 
 def with_word_count(posts: DataFrame, text_col: str = "text") -> DataFrame:

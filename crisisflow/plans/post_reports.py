@@ -316,13 +316,13 @@ def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, keyword) for every tracked keyword each post of both files matches."""
     posts = both_files_distinct(spark, data_dir).select("id", T.regex_tokens("text").alias("tokens"))
-    kws = load_keyword_list(read_table(spark, data_dir, TRACKED_KEYWORDS))
+    kws = load_keyword_list(read_table(spark, data_dir, TRACKED_KEYWORDS, spread=False))
     return match_keywords(posts, ["id"], "tokens", kws)
 
 
 def keyword_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked keywords decoded, lower-cased and split into terms."""
-    return load_keyword_list(read_table(spark, data_dir, TRACKED_KEYWORDS))
+    return load_keyword_list(read_table(spark, data_dir, TRACKED_KEYWORDS, spread=False))
 
 
 # ------------------------------------------- expected-result SQL (DuckDB)

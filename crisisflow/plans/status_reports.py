@@ -19,7 +19,7 @@ def _statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_keyword_list(read_table(spark, data_dir, TRACKED_KEYWORDS))
+    return load_keyword_list(read_table(spark, data_dir, TRACKED_KEYWORDS, spread=False))
 
 
 def _matches(statuses: DataFrame, keywords: DataFrame, text_col: str = "text",

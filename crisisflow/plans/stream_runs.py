@@ -20,7 +20,7 @@ from crisisflow.streaming.common import read_batches
 
 
 def _keyword_rows(spark: SparkSession, data_dir: str):
-    return J.keyword_rows_for(load_keyword_list(read_table(spark, data_dir, TRACKED_KEYWORDS)))
+    return J.keyword_rows_for(load_keyword_list(read_table(spark, data_dir, TRACKED_KEYWORDS, spread=False)))
 
 
 def stream_clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
