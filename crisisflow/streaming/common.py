@@ -26,9 +26,11 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, path):
         # A stream source watches a folder; a single file is read through
-        # its folder with a name filter.
+        # its folder with a name filter, and spread over the cluster because
+        # one file would otherwise be one task per batch.
         folder, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
+        stream = reader.option("pathGlobFilter", name).parquet(folder)
+        return stream.repartition(spark.sparkContext.defaultParallelism)
     return reader.parquet(path)
 
 
