@@ -7,7 +7,8 @@ from __future__ import annotations
 from crisisflow.plans.post_reports import (CLASS_BALANCE_SQL, CORPUS_UNION_SQL,
                                            DISTINCT_KEYWORDS_SQL, FIRST_ROWS_SQL,
                                            HOLDOUT_SPLIT_SQL, KEYWORD_LIST_LOAD_SQL,
-                                           KEYWORD_TARGET_RATES_SQL, LENGTH_QUARTILES_SQL,
+                                           KEYWORD_MATCH_SQL, KEYWORD_TARGET_RATES_SQL,
+                                           LENGTH_QUARTILES_SQL, LONGEST_TEXT_SQL,
                                            MIN_WORDS_FILTER_SQL, MISSING_VALUE_NORMALIZE_SQL,
                                            REGEX_TOKENS_SQL, ROW_COUNTS_SQL, WORD_COUNT_SQL)
 from crisisflow.plans.wire_jobs import RECORD_FIRST_ONLY_SQL, WIRE_RECORD_DECODE_SQL
@@ -19,7 +20,9 @@ EXPECTED_SQL: dict[str, str] = {
     "first_rows": FIRST_ROWS_SQL,
     "holdout_split": HOLDOUT_SPLIT_SQL,
     "keyword_list_load": KEYWORD_LIST_LOAD_SQL,
+    "keyword_match": KEYWORD_MATCH_SQL,
     "keyword_target_rates": KEYWORD_TARGET_RATES_SQL,
+    "longest_text": LONGEST_TEXT_SQL,
     "length_quartiles": LENGTH_QUARTILES_SQL,
     "min_words_filter": MIN_WORDS_FILTER_SQL,
     "missing_value_normalize": MISSING_VALUE_NORMALIZE_SQL,

@@ -424,3 +424,30 @@ SELECT lower(url_decode(keyword)) AS keyword, keyword AS raw,
        list_filter(string_split(lower(url_decode(keyword)), ' '), lambda t: t <> '') AS terms
 FROM (SELECT DISTINCT keyword FROM tracked_keywords)
 """
+
+# Tracked keywords whose every term is among a post's lower-cased ASCII-word
+# tokens, for the distinct posts of both files.
+KEYWORD_MATCH_SQL = """
+WITH posts AS (
+  SELECT DISTINCT id, text FROM labelled_posts
+  UNION ALL SELECT DISTINCT id, text FROM unlabelled_posts),
+toks AS (SELECT id, list_filter(regexp_split_to_array(lower(text), '[^a-z0-9_]+'),
+                                lambda t: t <> '') AS tokens FROM posts),
+kws AS (SELECT DISTINCT lower(url_decode(keyword)) AS keyword,
+               list_filter(string_split(lower(url_decode(keyword)), ' '), lambda t: t <> '') AS terms
+        FROM tracked_keywords)
+SELECT DISTINCT toks.id, kws.keyword FROM toks, kws
+WHERE len(kws.terms) > 0 AND list_has_all(toks.tokens, kws.terms)
+"""
+
+# The post of both files with the most word-index tokens, smallest id first.
+LONGEST_TEXT_SQL = """
+WITH posts AS (
+  SELECT DISTINCT id, text FROM labelled_posts
+  UNION ALL SELECT DISTINCT id, text FROM unlabelled_posts),
+n AS (SELECT id, text,
+             CAST(len(list_filter(string_split(regexp_replace(lower(text),
+                  '[!"#$%&()*+,\\-./:;<=>?@\\[\\\\\\]^_`{|}~\t\n]', ' ', 'g'), ' '),
+                  lambda t: t <> '')) AS INTEGER) AS n_tokens FROM posts)
+SELECT id, n_tokens, text FROM n ORDER BY n_tokens DESC, id LIMIT 1
+"""
