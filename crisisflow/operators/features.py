@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crisisflow.functions import text as T
 from crisisflow.operators.ranking import global_row_number
-from crisisflow.session import bounded_broadcast
+from crisisflow.session import VECTOR_BROADCAST_ROWS, bounded_broadcast
 
 VECTOR_DIM = 100
 
@@ -95,7 +95,8 @@ def embedding_matrix(index: DataFrame, vectors: DataFrame, dim: int = VECTOR_DIM
     """
     zeros = F.array_repeat(F.lit(0.0).cast("float"), dim)
     joined = index.select("word_id", "word").join(
-        bounded_broadcast(vectors.select("word", F.col("vector").alias("_v"))), "word", "left")
+        bounded_broadcast(vectors.select("word", F.col("vector").alias("_v")), VECTOR_BROADCAST_ROWS),
+        "word", "left")
     rows = joined.select("word_id", "word", F.col("_v").isNotNull().alias("found"),
                          F.coalesce(F.col("_v"), zeros).alias("vector"))
     pad = index.sparkSession.range(1).select(
@@ -113,7 +114,8 @@ def embed_sequences(padded: DataFrame, matrix: DataFrame, key_cols: list[str],
     zeros = F.array_repeat(F.lit(0.0).cast("float"), dim)
     pads = pos.where(F.col("word_id") == 0).withColumn("vector", zeros)
     words = pos.where(F.col("word_id") != 0).join(
-        bounded_broadcast(matrix.where(F.col("word_id") != 0).select("word_id", "vector")),
+        bounded_broadcast(matrix.where(F.col("word_id") != 0).select("word_id", "vector"),
+                          VECTOR_BROADCAST_ROWS),
         "word_id", "left").withColumn("vector", F.coalesce("vector", zeros))
     cols = [*key_cols, F.col("pos").cast("int").alias("pos"), "word_id", "vector"]
     return pads.select(*cols).unionByName(words.select(*cols))
@@ -157,7 +159,8 @@ def max_pool_sequences(padded: DataFrame, matrix: DataFrame, key_cols: list[str]
         F.array_distinct(F.filter("padded", lambda x: x != 0)).alias("_ids"),
         F.exists("padded", lambda x: x == 0).alias("_has_pad"))
     ex = ids.select(*key_cols, "_has_pad", F.explode_outer("_ids").alias("word_id"))
-    vecs = bounded_broadcast(matrix.where(F.col("word_id") != 0).select("word_id", "vector"))
+    vecs = bounded_broadcast(matrix.where(F.col("word_id") != 0).select("word_id", "vector"),
+                             VECTOR_BROADCAST_ROWS)
     joined = ex.join(vecs, "word_id", "left")
     grouped = _dimension_max(joined, key_cols, dim, [F.max("_has_pad").alias("_has_pad")])
     zero = F.lit(0.0).cast("float")

@@ -9,8 +9,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast by the helpers below.
+# Largest row count a side may have to be broadcast by the helpers below:
+# narrow lookup tables (a word and an id) may have this many rows; tables of
+# vectors use VECTOR_BROADCAST_ROWS (100 floats a row, about 80 MB at most).
 DEFAULT_BROADCAST_ROWS = 2_000_000
+VECTOR_BROADCAST_ROWS = 200_000
 
 
 def build_session(app_name: str = "crisisflow", master: str | None = None,

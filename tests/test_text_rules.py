@@ -99,3 +99,13 @@ def test_percent_decode_keeps_invalid(spark):
 ])
 def test_porter2(word, expected):
     assert stem(word) == expected
+
+
+def test_treebank_tokens(spark):
+    df = spark.createDataFrame([("They can't stop, it's \"fine\" (really)... Don't go.",),
+                                ("I'm gonna e-mail a/b at 3.5 p.m. today.",)], "v string")
+    got = [r[0] for r in df.select(T.treebank_tokens("v")).collect()]
+    assert got == [
+        ["They", "ca", "n't", "stop", ",", "it", "'s", "``", "fine", "''", "(", "really", ")",
+         "...", "Do", "n't", "go", "."],
+        ["I", "'m", "gon", "na", "e-mail", "a/b", "at", "3.5", "p.m.", "today", "."]]
