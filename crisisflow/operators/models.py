@@ -77,6 +77,28 @@ def tree_pipeline(trees: int = DEFAULT_TREES, seed: int = MODEL_SEED,
     ])
 
 
+def fit_tree_pipeline(rows: DataFrame, trees: int = DEFAULT_TREES, seed: int = MODEL_SEED,
+                      label_col: str = "target", **overrides) -> PipelineModel:
+    """Fit ``tree_pipeline`` stage by stage, caching the featurized rows.
+
+    Boosting makes many passes over its input; caching the term-count
+    vectors keeps the text cleaning (with its stemming UDF) to one pass
+    instead of one per boosting step.  The result is the same PipelineModel.
+    """
+    cleaner, tokenizer, counter, booster = tree_pipeline(trees, seed, label_col, **overrides).getStages()
+    terms = tokenizer.transform(cleaner.transform(rows)).select(label_col, "terms").cache()
+    try:
+        counts = counter.fit(terms)
+        feats = counts.transform(terms).select(label_col, "features").cache()
+        try:
+            trees_model = booster.fit(feats)
+        finally:
+            feats.unpersist()
+    finally:
+        terms.unpersist()
+    return PipelineModel(stages=[cleaner, tokenizer, counts, trees_model])
+
+
 def positive_probability(col: str = "probability") -> Column:
     """Probability of class 1 from an MLlib probability vector."""
     return vector_to_array(F.col(col))[1]

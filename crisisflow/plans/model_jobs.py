@@ -53,7 +53,7 @@ def fit_tree_model(spark: SparkSession, data_dir: str, trees: int = M.DEFAULT_TR
     rows = rows if rows is not None else training_rows(spark, data_dir)
     train = rows.where(F.col("split") == "train").repartition(
         spark.sparkContext.defaultParallelism)
-    model = M.tree_pipeline(trees).fit(train)
+    model = M.fit_tree_pipeline(train, trees)
     model.write().overwrite().save(path)
     return model
 
@@ -144,7 +144,7 @@ def _selection_model(spark: SparkSession, data_dir: str, trees: int,
     if path_exists(spark, f"{path}/metadata"):
         return PipelineModel.load(path)
     fit = rows.where(F.col("role") == "fit").repartition(spark.sparkContext.defaultParallelism)
-    model = M.tree_pipeline(trees).fit(fit)
+    model = M.fit_tree_pipeline(fit, trees)
     model.write().overwrite().save(path)
     return model
 
@@ -168,8 +168,9 @@ def best_model(spark: SparkSession, data_dir: str,
     if candidates[best] == max(candidates):
         chosen = model
     else:
-        chosen = M.tree_pipeline(candidates[best]).fit(
-            rows.where(F.col("role") == "fit").repartition(spark.sparkContext.defaultParallelism))
+        chosen = M.fit_tree_pipeline(
+            rows.where(F.col("role") == "fit").repartition(spark.sparkContext.defaultParallelism),
+            candidates[best])
     chosen.write().overwrite().save(work_path(
         spark, "models", "best", fingerprint(MODEL_VERSION, _abs(data_dir), candidates)))
     return spark.createDataFrame(
