@@ -80,3 +80,12 @@ def keyword_window_counts(spark: SparkSession, data_dir: str, lateness: str = J.
     J.keyword_window_counts(spark, table_path(data_dir, STATUS_RAW), out,
                             _keyword_rows(spark, data_dir), lateness)
     return J.final_window_counts(spark, out)
+
+
+def location_burst_stream(spark: SparkSession, data_dir: str, min_posts: int = 20,
+                          lateness: str = J.DEFAULT_LATENESS) -> DataFrame:
+    """Places with a burst of incident statuses within an hour, on the stream."""
+    out = fresh_path(spark, "location_burst_stream")
+    J.location_burst_stream(spark, table_path(data_dir, STATUS_RAW), out,
+                            _keyword_rows(spark, data_dir), lateness)
+    return J.final_location_bursts(spark, out, min_posts)

@@ -207,6 +207,51 @@ def final_window_counts(spark: SparkSession, out_path: str) -> DataFrame:
     return keys.groupBy("window_start", "keyword").agg(F.count(F.lit(1)).alias("posts"))
 
 
+def location_burst_stream(spark: SparkSession, raw_path: str, out_path: str, keyword_rows,
+                          lateness: str = DEFAULT_LATENESS, trigger: str = "availableNow",
+                          max_files_per_trigger: int | None = None):
+    """Statuses per place and hour of creation, on the stream.
+
+    English statuses matching a tracked keyword are keyed by (hour window,
+    place, status_id) in one watermarked stateful operator, so redeliveries
+    update a key instead of counting twice; the changed keys of each batch,
+    with the author, are appended to ``out_path/updates``.  Use
+    ``final_location_bursts`` for the places with a burst.
+    """
+    raw = table_stream(spark, raw_path, max_files_per_trigger)
+    parsed = S.parse_status_payloads(raw)
+    place = F.lower(F.regexp_replace("location", r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", ""))
+    en = parsed.where(F.col("reason").isNull() & (F.col("lang") == "en")
+                      & F.col("created_at").isNotNull())
+    hits = en.where(F.size(keywords_matched_inline(T.regex_tokens("text"), keyword_rows)) > 0)
+    placed = hits.select("status_id", "event_id", "created_at", "user_id", place.alias("place")).where(
+        F.col("place").isNotNull() & (F.col("place") != ""))
+    keyed = (placed.withWatermark("created_at", lateness)
+             .groupBy(F.window("created_at", "1 hour"), "place", "status_id")
+             .agg(F.min("event_id").alias("event_id"), F.first("user_id").alias("user_id")))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select(F.col("window.start").alias("window_start"), "place",
+                                 "status_id", "user_id"), f"{out_path}/updates", batch_id)
+
+    writer = (keyed.writeStream.outputMode("update").foreachBatch(handle)
+              .option("checkpointLocation", f"{out_path}/_checkpoint"))
+    return run_to_end(writer, trigger)
+
+
+def final_location_bursts(spark: SparkSession, out_path: str, min_posts: int = 20) -> DataFrame:
+    """(window_start, place, posts, users) with posts >= ``min_posts`` from the
+    update log of ``location_burst_stream``."""
+    log = read_batches(spark, f"{out_path}/updates")
+    if log is None:
+        return spark.createDataFrame([], "window_start TIMESTAMP, place STRING, posts BIGINT, users BIGINT")
+    keys = log.select("window_start", "place", "status_id", "user_id").dropDuplicates(
+        ["window_start", "place", "status_id"])
+    agg = keys.groupBy("window_start", "place").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_distinct("user_id").alias("users"))
+    return agg.where(F.col("posts") >= min_posts)
+
+
 def keyword_rows_for(keywords: DataFrame):
     """The tracked keyword list in the form the stream expressions embed."""
     return collect_keyword_rows(keywords)

@@ -115,3 +115,15 @@ def test_live_alerts_equal_batch_scoring(spark, data_root, scratch):
     batch = model_jobs.M.score(model, st.join(first, "status_id"), ["status_id"]).where(
         F.col("probability") >= 0.3)
     assert sorted(r.status_id for r in alerts.collect()) == sorted(r.status_id for r in batch.collect())
+
+
+def test_location_bursts_stream_equals_batch(spark, data, scratch):
+    from crisisflow.plans import status_reports
+    src = os.path.join(scratch, "raw")
+    _split_into_files(f"{data}/status_raw.parquet", "event_id", src, 3)
+    out = os.path.join(scratch, "out")
+    J.location_burst_stream(spark, src, out, _keyword_rows(spark, data), max_files_per_trigger=1)
+    got = J.final_location_bursts(spark, out, min_posts=3)
+    exp = status_reports.location_burst_alerts(spark, data, min_posts=3)
+    assert exp.count() > 0
+    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
