@@ -38,11 +38,15 @@ def status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     written table, so later steps read typed Parquet rather than JSON.
     """
     raw = read_table(spark, data_dir, STATUS_RAW)
-    parsed = S.parse_status_payloads(raw)
+    # Both outputs come from one parse; a lost cached block is re-parsed.
+    parsed = S.parse_status_payloads(raw).persist()
     out = fresh_path(spark, "status_ingest")
-    S.status_rejects(parsed).write.parquet(f"{out}/rejects")
-    S.first_deliveries(S.accepted_deliveries(parsed)).select(*S.STATUS_COLUMNS) \
-        .write.parquet(f"{out}/statuses")
+    try:
+        S.status_rejects(parsed).write.parquet(f"{out}/rejects")
+        S.first_deliveries(S.accepted_deliveries(parsed)).select(*S.STATUS_COLUMNS) \
+            .write.parquet(f"{out}/statuses")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{out}/statuses")
 
 
