@@ -4,7 +4,9 @@ tests compare each query with its SQL."""
 
 from __future__ import annotations
 
-from crisisflow.plans.post_reports import (CLASS_BALANCE_SQL, CORPUS_UNION_SQL,
+from crisisflow.plans.feature_jobs import BAG_OF_WORDS_SQL, WORD_INDEX_SQL
+from crisisflow.plans.post_reports import (CLASS_BALANCE_SQL, CLASS_CORPUS_SQL, NULL_PROFILE_SQL,
+                                           TOP_WORDS_PER_CLASS_SQL, CORPUS_UNION_SQL,
                                            DISTINCT_KEYWORDS_SQL, FIRST_ROWS_SQL,
                                            HOLDOUT_SPLIT_SQL, KEYWORD_LIST_LOAD_SQL,
                                            KEYWORD_MATCH_SQL, KEYWORD_TARGET_RATES_SQL,
@@ -14,7 +16,12 @@ from crisisflow.plans.post_reports import (CLASS_BALANCE_SQL, CORPUS_UNION_SQL,
 from crisisflow.plans.wire_jobs import RECORD_FIRST_ONLY_SQL, WIRE_RECORD_DECODE_SQL
 
 EXPECTED_SQL: dict[str, str] = {
+    "bag_of_words": BAG_OF_WORDS_SQL,
     "class_balance": CLASS_BALANCE_SQL,
+    "class_corpus": CLASS_CORPUS_SQL,
+    "null_profile": NULL_PROFILE_SQL,
+    "top_words_per_class": TOP_WORDS_PER_CLASS_SQL,
+    "word_index": WORD_INDEX_SQL,
     "corpus_union": CORPUS_UNION_SQL,
     "distinct_keywords": DISTINCT_KEYWORDS_SQL,
     "first_rows": FIRST_ROWS_SQL,

@@ -108,3 +108,29 @@ def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = P.holdout_split(labelled_distinct(spark, data_dir))
     counts = FT.bag_of_words(posts, ["id", "split"], "text", F.col("split") == "train")
     return counts.select("id", "split", "term", "n")
+
+
+# ------------------------------------------- expected-result SQL (DuckDB)
+
+_INDEX_TOKENS = ("list_filter(string_split(regexp_replace(lower(text), "
+                 "'[!\"#$%&()*+,\\-./:;<=>?@\\[\\\\\\]^_`{|}~\\t\\n]', ' ', 'g'), ' '), lambda t: t <> '')")
+
+# Words of the distinct labelled posts ranked by frequency, then first (id, position).
+WORD_INDEX_SQL = f"""
+WITH p AS (SELECT DISTINCT id, text FROM labelled_posts),
+t AS (SELECT id, {_INDEX_TOKENS} AS toks FROM p),
+w AS (SELECT id, generate_subscripts(toks, 1) AS pos, unnest(toks) AS word FROM t),
+g AS (SELECT word, count(*) AS freq, min(id) AS fid,
+             arg_min(pos, (id, pos)) AS fpos FROM w GROUP BY word)
+SELECT word, CAST(row_number() OVER (ORDER BY freq DESC, fid, fpos) AS INTEGER) AS word_id, freq FROM g
+"""
+
+# Term counts per labelled post with the vocabulary of the train split.
+BAG_OF_WORDS_SQL = """
+WITH p AS (SELECT DISTINCT id, text,
+                  CASE WHEN CAST(('0x' || substr(md5('0:' || CAST(id AS VARCHAR)), 1, 8))::UBIGINT % 100 AS INTEGER) < 30
+                       THEN 'test' ELSE 'train' END AS split FROM labelled_posts),
+t AS (SELECT id, split, unnest(regexp_extract_all(lower(text), '[\\pL\\pN_]{2,}')) AS term FROM p),
+c AS (SELECT id, split, term, CAST(count(*) AS INTEGER) AS n FROM t GROUP BY id, split, term)
+SELECT id, split, term, n FROM c WHERE term IN (SELECT term FROM c WHERE split = 'train')
+"""

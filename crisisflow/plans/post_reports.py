@@ -451,3 +451,49 @@ n AS (SELECT id, text,
                   lambda t: t <> '')) AS INTEGER) AS n_tokens FROM posts)
 SELECT id, n_tokens, text FROM n ORDER BY n_tokens DESC, id LIMIT 1
 """
+
+# The Unicode White_Space characters, spelled out for RE2.
+_WS = "[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+
+# Whitespace-separated raw tokens of the positive class, numbered per post.
+CLASS_CORPUS_SQL = f"""
+WITH p AS (SELECT DISTINCT id, text FROM labelled_posts WHERE target = 1),
+t AS (SELECT id, list_filter(regexp_split_to_array(text, '{_WS}+'), lambda x: x <> '') AS toks FROM p)
+SELECT id, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS token FROM t
+"""
+
+# The ten most frequent raw tokens of each class, ties by token.
+TOP_WORDS_PER_CLASS_SQL = f"""
+WITH p AS (SELECT DISTINCT id, text, target FROM labelled_posts WHERE target IS NOT NULL),
+t AS (SELECT target, unnest(list_filter(regexp_split_to_array(text, '{_WS}+'), lambda x: x <> ''))
+             AS token FROM p),
+c AS (SELECT target, token, count(*) AS n FROM t GROUP BY target, token),
+r AS (SELECT target, CAST(row_number() OVER (PARTITION BY target ORDER BY n DESC, token) AS INTEGER)
+             AS rank, token, n FROM c)
+SELECT target, rank, token, n FROM r WHERE rank <= 10
+"""
+
+# NULL, empty and blank counts per column of both post files.
+NULL_PROFILE_SQL = f"""
+WITH l AS (SELECT * FROM labelled_posts), u AS (SELECT * FROM unlabelled_posts)
+SELECT 'labelled' AS file, c.column_name, (SELECT count(*) FROM l) AS rows, c.n_null, c.n_empty, c.n_blank
+FROM (
+  SELECT 'id' AS column_name, count(*) FILTER (WHERE id IS NULL) AS n_null, 0 AS n_empty, 0 AS n_blank FROM l
+  UNION ALL SELECT 'keyword', count(*) FILTER (WHERE keyword IS NULL), count(*) FILTER (WHERE keyword = ''),
+         count(*) FILTER (WHERE regexp_full_match(keyword, '{_WS}*')) FROM l
+  UNION ALL SELECT 'location', count(*) FILTER (WHERE location IS NULL), count(*) FILTER (WHERE location = ''),
+         count(*) FILTER (WHERE regexp_full_match(location, '{_WS}*')) FROM l
+  UNION ALL SELECT 'text', count(*) FILTER (WHERE text IS NULL), count(*) FILTER (WHERE text = ''),
+         count(*) FILTER (WHERE regexp_full_match(text, '{_WS}*')) FROM l
+  UNION ALL SELECT 'target', count(*) FILTER (WHERE target IS NULL), 0, 0 FROM l) c
+UNION ALL
+SELECT 'unlabelled', c.column_name, (SELECT count(*) FROM u), c.n_null, c.n_empty, c.n_blank
+FROM (
+  SELECT 'id' AS column_name, count(*) FILTER (WHERE id IS NULL) AS n_null, 0 AS n_empty, 0 AS n_blank FROM u
+  UNION ALL SELECT 'keyword', count(*) FILTER (WHERE keyword IS NULL), count(*) FILTER (WHERE keyword = ''),
+         count(*) FILTER (WHERE regexp_full_match(keyword, '{_WS}*')) FROM u
+  UNION ALL SELECT 'location', count(*) FILTER (WHERE location IS NULL), count(*) FILTER (WHERE location = ''),
+         count(*) FILTER (WHERE regexp_full_match(location, '{_WS}*')) FROM u
+  UNION ALL SELECT 'text', count(*) FILTER (WHERE text IS NULL), count(*) FILTER (WHERE text = ''),
+         count(*) FILTER (WHERE regexp_full_match(text, '{_WS}*')) FROM u) c
+"""
