@@ -5,7 +5,8 @@ tests compare each query with its SQL."""
 from __future__ import annotations
 
 from crisisflow.plans.feature_jobs import BAG_OF_WORDS_SQL, WORD_INDEX_SQL
-from crisisflow.plans.post_reports import (CLASS_BALANCE_SQL, CLASS_CORPUS_SQL, NULL_PROFILE_SQL,
+from crisisflow.plans.post_reports import (CLASS_BALANCE_SQL, CLASS_CORPUS_SQL, CLEAN_MARKUP_SQL,
+                                           CLEAN_SOCIAL_SQL, NULL_PROFILE_SQL,
                                            TOP_WORDS_PER_CLASS_SQL, CORPUS_UNION_SQL,
                                            DISTINCT_KEYWORDS_SQL, FIRST_ROWS_SQL,
                                            HOLDOUT_SPLIT_SQL, KEYWORD_LIST_LOAD_SQL,
@@ -19,6 +20,8 @@ EXPECTED_SQL: dict[str, str] = {
     "bag_of_words": BAG_OF_WORDS_SQL,
     "class_balance": CLASS_BALANCE_SQL,
     "class_corpus": CLASS_CORPUS_SQL,
+    "clean_markup": CLEAN_MARKUP_SQL,
+    "clean_social": CLEAN_SOCIAL_SQL,
     "null_profile": NULL_PROFILE_SQL,
     "top_words_per_class": TOP_WORDS_PER_CLASS_SQL,
     "word_index": WORD_INDEX_SQL,

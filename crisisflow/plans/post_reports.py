@@ -497,3 +497,31 @@ FROM (
   UNION ALL SELECT 'text', count(*) FILTER (WHERE text IS NULL), count(*) FILTER (WHERE text = ''),
          count(*) FILTER (WHERE regexp_full_match(text, '{_WS}*')) FROM u) c
 """
+
+_NON_SPACE = "[^\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x1C-\\x1F]"
+
+# Links, mentions, '#', 'RT' and ':' removed from each distinct labelled post.
+CLEAN_SOCIAL_SQL = f"""
+SELECT id, replace(replace(replace(
+         regexp_replace(regexp_replace(text, 'http{_NON_SPACE}+', '', 'g'), '@[A-Za-z0-9_]+', '', 'g'),
+         '#', ''), 'RT', ''), ':', '') AS clean
+FROM {_DISTINCT_LABELLED}
+"""
+
+# Lower-cased text without brackets, links, tags, punctuation, line feeds,
+# digit words and emoji (each step nested around the previous one).
+_MARKUP_STEPS = [
+    "\\[[^\\n]*?\\]",
+    f"https?://{_NON_SPACE}+|www\\.{_NON_SPACE}+",
+    "<[^\\n]*?>+",
+    "[!-/:-@\\[-`{-~]",
+    "\\n",
+    "[\\pL\\pN_]*\\p{Nd}[\\pL\\pN_]*",
+    "[\\x{1F300}-\\x{1F64F}\\x{1F680}-\\x{1F6FF}\\x{24C2}-\\x{1F251}]+",
+]
+_markup = "lower(text)"
+for _step in _MARKUP_STEPS:
+    _markup = f"regexp_replace({_markup}, '{_step}', '', 'g')"
+CLEAN_MARKUP_SQL = f"""
+SELECT id, {_markup} AS clean FROM {_DISTINCT_LABELLED}
+"""
