@@ -191,3 +191,51 @@ def location_burst_alerts(spark: SparkSession, data_dir: str, min_posts: int = 2
     agg = rows.groupBy("window_start", "place").agg(
         F.count(F.lit(1)).alias("posts"), F.count_distinct("user_id").alias("users"))
     return agg.where(F.col("posts") >= min_posts)
+
+
+# ------------------------------------------- expected-result SQL (DuckDB)
+
+# Every payload parsed: object check, text, id, lang, creation day and reason.
+_PARSED_STATUSES = r"""
+WITH r AS (SELECT event_id, received_at, payload,
+                  coalesce(json_valid(payload) AND regexp_matches(payload, '^\s*\{'), false) AS obj FROM status_raw),
+f AS (SELECT event_id, received_at, payload, obj,
+        CASE WHEN obj THEN coalesce(json_extract_string(payload, '$.extended_tweet.full_text'),
+                                    json_extract_string(payload, '$.text')) END AS text,
+        CASE WHEN obj THEN TRY_CAST(json_extract(payload, '$.id') AS BIGINT) END AS status_id,
+        CASE WHEN obj THEN json_extract_string(payload, '$.lang') END AS lang,
+        CASE WHEN obj THEN CAST(try_strptime(substr(json_extract_string(payload, '$.created_at'), 5),
+                                             '%b %d %H:%M:%S +0000 %Y') AS DATE) END AS day,
+        CASE WHEN obj THEN (json_extract(payload, '$.limit') IS NOT NULL
+                            OR json_extract(payload, '$.delete') IS NOT NULL) END AS notice
+      FROM r),
+p AS (SELECT *, CASE WHEN NOT obj THEN 'malformed'
+                     WHEN text IS NULL AND notice THEN 'notice'
+                     WHEN text IS NULL OR status_id IS NULL THEN 'no_text' END AS reason FROM f)
+"""
+
+# Payloads that are not accepted statuses, with the reason.
+STATUS_REJECTS_SQL = _PARSED_STATUSES + """
+SELECT event_id, reason, payload FROM p WHERE reason IS NOT NULL
+"""
+
+# English statuses, one per status id from its first delivery.
+LANGUAGE_FILTER_SQL = _PARSED_STATUSES + """, s AS (
+  SELECT status_id, arg_min(lang, event_id) AS lang, arg_min(text, event_id) AS text
+  FROM p WHERE reason IS NULL GROUP BY status_id)
+SELECT status_id, lang, text FROM s WHERE lang = 'en'
+"""
+
+# Statuses per creation day and language, and how many are English.
+LANGUAGE_MIX_SQL = _PARSED_STATUSES + """, s AS (
+  SELECT status_id, arg_min(lang, event_id) AS lang, arg_min(day, event_id) AS day
+  FROM p WHERE reason IS NULL GROUP BY status_id)
+SELECT day, lang, count(*) AS n, count(*) FILTER (WHERE lang = 'en') AS kept FROM s GROUP BY day, lang
+"""
+
+# Accepted statuses delivered more than once.
+REDELIVERY_REPORT_SQL = _PARSED_STATUSES + """
+SELECT status_id, count(*) AS deliveries, min(event_id) AS first_event, max(event_id) AS last_event,
+       min(payload) = max(payload) AS identical
+FROM p WHERE reason IS NULL GROUP BY status_id HAVING count(*) >= 2
+"""

@@ -12,7 +12,7 @@ from crisisflow.plans.expected_sql import EXPECTED_SQL
 
 TABLES = ["labelled_posts", "unlabelled_posts", "status_raw", "wire_chunks", "tracked_keywords",
           "word_vector_lines"]
-JOBS = {n: getattr(m, n) for m in (post_reports, wire_jobs, feature_jobs) for n in dir(m)}
+JOBS = {n: getattr(m, n) for m in (post_reports, wire_jobs, feature_jobs, status_reports) for n in dir(m)}
 
 
 def _norm(v):
