@@ -14,8 +14,9 @@ from crisisflow.plans.post_reports import (CLASS_BALANCE_SQL, CLASS_CORPUS_SQL,
                                            LENGTH_QUARTILES_SQL, LONGEST_TEXT_SQL,
                                            MIN_WORDS_FILTER_SQL, MISSING_VALUE_NORMALIZE_SQL,
                                            REGEX_TOKENS_SQL, ROW_COUNTS_SQL, WORD_COUNT_SQL)
-from crisisflow.plans.status_reports import (LANGUAGE_FILTER_SQL, LANGUAGE_MIX_SQL,
-                                             REDELIVERY_REPORT_SQL, STATUS_REJECTS_SQL)
+from crisisflow.plans.status_reports import (KEYWORD_MENTIONS_SLICE_SQL, LANGUAGE_FILTER_SQL,
+                                             LANGUAGE_MIX_SQL, REDELIVERY_REPORT_SQL,
+                                             STATUS_REJECTS_SQL, STATUS_TEXT_FEED_SQL)
 from crisisflow.plans.wire_jobs import RECORD_FIRST_ONLY_SQL, WIRE_RECORD_DECODE_SQL
 
 EXPECTED_SQL: dict[str, str] = {
@@ -33,10 +34,12 @@ EXPECTED_SQL: dict[str, str] = {
     "holdout_split": HOLDOUT_SPLIT_SQL,
     "keyword_list_load": KEYWORD_LIST_LOAD_SQL,
     "keyword_match": KEYWORD_MATCH_SQL,
+    "keyword_mentions_slice": KEYWORD_MENTIONS_SLICE_SQL,
     "language_filter": LANGUAGE_FILTER_SQL,
     "language_mix": LANGUAGE_MIX_SQL,
     "redelivery_report": REDELIVERY_REPORT_SQL,
     "status_rejects": STATUS_REJECTS_SQL,
+    "status_text_feed": STATUS_TEXT_FEED_SQL,
     "keyword_target_rates": KEYWORD_TARGET_RATES_SQL,
     "longest_text": LONGEST_TEXT_SQL,
     "length_quartiles": LENGTH_QUARTILES_SQL,

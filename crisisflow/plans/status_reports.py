@@ -204,6 +204,7 @@ f AS (SELECT event_id, received_at, payload, obj,
                                     json_extract_string(payload, '$.text')) END AS text,
         CASE WHEN obj THEN TRY_CAST(json_extract(payload, '$.id') AS BIGINT) END AS status_id,
         CASE WHEN obj THEN json_extract_string(payload, '$.lang') END AS lang,
+        CASE WHEN obj THEN nullif(json_extract_string(payload, '$.user.location'), '') END AS location,
         CASE WHEN obj THEN CAST(try_strptime(substr(json_extract_string(payload, '$.created_at'), 5),
                                              '%b %d %H:%M:%S +0000 %Y') AS DATE) END AS day,
         CASE WHEN obj THEN (json_extract(payload, '$.limit') IS NOT NULL
@@ -239,3 +240,37 @@ SELECT status_id, count(*) AS deliveries, min(event_id) AS first_event, max(even
        min(payload) = max(payload) AS identical
 FROM p WHERE reason IS NULL GROUP BY status_id HAVING count(*) >= 2
 """
+
+_STATUS_NON_SPACE = ("[^\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+                     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x1C-\\x1F]")
+
+# English first deliveries, the tracked keywords they match after the social
+# cleaner, and how many of the matching statuses give a location.  Removing a
+# whole-word 'RT' cannot change the keyword tokens, so it is left out here.
+KEYWORD_MENTIONS_SLICE_SQL = _PARSED_STATUSES + f""", s AS (
+  SELECT status_id, arg_min(lang, event_id) AS lang, arg_min(text, event_id) AS text,
+         arg_min(location, event_id) AS location
+  FROM p WHERE reason IS NULL GROUP BY status_id),
+t AS (SELECT status_id, location,
+             list_filter(regexp_split_to_array(lower(replace(replace(regexp_replace(regexp_replace(
+               text, 'http{_STATUS_NON_SPACE}+', '', 'g'), '@[A-Za-z0-9_]+', '', 'g'), '#', ''), ':', '')),
+               '[^a-z0-9_]+'), lambda x: x <> '') AS toks
+      FROM s WHERE lang = 'en'),
+kws AS (SELECT DISTINCT lower(url_decode(keyword)) AS keyword,
+               list_filter(string_split(lower(url_decode(keyword)), ' '), lambda x: x <> '') AS terms
+        FROM tracked_keywords)
+SELECT kws.keyword, count(*) AS posts, count(t.location) AS with_location
+FROM t, kws WHERE len(kws.terms) > 0 AND list_has_all(t.toks, kws.terms) GROUP BY kws.keyword
+"""
+
+# English first deliveries matching a tracked keyword, one line each.
+STATUS_TEXT_FEED_SQL = _PARSED_STATUSES + """, s AS (
+  SELECT status_id, arg_min(lang, event_id) AS lang, arg_min(text, event_id) AS text
+  FROM p WHERE reason IS NULL GROUP BY status_id),
+t AS (SELECT status_id, text, list_filter(regexp_split_to_array(lower(text), '[^a-z0-9_]+'),
+                                          lambda x: x <> '') AS toks FROM s WHERE lang = 'en'),
+kws AS (SELECT DISTINCT list_filter(string_split(lower(url_decode(keyword)), ' '), lambda x: x <> '') AS terms
+        FROM tracked_keywords)
+SELECT status_id, regexp_replace(text, '[\r\n]', ' ', 'g') AS line FROM t
+WHERE EXISTS (SELECT 1 FROM kws WHERE len(kws.terms) > 0 AND list_has_all(t.toks, kws.terms))
+"""
