@@ -17,7 +17,8 @@ from crisisflow.plans.post_reports import (CLASS_BALANCE_SQL, CLASS_CORPUS_SQL,
 from crisisflow.plans.status_reports import (KEYWORD_MENTIONS_SLICE_SQL, LANGUAGE_FILTER_SQL,
                                              LANGUAGE_MIX_SQL, REDELIVERY_REPORT_SQL,
                                              STATUS_REJECTS_SQL, STATUS_TEXT_FEED_SQL)
-from crisisflow.plans.wire_jobs import RECORD_FIRST_ONLY_SQL, WIRE_RECORD_DECODE_SQL
+from crisisflow.plans.wire_jobs import (RECORD_FIRST_ONLY_SQL, WIRE_RECORD_DECODE_SQL,
+                                        WIRE_RECORD_REASSEMBLY_SQL)
 
 EXPECTED_SQL: dict[str, str] = {
     "bag_of_words": BAG_OF_WORDS_SQL,
@@ -50,4 +51,5 @@ EXPECTED_SQL: dict[str, str] = {
     "word_count": WORD_COUNT_SQL,
     "record_first_only": RECORD_FIRST_ONLY_SQL,
     "wire_record_decode": WIRE_RECORD_DECODE_SQL,
+    "wire_record_reassembly": WIRE_RECORD_REASSEMBLY_SQL,
 }

@@ -73,3 +73,14 @@ SELECT chunk_id, pos,
        CASE WHEN len(c) = 2 AND c[1] IS NOT NULL AND c[2] IS NOT NULL THEN c END AS coords
 FROM h
 """
+
+# The whole read stream (each line plus a line feed, in chunk order) cut
+# after every ' _row_end'; blank pieces dropped, line feeds made spaces.
+WIRE_RECORD_REASSEMBLY_SQL = """
+WITH s AS (SELECT string_agg(value || chr(10), '' ORDER BY chunk_id) AS stream FROM wire_chunks),
+pieces AS (SELECT string_split(stream, ' _row_end') AS ps FROM s),
+r AS (SELECT CAST(generate_subscripts(ps, 1) - 1 AS BIGINT) AS seq, unnest(ps) AS piece FROM pieces)
+SELECT seq, trim(replace(piece, chr(10), ' '), ' ') AS record FROM r
+WHERE NOT regexp_full_match(replace(piece, chr(10), ''),
+  '[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]*')
+"""
