@@ -73,6 +73,19 @@ def encode_wire_record(text: Column, location: Column, coords: Column) -> Column
                     F.lit(f" {ROW_END}"))
 
 
+def read_wire_text(spark, path: str, streaming: bool = False) -> DataFrame:
+    """Read raw producer output (records framed by ' _row_end', no line
+    breaks of their own) as one row per record: (value).
+
+    Splitting on the record marker instead of on line feeds keeps a post
+    that contains a line break in one piece.  With ``streaming`` the folder
+    is read as a file stream.
+    """
+    reader = spark.readStream if streaming else spark.read
+    df = reader.format("text").option("lineSep", " " + ROW_END).load(path)
+    return df.where(~T.is_blank(F.regexp_replace("value", "\n", "")))
+
+
 def reassemble_wire_stream(lines: DataFrame, buckets: int | None = None) -> DataFrame:
     """Rebuild records that line breaks split across reads.
 

@@ -34,18 +34,21 @@ DEFAULT_LATENESS = "24 hours"
 # -------------------------------------------------------------- wire lines
 
 def stream_clean_records(spark: SparkSession, lines_path: str, out_path: str,
-                         trigger: str = "availableNow", max_files_per_trigger: int | None = None):
+                         trigger: str = "availableNow", max_files_per_trigger: int | None = None,
+                         sink_format: str = "parquet"):
     """Decode wire lines as they arrive, clean each record's text with the
     stream cleaner, and append (chunk_id, pos, clean, location, coords) to a
-    Parquet table.  Stateless; the file sink and checkpoint make the appends
-    exactly-once across restarts."""
+    table (``sink_format`` 'parquet', or 'console' to watch it).  Stateless;
+    the file sink and checkpoint make the appends exactly-once across
+    restarts."""
     lines = table_stream(spark, lines_path, max_files_per_trigger)
     records = W.decode_wire_lines(lines).select(
         "chunk_id", "pos", T.clean_social("text", whole_word_rt=False).alias("clean"),
         "location", "coords")
-    writer = (records.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", f"{out_path}/_checkpoint")
-              .option("path", f"{out_path}/records"))
+    writer = (records.writeStream.format(sink_format).outputMode("append")
+              .option("checkpointLocation", f"{out_path}/_checkpoint"))
+    if sink_format != "console":
+        writer = writer.option("path", f"{out_path}/records")
     return run_to_end(writer, trigger)
 
 

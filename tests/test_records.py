@@ -101,3 +101,15 @@ def test_status_parse_and_rejects(spark):
 def test_redeliveries(spark):
     got = [tuple(r) for r in S.redeliveries(_raw(spark)).collect()]
     assert got == [(10, 2, 1, 8, True)]
+
+
+def test_read_wire_text_keeps_line_breaks_inside_records(spark, scratch):
+    # made-up producer output: the second post holds a line break
+    raw = ("Bridge down _split_ Port Alder _split_ None _row_end"
+           "Road closed\nwater rising _split_ None _split_ [1.5, 2.0] _row_end")
+    path = f"{scratch}/wire.txt"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(raw)
+    rows = W.read_wire_text(spark, path).collect()
+    assert [r.value for r in rows] == ["Bridge down _split_ Port Alder _split_ None",
+                                       "Road closed\nwater rising _split_ None _split_ [1.5, 2.0]"]
