@@ -65,14 +65,20 @@ class KeywordTextCleaner(Transformer, DefaultParamsReadable, DefaultParamsWritab
 
 
 def tree_pipeline(trees: int = DEFAULT_TREES, seed: int = MODEL_SEED,
-                  label_col: str = "target", **overrides) -> Pipeline:
-    """Cleaner -> term tokenizer -> uncapped bag-of-words -> boosted trees."""
+                  label_col: str = "target", vocab_size: int = VOCAB_UNCAPPED,
+                  min_df: float = 1.0, **overrides) -> Pipeline:
+    """Cleaner -> term tokenizer -> bag-of-words -> boosted trees.
+
+    The vocabulary is uncapped by default (every train term).  Its terms are
+    held in the fitted model on the driver, so very large corpora should set
+    ``min_df`` or ``vocab_size``.
+    """
     params = {**TREE_DEFAULTS, **overrides}
     return Pipeline(stages=[
         KeywordTextCleaner(outputCol="model_text"),
         RegexTokenizer(inputCol="model_text", outputCol="terms", gaps=False,
                        pattern=WORD_CHAR + "{2,}", toLowercase=True, minTokenLength=1),
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCAB_UNCAPPED, minDF=1.0),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocab_size, minDF=min_df),
         GBTClassifier(labelCol=label_col, featuresCol="features", maxIter=trees, seed=seed, **params),
     ])
 
