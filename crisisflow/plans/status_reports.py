@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crisisflow.functions import text as T
+from crisisflow.functions.timeutc import utc_date, utc_hour
 from crisisflow.operators.matching import match_keywords
 from crisisflow.operators.quantiles import quantiles
 from crisisflow.session import fresh_path
@@ -72,7 +73,7 @@ def language_mix(spark: SparkSession, data_dir: str,
     """Statuses per language per UTC day, and how many the filter keeps."""
     st = _statuses(spark, data_dir)
     kept = F.col("lang").isin(list(languages))
-    return (st.groupBy(F.to_date("created_at").alias("day"), "lang")
+    return (st.groupBy(utc_date("created_at").alias("day"), "lang")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.count(F.when(kept, 1)).alias("kept")))
 
@@ -119,7 +120,7 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     (over 600 s), maximum and interpolated median."""
     st = _statuses(spark, data_dir)
     lag = (F.unix_micros("received_at") - F.unix_micros("created_at")) / F.lit(1e6)
-    lagged = st.select(F.date_trunc("hour", "received_at").alias("hour"), lag.alias("lag"))
+    lagged = st.select(utc_hour("received_at").alias("hour"), lag.alias("lag"))
     stats = lagged.groupBy("hour").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("lag") > 600, 1)).alias("late"),
@@ -169,7 +170,7 @@ def approx_top_keywords(spark: SparkSession, data_dir: str, share: float = 0.02)
     are exact and come from one partially aggregated pass.
     """
     st = _statuses(spark, data_dir).where(F.col("lang") == "en")
-    m = _matches(st.withColumn("day", F.to_date("created_at")), _keywords(spark, data_dir),
+    m = _matches(st.withColumn("day", utc_date("created_at")), _keywords(spark, data_dir),
                  carry=["day"])
     counts = m.groupBy("day", "keyword").agg(F.count(F.lit(1)).alias("estimate"))
     per_day = counts.groupBy("day").agg(F.sum("estimate").alias("_n_day"))

@@ -54,9 +54,10 @@ def parse_status_payloads(raw: DataFrame, payload_col: str = "payload") -> DataF
     location = _get("$.user.location", "string")
     coords = F.coalesce(_pair(_get("$.geo.coordinates", "array<double>")),
                         _pair(_get("$.geo.coordinates.coordinates", "array<double>")))
-    # 'Fri May 01 00:02:35 +0000 2026': drop the weekday, parse the rest as UTC.
+    # 'Fri May 01 00:02:35 +0000 2026': drop the weekday; the offset is
+    # parsed, so the instant does not depend on the session time zone.
     created_at = F.expr("try_to_timestamp(substr(try_variant_get(_v, '$.created_at', 'string'), 5),"
-                        " 'MMM dd HH:mm:ss +0000 yyyy')")
+                        " 'MMM dd HH:mm:ss Z yyyy')")
     fields = F.struct(
         reason.alias("reason"),
         status_id.alias("status_id"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crisisflow.functions.timeutc import utc_date
 from crisisflow.session import path_exists
 
 # How far back (in arrival time) a redelivered status is still recognised.
@@ -88,10 +89,10 @@ def unseen_statuses(candidates: DataFrame, seen_path: str, batch_id: int,
     prior = read_batches(spark, seen_path)
     if prior is None:
         return candidates
-    first = candidates.agg(F.min("received_at")).first()[0]
-    if first is None:
+    window = F.make_dt_interval(secs=F.lit(lookback.total_seconds()))
+    since = candidates.agg(utc_date(F.min("received_at") - window)).first()[0]
+    if since is None:
         return candidates
-    since = (first - lookback).date()
     recent = prior.where((F.col("batch_id") < batch_id) & (F.col("received_date") >= F.lit(since)))
     return candidates.join(recent.select("status_id"), "status_id", "left_anti")
 
@@ -99,5 +100,5 @@ def unseen_statuses(candidates: DataFrame, seen_path: str, batch_id: int,
 def record_seen(accepted: DataFrame, seen_path: str, batch_id: int) -> None:
     """Remember this batch's accepted status ids by arrival date."""
     write_batch(accepted.select("status_id", "received_at",
-                                F.to_date("received_at").alias("received_date")),
+                                utc_date("received_at").alias("received_date")),
                 seen_path, batch_id, ["received_date"])
