@@ -15,7 +15,7 @@ from crisisflow.plans.post_reports import (CLASS_BALANCE_SQL, CLASS_CORPUS_SQL,
                                            MIN_WORDS_FILTER_SQL, MISSING_VALUE_NORMALIZE_SQL,
                                            REGEX_TOKENS_SQL, ROW_COUNTS_SQL, WORD_COUNT_SQL)
 from crisisflow.plans.status_reports import (KEYWORD_MENTIONS_SLICE_SQL, LANGUAGE_FILTER_SQL,
-                                             LANGUAGE_MIX_SQL, REDELIVERY_REPORT_SQL,
+                                             LANGUAGE_MIX_SQL, LOCATION_COVERAGE_SQL, REDELIVERY_REPORT_SQL,
                                              STATUS_REJECTS_SQL, STATUS_TEXT_FEED_SQL)
 from crisisflow.plans.wire_jobs import (RECORD_FIRST_ONLY_SQL, WIRE_RECORD_DECODE_SQL,
                                         WIRE_RECORD_REASSEMBLY_SQL)
@@ -38,6 +38,7 @@ EXPECTED_SQL: dict[str, str] = {
     "keyword_mentions_slice": KEYWORD_MENTIONS_SLICE_SQL,
     "language_filter": LANGUAGE_FILTER_SQL,
     "language_mix": LANGUAGE_MIX_SQL,
+    "location_coverage": LOCATION_COVERAGE_SQL,
     "redelivery_report": REDELIVERY_REPORT_SQL,
     "status_rejects": STATUS_REJECTS_SQL,
     "status_text_feed": STATUS_TEXT_FEED_SQL,

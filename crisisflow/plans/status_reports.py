@@ -206,6 +206,16 @@ f AS (SELECT event_id, received_at, payload, obj,
         CASE WHEN obj THEN TRY_CAST(json_extract(payload, '$.id') AS BIGINT) END AS status_id,
         CASE WHEN obj THEN json_extract_string(payload, '$.lang') END AS lang,
         CASE WHEN obj THEN nullif(json_extract_string(payload, '$.user.location'), '') END AS location,
+        CASE WHEN obj THEN coalesce(
+          json_type(payload, '$.geo.coordinates') = 'ARRAY'
+            AND json_array_length(payload, '$.geo.coordinates') = 2
+            AND json_type(payload, '$.geo.coordinates[0]') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            AND json_type(payload, '$.geo.coordinates[1]') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+          OR json_type(payload, '$.geo.coordinates.coordinates') = 'ARRAY'
+            AND json_array_length(payload, '$.geo.coordinates.coordinates') = 2
+            AND json_type(payload, '$.geo.coordinates.coordinates[0]') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            AND json_type(payload, '$.geo.coordinates.coordinates[1]') IN ('DOUBLE', 'BIGINT', 'UBIGINT'),
+          false) END AS has_coords,
         CASE WHEN obj THEN CAST(try_strptime(substr(json_extract_string(payload, '$.created_at'), 5),
                                              '%b %d %H:%M:%S +0000 %Y') AS DATE) END AS day,
         CASE WHEN obj THEN (json_extract(payload, '$.limit') IS NOT NULL
@@ -275,3 +285,20 @@ kws AS (SELECT DISTINCT list_filter(string_split(lower(url_decode(keyword)), ' '
 SELECT status_id, regexp_replace(text, '[\r\n]', ' ', 'g') AS line FROM t
 WHERE EXISTS (SELECT 1 FROM kws WHERE len(kws.terms) > 0 AND list_has_all(t.toks, kws.terms))
 """
+
+# Matching first deliveries per keyword and language, with location and
+# coordinate counts (raw text, any language).
+LOCATION_COVERAGE_SQL = _PARSED_STATUSES + """, s AS (
+  SELECT status_id, arg_min(lang, event_id) AS lang, arg_min(text, event_id) AS text,
+         arg_min(location, event_id) AS location, arg_min(has_coords, event_id) AS has_coords
+  FROM p WHERE reason IS NULL GROUP BY status_id),
+t AS (SELECT *, list_filter(regexp_split_to_array(lower(text), '[^a-z0-9_]+'), lambda x: x <> '') AS toks
+      FROM s),
+kws AS (SELECT DISTINCT lower(url_decode(keyword)) AS keyword,
+               list_filter(string_split(lower(url_decode(keyword)), ' '), lambda x: x <> '') AS terms
+        FROM tracked_keywords)
+SELECT kws.keyword, t.lang, count(*) AS posts, count(t.location) AS with_location,
+       count(*) FILTER (WHERE t.has_coords) AS with_coords,
+       count(*) FILTER (WHERE t.has_coords) / count(*) AS share_geo
+FROM t, kws WHERE len(kws.terms) > 0 AND list_has_all(t.toks, kws.terms) GROUP BY kws.keyword, t.lang
+"""
