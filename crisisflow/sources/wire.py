@@ -101,8 +101,12 @@ def reassemble_wire_stream(lines: DataFrame, buckets: int | None = None) -> Data
     with_frags = lines.select(
         "chunk_id",
         F.split(F.concat(F.col("value"), F.lit("\n")), marker, -1).alias("frags"))
-    with_frags = with_frags.withColumn("markers", (F.size("frags") - 1).cast("long"))
-    numbered = prefix_sum(with_frags, ["chunk_id"], "markers", "before", buckets=buckets)
+    # The prefix sum runs on (chunk_id, marker count) only; the text joins it
+    # afterwards, so the lines themselves are shuffled once.
+    counts = lines.select("chunk_id", (F.size(F.split("value", marker, -1)) - 1).cast("long")
+                          .alias("markers"))
+    before = prefix_sum(counts, ["chunk_id"], "markers", "before", buckets=buckets)
+    numbered = with_frags.join(before.select("chunk_id", "before"), "chunk_id")
     frag = numbered.select(
         "chunk_id", F.col("before"),
         F.posexplode("frags").alias("k", "frag"))
