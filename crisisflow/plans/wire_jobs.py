@@ -33,7 +33,8 @@ def wire_record_reassembly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_wire_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """English statuses matching a tracked keyword, framed as wire records."""
-    st = _statuses(spark, data_dir).where(F.col("lang") == "en")
+    cols = ["lang", "text", "location", "coords"]
+    st = _statuses(spark, data_dir, cols).where(F.col("lang") == "en")
     tokens = st.select("status_id", T.regex_tokens("text").alias("tokens"))
     hit = match_keywords(tokens, ["status_id"], "tokens", _keywords(spark, data_dir)).select(
         "status_id").distinct()

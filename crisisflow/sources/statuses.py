@@ -84,22 +84,28 @@ def status_rejects(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("event_id", "reason", "payload")
 
 
-def first_deliveries(deliveries: DataFrame) -> DataFrame:
+def first_deliveries(deliveries: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Collapse redeliveries: one row per status_id, from its lowest event_id.
 
     A keyed aggregation with ``min_by``: partial aggregation runs before the
     shuffle on status_id, and ids are unique per status, so no key is hot.
+    ``columns`` limits the carried fields to those a job needs, which keeps
+    the shuffle narrow.
     """
-    payload_cols = [c for c in STATUS_COLUMNS if c not in ("status_id", "event_id")]
+    wanted = STATUS_COLUMNS if columns is None else columns
+    payload_cols = [c for c in STATUS_COLUMNS if c in wanted and c not in ("status_id", "event_id")]
     best = F.min_by(F.struct(*[F.col(c) for c in payload_cols]), F.col("event_id"))
     agg = (deliveries.groupBy("status_id")
            .agg(F.min("event_id").alias("event_id"), best.alias("_s")))
     return agg.select("status_id", "event_id", *[F.col(f"_s.{c}").alias(c) for c in payload_cols])
 
 
-def ingest_statuses(raw: DataFrame) -> DataFrame:
-    """The typed status table: accepted statuses, one per status_id."""
-    return first_deliveries(accepted_deliveries(parse_status_payloads(raw))).select(*STATUS_COLUMNS)
+def ingest_statuses(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The typed status table: accepted statuses, one per status_id (only
+    ``columns`` when given; status_id and event_id are always kept)."""
+    out = first_deliveries(accepted_deliveries(parse_status_payloads(raw)), columns)
+    keep = [c for c in STATUS_COLUMNS if c in out.columns]
+    return out.select(*keep)
 
 
 def redeliveries(raw: DataFrame) -> DataFrame:
