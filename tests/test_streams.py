@@ -127,3 +127,21 @@ def test_location_bursts_stream_equals_batch(spark, data, scratch):
     exp = status_reports.location_burst_alerts(spark, data, min_posts=3)
     assert exp.count() > 0
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+
+
+def test_wire_scores_do_not_depend_on_batches(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    model = model_jobs.fit_tree_model(spark, folder, trees=3)
+    rows = _keyword_rows(spark, folder)
+    src = os.path.join(scratch, "lines")
+    _split_into_files(f"{folder}/wire_chunks.parquet", "chunk_id", src, 3)
+    J.wire_stream_score(spark, src, os.path.join(scratch, "many"), model, rows, max_files_per_trigger=1)
+    J.wire_stream_score(spark, src, os.path.join(scratch, "one"), model, rows)
+    many = read_batches(spark, os.path.join(scratch, "many", "records")).drop("batch_id")
+    one = read_batches(spark, os.path.join(scratch, "one", "records")).drop("batch_id")
+    assert many.count() == one.count() > 0
+    assert many.exceptAll(one).count() == 0
+    scored = many.where(F.col("error").isNull())
+    assert scored.where((F.col("model_probability") < 0) | (F.col("model_probability") > 1)).count() == 0
+    assert many.where(F.col("error").isNotNull() & (F.col("error") != "no_text")
+                      & (F.col("error") != "empty")).count() == 0
