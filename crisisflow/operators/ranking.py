@@ -5,7 +5,8 @@ runs in one task.  These helpers range-partition the rows on the order
 instead, compute the running value inside each range, and add each range's
 offset, taken from a table with one row per range (small by construction, so
 it is broadcast).  The order must be total (add a unique tiebreak column) for
-the result not to depend on partitioning.
+the result not to depend on partitioning.  The range-partitioned rows are
+checkpointed to the shared folder, which also cuts their lineage.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crisisflow.session import checkpoint_root
+
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -26,7 +29,13 @@ def prefix_sum(df: DataFrame, order: list[Column | str], value_col: str, out_col
     in ``order`` (exclusive by default; ``inclusive`` adds the row itself)."""
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n = _buckets(df, buckets)
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_rng", F.spark_partition_id())
+    # The range assignment is checkpointed so that the per-range running sums
+    # and the per-range totals read the very same assignment: two separate
+    # range exchanges would each sample their own boundaries.
+    checkpoint_root(df.sparkSession)
+    ranged = (df.repartitionByRange(n, *order_cols)
+              .withColumn("_rng", F.spark_partition_id())
+              .checkpoint(eager=True))
     frame = (Window.partitionBy("_rng").orderBy(*order_cols)
              .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
     local = ranged.withColumn(

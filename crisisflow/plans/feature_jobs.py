@@ -12,7 +12,7 @@ from crisisflow.session import fingerprint, fresh_path, input_signature, path_ex
 from crisisflow.sources.tables import LABELLED_POSTS, WORD_VECTOR_LINES, read_table, table_path
 
 SEQUENCE_LENGTH = 100
-INDEX_VERSION = "index-v1"
+INDEX_VERSION = "index-v2"
 
 
 def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
