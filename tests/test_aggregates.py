@@ -105,3 +105,14 @@ def test_log_loss_clipping(spark):
     r = E.log_loss(df).first()
     assert r.loss == pytest.approx(-np.log(1e-7) / 3, rel=1e-6)
     assert r.accuracy == pytest.approx(2 / 3)
+
+
+def test_prefix_sum_beyond_range_sample(spark):
+    # Far more rows than the range partitioner samples, so boundaries come
+    # from a random sample; running sums and totals must still agree.
+    n = 60_000
+    df = spark.range(n).select(F.col("id").alias("k"), (F.col("id") % 7).alias("v")).repartition(6)
+    got = prefix_sum(df, ["k"], "v", "before", buckets=8)
+    bad = got.where(F.col("before") != F.expr("3 * (k - k % 7) + (k % 7) * ((k % 7) - 1) / 2"))
+    assert bad.count() == 0
+    assert got.count() == n
