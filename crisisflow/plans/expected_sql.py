@@ -17,8 +17,8 @@ from crisisflow.plans.post_reports import (CLASS_BALANCE_SQL, CLASS_CORPUS_SQL,
 from crisisflow.plans.status_reports import (KEYWORD_MENTIONS_SLICE_SQL, LANGUAGE_FILTER_SQL,
                                              LANGUAGE_MIX_SQL, LOCATION_COVERAGE_SQL, REDELIVERY_REPORT_SQL,
                                              STATUS_REJECTS_SQL, STATUS_TEXT_FEED_SQL)
-from crisisflow.plans.wire_jobs import (RECORD_FIRST_ONLY_SQL, WIRE_RECORD_DECODE_SQL,
-                                        WIRE_RECORD_REASSEMBLY_SQL)
+from crisisflow.plans.wire_jobs import (RECORD_FIRST_ONLY_SQL, STATUS_WIRE_ENCODE_SQL,
+                                        WIRE_RECORD_DECODE_SQL, WIRE_RECORD_REASSEMBLY_SQL)
 
 EXPECTED_SQL: dict[str, str] = {
     "bag_of_words": BAG_OF_WORDS_SQL,
@@ -42,6 +42,7 @@ EXPECTED_SQL: dict[str, str] = {
     "redelivery_report": REDELIVERY_REPORT_SQL,
     "status_rejects": STATUS_REJECTS_SQL,
     "status_text_feed": STATUS_TEXT_FEED_SQL,
+    "status_wire_encode": STATUS_WIRE_ENCODE_SQL,
     "keyword_target_rates": KEYWORD_TARGET_RATES_SQL,
     "longest_text": LONGEST_TEXT_SQL,
     "length_quartiles": LENGTH_QUARTILES_SQL,

@@ -218,6 +218,10 @@ f AS (SELECT event_id, received_at, payload, obj,
             AND json_type(payload, '$.geo.coordinates.coordinates[0]') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
             AND json_type(payload, '$.geo.coordinates.coordinates[1]') IN ('DOUBLE', 'BIGINT', 'UBIGINT'),
           false) END AS has_coords,
+        CASE WHEN obj AND json_type(payload, '$.geo.coordinates') = 'ARRAY'
+             THEN TRY_CAST(json_extract(payload, '$.geo.coordinates') AS DOUBLE[])
+             WHEN obj THEN TRY_CAST(json_extract(payload, '$.geo.coordinates.coordinates') AS DOUBLE[])
+        END AS coord_list,
         CASE WHEN obj THEN CAST(try_strptime(substr(json_extract_string(payload, '$.created_at'), 5),
                                              '%b %d %H:%M:%S +0000 %Y') AS DATE) END AS day,
         CASE WHEN obj THEN (json_extract(payload, '$.limit') IS NOT NULL

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crisisflow.functions import text as T
 from crisisflow.operators.matching import match_keywords
-from crisisflow.plans.status_reports import _keywords, _statuses
+from crisisflow.plans.status_reports import _PARSED_STATUSES, _keywords, _statuses
 from crisisflow.sources import wire as W
 from crisisflow.sources.tables import WIRE_CHUNKS, read_table
 
@@ -85,3 +85,20 @@ SELECT seq, trim(replace(piece, chr(10), ' '), ' ') AS record FROM r
 WHERE NOT regexp_full_match(replace(piece, chr(10), ''),
   '[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]*')
 """
+
+# English first deliveries matching a tracked keyword, framed as records.
+STATUS_WIRE_ENCODE_SQL = _PARSED_STATUSES + """, s AS (
+  SELECT status_id, arg_min(lang, event_id) AS lang, arg_min(text, event_id) AS text,
+         arg_min(location, event_id) AS location,
+         arg_min(CASE WHEN has_coords THEN coord_list END, event_id) AS coords
+  FROM p WHERE reason IS NULL GROUP BY status_id),
+t AS (SELECT *, list_filter(regexp_split_to_array(lower(text), '[^a-z0-9_]+'), lambda x: x <> '') AS toks
+      FROM s WHERE lang = 'en'),
+kws AS (SELECT DISTINCT list_filter(string_split(lower(url_decode(keyword)), ' '), lambda x: x <> '') AS terms
+        FROM tracked_keywords)
+SELECT status_id,
+       text || ' _split_ ' || coalesce(location, 'None') || ' _split_ ' ||
+       coalesce('[' || CAST(coords[1] AS VARCHAR) || ', ' || CAST(coords[2] AS VARCHAR) || ']', 'None')
+       || ' _row_end' AS record
+FROM t WHERE EXISTS (SELECT 1 FROM kws WHERE len(kws.terms) > 0 AND list_has_all(t.toks, kws.terms))
+"""
