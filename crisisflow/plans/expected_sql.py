@@ -14,13 +14,17 @@ from crisisflow.plans.post_reports import (CLASS_BALANCE_SQL, CLASS_CORPUS_SQL,
                                            LENGTH_QUARTILES_SQL, LONGEST_TEXT_SQL,
                                            MIN_WORDS_FILTER_SQL, MISSING_VALUE_NORMALIZE_SQL,
                                            REGEX_TOKENS_SQL, ROW_COUNTS_SQL, WORD_COUNT_SQL)
-from crisisflow.plans.status_reports import (KEYWORD_MENTIONS_SLICE_SQL, LANGUAGE_FILTER_SQL,
+from crisisflow.plans.status_reports import (APPROX_TOP_KEYWORDS_SQL, ARRIVAL_LAG_PROFILE_SQL,
+                                             KEYWORD_MENTIONS_SLICE_SQL, LANGUAGE_FILTER_SQL,
                                              LANGUAGE_MIX_SQL, LOCATION_COVERAGE_SQL, REDELIVERY_REPORT_SQL,
-                                             STATUS_REJECTS_SQL, STATUS_TEXT_FEED_SQL)
+                                             STATUS_INGEST_SQL, STATUS_REJECTS_SQL,
+                                             STATUS_TEXT_FEED_SQL)
 from crisisflow.plans.wire_jobs import (RECORD_FIRST_ONLY_SQL, STATUS_WIRE_ENCODE_SQL,
                                         WIRE_RECORD_DECODE_SQL, WIRE_RECORD_REASSEMBLY_SQL)
 
 EXPECTED_SQL: dict[str, str] = {
+    "approx_top_keywords": APPROX_TOP_KEYWORDS_SQL,
+    "arrival_lag_profile": ARRIVAL_LAG_PROFILE_SQL,
     "bag_of_words": BAG_OF_WORDS_SQL,
     "class_balance": CLASS_BALANCE_SQL,
     "class_corpus": CLASS_CORPUS_SQL,
@@ -40,6 +44,7 @@ EXPECTED_SQL: dict[str, str] = {
     "language_mix": LANGUAGE_MIX_SQL,
     "location_coverage": LOCATION_COVERAGE_SQL,
     "redelivery_report": REDELIVERY_REPORT_SQL,
+    "status_ingest": STATUS_INGEST_SQL,
     "status_rejects": STATUS_REJECTS_SQL,
     "status_text_feed": STATUS_TEXT_FEED_SQL,
     "status_wire_encode": STATUS_WIRE_ENCODE_SQL,

@@ -224,6 +224,9 @@ f AS (SELECT event_id, received_at, payload, obj,
         END AS coord_list,
         CASE WHEN obj THEN CAST(try_strptime(substr(json_extract_string(payload, '$.created_at'), 5),
                                              '%b %d %H:%M:%S +0000 %Y') AS DATE) END AS day,
+        CASE WHEN obj THEN CAST(try_strptime(substr(json_extract_string(payload, '$.created_at'), 5),
+                                             '%b %d %H:%M:%S +0000 %Y') AS TIMESTAMP) END AS created_at,
+        CASE WHEN obj THEN TRY_CAST(json_extract(payload, '$.user.id') AS BIGINT) END AS user_id,
         CASE WHEN obj THEN (json_extract(payload, '$.limit') IS NOT NULL
                             OR json_extract(payload, '$.delete') IS NOT NULL) END AS notice
       FROM r),
@@ -308,3 +311,43 @@ SELECT kws.keyword, t.lang, count(*) AS posts, count(t.location) AS with_locatio
        count(*) FILTER (WHERE t.has_coords) / count(*) AS share_geo
 FROM t, kws WHERE len(kws.terms) > 0 AND list_has_all(t.toks, kws.terms) GROUP BY kws.keyword, t.lang
 """
+
+# The typed status table: first delivery of each accepted status.
+STATUS_INGEST_SQL = _PARSED_STATUSES + """
+SELECT status_id, min(event_id) AS event_id,
+       CAST(timezone('UTC', arg_min(received_at, event_id)) AS TIMESTAMP) AS received_at,
+       arg_min(created_at, event_id) AS created_at, arg_min(lang, event_id) AS lang,
+       arg_min(user_id, event_id) AS user_id, arg_min(text, event_id) AS text,
+       arg_min(location, event_id) AS location,
+       arg_min(CASE WHEN has_coords THEN coord_list END, event_id) AS coords
+FROM p WHERE reason IS NULL GROUP BY status_id
+"""
+
+# Arrival delay per UTC hour of arrival: count, late (> 600 s), max, median.
+ARRIVAL_LAG_PROFILE_SQL = _PARSED_STATUSES + """, s AS (
+  SELECT status_id, CAST(timezone('UTC', arg_min(received_at, event_id)) AS TIMESTAMP) AS received,
+         arg_min(created_at, event_id) AS created
+  FROM p WHERE reason IS NULL GROUP BY status_id),
+l AS (SELECT date_trunc('hour', received) AS hour,
+             (epoch_us(received) - epoch_us(created)) / 1e6 AS lag FROM s)
+SELECT hour, count(*) AS n, count(*) FILTER (WHERE lag > 600) AS late, max(lag) AS max_lag,
+       quantile_cont(lag, 0.5) AS median_lag
+FROM l GROUP BY hour
+"""
+
+# Per UTC creation day, tracked keywords with at least 2% of that day's
+# (status, keyword) matches of English statuses, with exact counts.
+APPROX_TOP_KEYWORDS_SQL = _PARSED_STATUSES + """, s AS (
+  SELECT status_id, arg_min(lang, event_id) AS lang, arg_min(text, event_id) AS text,
+         arg_min(day, event_id) AS day
+  FROM p WHERE reason IS NULL GROUP BY status_id),
+t AS (SELECT *, list_filter(regexp_split_to_array(lower(text), '[^a-z0-9_]+'), lambda x: x <> '') AS toks
+      FROM s WHERE lang = 'en'),
+kws AS (SELECT DISTINCT lower(url_decode(keyword)) AS keyword,
+               list_filter(string_split(lower(url_decode(keyword)), ' '), lambda x: x <> '') AS terms
+        FROM tracked_keywords),
+c AS (SELECT t.day, kws.keyword, count(*) AS estimate FROM t, kws
+      WHERE len(kws.terms) > 0 AND list_has_all(t.toks, kws.terms) GROUP BY t.day, kws.keyword),
+d AS (SELECT day, sum(estimate) AS n_day FROM c GROUP BY day)
+SELECT c.day, c.keyword, c.estimate FROM c JOIN d USING (day) WHERE c.estimate >= 0.02 * d.n_day
+"""
