@@ -15,7 +15,8 @@ from crisisflow.plans.post_reports import (CLASS_BALANCE_SQL, CLASS_CORPUS_SQL,
                                            MIN_WORDS_FILTER_SQL, MISSING_VALUE_NORMALIZE_SQL,
                                            REGEX_TOKENS_SQL, ROW_COUNTS_SQL, WORD_COUNT_SQL)
 from crisisflow.plans.status_reports import (APPROX_TOP_KEYWORDS_SQL, ARRIVAL_LAG_PROFILE_SQL,
-                                             KEYWORD_MENTIONS_SLICE_SQL, LANGUAGE_FILTER_SQL,
+                                             KEYWORD_MENTIONS_SLICE_SQL, KEYWORD_WINDOW_COUNTS_SQL,
+                                             LANGUAGE_FILTER_SQL, LOCATION_BURST_ALERTS_SQL,
                                              LANGUAGE_MIX_SQL, LOCATION_COVERAGE_SQL, REDELIVERY_REPORT_SQL,
                                              STATUS_INGEST_SQL, STATUS_REJECTS_SQL,
                                              STATUS_TEXT_FEED_SQL)
@@ -40,11 +41,15 @@ EXPECTED_SQL: dict[str, str] = {
     "keyword_list_load": KEYWORD_LIST_LOAD_SQL,
     "keyword_match": KEYWORD_MATCH_SQL,
     "keyword_mentions_slice": KEYWORD_MENTIONS_SLICE_SQL,
+    "keyword_window_counts": KEYWORD_WINDOW_COUNTS_SQL,
+    "location_burst_alerts": LOCATION_BURST_ALERTS_SQL,
+    "location_burst_stream": LOCATION_BURST_ALERTS_SQL,
     "language_filter": LANGUAGE_FILTER_SQL,
     "language_mix": LANGUAGE_MIX_SQL,
     "location_coverage": LOCATION_COVERAGE_SQL,
     "redelivery_report": REDELIVERY_REPORT_SQL,
     "status_ingest": STATUS_INGEST_SQL,
+    "status_stream_dedup": STATUS_INGEST_SQL,
     "status_rejects": STATUS_REJECTS_SQL,
     "status_text_feed": STATUS_TEXT_FEED_SQL,
     "status_wire_encode": STATUS_WIRE_ENCODE_SQL,

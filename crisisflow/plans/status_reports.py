@@ -351,3 +351,40 @@ c AS (SELECT t.day, kws.keyword, count(*) AS estimate FROM t, kws
 d AS (SELECT day, sum(estimate) AS n_day FROM c GROUP BY day)
 SELECT c.day, c.keyword, c.estimate FROM c JOIN d USING (day) WHERE c.estimate >= 0.02 * d.n_day
 """
+
+_WS_CLASS = ("[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+             "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
+
+# English first deliveries per UTC creation hour and tracked keyword.
+KEYWORD_WINDOW_COUNTS_SQL = _PARSED_STATUSES + """, s AS (
+  SELECT status_id, arg_min(lang, event_id) AS lang, arg_min(text, event_id) AS text,
+         arg_min(created_at, event_id) AS created_at
+  FROM p WHERE reason IS NULL GROUP BY status_id),
+t AS (SELECT *, list_filter(regexp_split_to_array(lower(text), '[^a-z0-9_]+'), lambda x: x <> '') AS toks
+      FROM s WHERE lang = 'en' AND created_at IS NOT NULL),
+kws AS (SELECT DISTINCT lower(url_decode(keyword)) AS keyword,
+               list_filter(string_split(lower(url_decode(keyword)), ' '), lambda x: x <> '') AS terms
+        FROM tracked_keywords)
+SELECT date_trunc('hour', t.created_at) AS window_start, kws.keyword, count(*) AS posts
+FROM t, kws WHERE len(kws.terms) > 0 AND list_has_all(t.toks, kws.terms)
+GROUP BY 1, 2
+"""
+
+# Places (trimmed, lower-cased) with at least 20 matching English statuses in
+# one UTC creation hour, with distinct authors.
+LOCATION_BURST_ALERTS_SQL = _PARSED_STATUSES + f""", s AS (
+  SELECT status_id, arg_min(lang, event_id) AS lang, arg_min(text, event_id) AS text,
+         arg_min(created_at, event_id) AS created_at, arg_min(location, event_id) AS location,
+         arg_min(user_id, event_id) AS user_id
+  FROM p WHERE reason IS NULL GROUP BY status_id),
+t AS (SELECT *, list_filter(regexp_split_to_array(lower(text), '[^a-z0-9_]+'), lambda x: x <> '') AS toks,
+             lower(regexp_replace(location, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g')) AS place
+      FROM s WHERE lang = 'en'),
+kws AS (SELECT DISTINCT list_filter(string_split(lower(url_decode(keyword)), ' '), lambda x: x <> '') AS terms
+        FROM tracked_keywords),
+h AS (SELECT * FROM t WHERE place IS NOT NULL AND place <> '' AND created_at IS NOT NULL
+        AND EXISTS (SELECT 1 FROM kws WHERE len(kws.terms) > 0 AND list_has_all(t.toks, kws.terms)))
+SELECT date_trunc('hour', created_at) AS window_start, place, count(*) AS posts,
+       count(DISTINCT user_id) AS users
+FROM h GROUP BY 1, 2 HAVING count(*) >= 20
+"""
