@@ -21,6 +21,7 @@ from crisisflow.plans.status_reports import (APPROX_TOP_KEYWORDS_SQL, ARRIVAL_LA
                                              STATUS_INGEST_SQL, STATUS_REJECTS_SQL,
                                              STATUS_TEXT_FEED_SQL)
 from crisisflow.plans.wire_jobs import (RECORD_FIRST_ONLY_SQL, STATUS_WIRE_ENCODE_SQL,
+                                        STREAM_CLEAN_RECORDS_SQL,
                                         WIRE_RECORD_DECODE_SQL, WIRE_RECORD_REASSEMBLY_SQL)
 
 EXPECTED_SQL: dict[str, str] = {
@@ -53,6 +54,7 @@ EXPECTED_SQL: dict[str, str] = {
     "status_rejects": STATUS_REJECTS_SQL,
     "status_text_feed": STATUS_TEXT_FEED_SQL,
     "status_wire_encode": STATUS_WIRE_ENCODE_SQL,
+    "stream_clean_records": STREAM_CLEAN_RECORDS_SQL,
     "keyword_target_rates": KEYWORD_TARGET_RATES_SQL,
     "longest_text": LONGEST_TEXT_SQL,
     "length_quartiles": LENGTH_QUARTILES_SQL,

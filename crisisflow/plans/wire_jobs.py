@@ -102,3 +102,15 @@ SELECT status_id,
        || ' _row_end' AS record
 FROM t WHERE EXISTS (SELECT 1 FROM kws WHERE len(kws.terms) > 0 AND list_has_all(t.toks, kws.terms))
 """
+
+_NON_SPACE_WIRE = ("[^\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+                   "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x1C-\\x1F]")
+
+# Every decoded record with its text through the social cleaner.
+STREAM_CLEAN_RECORDS_SQL = "WITH d AS (" + WIRE_RECORD_DECODE_SQL + f""")
+SELECT chunk_id, pos,
+       replace(replace(replace(regexp_replace(regexp_replace(text, 'http{_NON_SPACE_WIRE}+', '', 'g'),
+               '@[A-Za-z0-9_]+', '', 'g'), '#', ''), 'RT', ''), ':', '') AS clean,
+       location, coords
+FROM d
+"""
