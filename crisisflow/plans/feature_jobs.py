@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from crisisflow.operators import features as FT
 from crisisflow.operators import posts as P
 from crisisflow.plans.post_reports import both_files_distinct, labelled_distinct, longest_text
-from crisisflow.session import fingerprint, fresh_path, input_signature, path_exists, work_path
+from crisisflow.session import (fingerprint, fresh_path, input_signature, path_exists, publish,
+                                work_path)
 from crisisflow.sources.tables import LABELLED_POSTS, WORD_VECTOR_LINES, read_table, table_path
 
 SEQUENCE_LENGTH = 100
@@ -24,7 +25,8 @@ def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
     src = table_path(data_dir, LABELLED_POSTS)
     path = work_path(spark, "word_index", fingerprint(INDEX_VERSION, src, input_signature(spark, src)))
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        FT.fit_word_index(labelled_distinct(spark, data_dir)).write.mode("overwrite").parquet(path)
+        index = FT.fit_word_index(labelled_distinct(spark, data_dir))
+        publish(spark, lambda folder: index.write.parquet(folder), path)
     return spark.read.parquet(path)
 
 

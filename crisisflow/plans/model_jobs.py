@@ -19,7 +19,8 @@ from crisisflow.operators import evaluate as E
 from crisisflow.operators import models as M
 from crisisflow.operators import posts as P
 from crisisflow.plans.post_reports import labelled_distinct, unlabelled
-from crisisflow.session import fingerprint, fresh_path, input_signature, path_exists, work_path
+from crisisflow.session import (fingerprint, fresh_path, input_signature, path_exists, publish,
+                                work_path)
 from crisisflow.sources.tables import LABELLED_POSTS, table_path
 
 MODEL_VERSION = "trees-v1"
@@ -54,8 +55,8 @@ def fit_tree_model(spark: SparkSession, data_dir: str, trees: int = M.DEFAULT_TR
     train = rows.where(F.col("split") == "train").repartition(
         spark.sparkContext.defaultParallelism)
     model = M.fit_tree_pipeline(train, trees)
-    model.write().overwrite().save(path)
-    return model
+    publish(spark, lambda folder: model.write().save(folder), path)
+    return PipelineModel.load(path)
 
 
 def _split_quality(scored: DataFrame) -> DataFrame:
@@ -145,8 +146,8 @@ def _selection_model(spark: SparkSession, data_dir: str, trees: int,
         return PipelineModel.load(path)
     fit = rows.where(F.col("role") == "fit").repartition(spark.sparkContext.defaultParallelism)
     model = M.fit_tree_pipeline(fit, trees)
-    model.write().overwrite().save(path)
-    return model
+    publish(spark, lambda folder: model.write().save(folder), path)
+    return PipelineModel.load(path)
 
 
 def best_model(spark: SparkSession, data_dir: str,

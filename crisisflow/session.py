@@ -105,6 +105,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(conf).exists(hpath)
 
 
+def publish(spark: SparkSession, write, path: str) -> None:
+    """Write an artifact to a private sibling folder with ``write(folder)``,
+    then rename it to ``path`` in one step, so readers never see a partly
+    written artifact.  If another run published ``path`` first, that copy is
+    kept and this run's folder is removed."""
+    tmp = f"{path}.part-{uuid.uuid4().hex}"
+    write(tmp)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    src, dst = jvm.org.apache.hadoop.fs.Path(tmp), jvm.org.apache.hadoop.fs.Path(path)
+    fs = src.getFileSystem(conf)
+    if fs.exists(dst) or not fs.rename(src, dst):
+        fs.delete(src, True)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after counting it under ``max_rows``.
 
