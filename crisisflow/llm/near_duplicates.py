@@ -30,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.types import DoubleType
 
 from crisisflow.llm.components import connected_components
 from crisisflow.llm.shingles import mix, shingle_sets
@@ -159,12 +159,6 @@ def _least_distance(first: pa.Array, second: pa.Array, a_size: pa.Array, b_size:
     return pa.array(2 * apart / (sizes + apart))
 
 
-@F.arrow_udf(LongType())
-def _shared(first: pa.Array, second: pa.Array) -> pa.Array:
-    read = lambda x: np.frombuffer(x.as_buffer(), np.uint64)
-    return pa.array([len(np.intersect1d(read(a), read(b), assume_unique=True)) for a, b in zip(first, second)], pa.int64())
-
-
 def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """(class, shingles) of the documents that `wanted` (doc_id, class) names.
 
@@ -187,11 +181,12 @@ def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             batch = batch.filter(pa.array(marked[mix(batch.column(0).to_numpy().view(np.uint64)) >> np.uint64(64 - _FILTER_BITS)]))
             ids, texts = batch.column(0), batch.column(1)
-            for start in range(0, len(ids), 1000):
-                found = [s.tobytes() for s in shingle_sets(texts.slice(start, 1000))]
-                yield pa.RecordBatch.from_arrays([ids.slice(start, 1000), pa.array(found, pa.binary())], names=["doc_id", "shingles"])
+            for start in range(0, len(ids), 200):
+                found = list(shingle_sets(texts.slice(start, 200)))
+                values = pa.array(np.concatenate(found).view(np.int64))
+                yield pa.RecordBatch.from_arrays([ids.slice(start, 200), pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), values)], names=["doc_id", "shingles"])
 
-    return docs.mapInArrow(sets, "doc_id long, shingles binary").join(wanted, "doc_id").select("class", "shingles")
+    return docs.mapInArrow(sets, "doc_id long, shingles array<long>").join(wanted, "doc_id").select("class", "shingles")
 
 
 def near_duplicate_components(docs: DataFrame, similar: int = SIMILAR, region: int = REGION) -> DataFrame:
@@ -246,10 +241,9 @@ def near_duplicate_components(docs: DataFrame, similar: int = SIMILAR, region: i
         close = pairs.where(F.col("distance") <= 1 - similar / 100 + 1e-9)
         wanted = close.select(F.col("a_doc").alias("doc_id"), F.col("a").alias("class")).union(close.select("b_doc", "b")).distinct()
         sets = kept(_sets_of(docs, wanted), "shingles")
-        shared = _shared("a_shingles", "b_shingles")
         compared = kept(close.select("a", "b", "a_size", "b_size").join(sets.withColumnsRenamed({"class": "a", "shingles": "a_shingles"}), "a")
                         .join(sets.withColumnsRenamed({"class": "b", "shingles": "b_shingles"}), "b")
-                        .withColumn("shared", shared).withColumn("all", F.col("a_size") + F.col("b_size") - F.col("shared"))
+                        .withColumn("shared", F.size(F.array_intersect("a_shingles", "b_shingles"))).withColumn("all", F.col("a_size") + F.col("b_size") - F.col("shared"))
                         .select("a", "b", (1 - F.col("shared") / F.col("all")).alias("exact"), (100 * F.col("shared") >= similar * F.col("all")).alias("link")), "compared")
         links = compared.where("link").select("a", "b")
         linked = links if linked is None else linked.unionByName(links)

@@ -19,7 +19,7 @@ from collections.abc import Callable
 import numpy as np
 
 #: Entries kept by one process in each of its two tables, about 200 bytes each.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 
 _LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
 _BLANK = "\t-\r \x85\xa0  -     　"
