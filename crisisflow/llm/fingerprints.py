@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crisisflow.llm.shingles import shingle_sets
-from crisisflow.sources.tables import table_path
+from crisisflow.llm.tables import read_corpus
 
 #: Hashes kept; the standard error of a likeness is at most 1 / (2 * sqrt(K)).
 K = 128
@@ -157,4 +157,4 @@ def _compared(rows: list[tuple], k: int) -> Iterator[pa.RecordBatch]:
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents, compared with edited texts and with the next documents."""
-    return compare_edited(spark.read.parquet(table_path(data_dir, "documents")))
+    return compare_edited(read_corpus(spark, data_dir, "documents"))

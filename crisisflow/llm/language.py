@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crisisflow.llm.samples import bounded_sample, fold
-from crisisflow.sources.tables import table_path
+from crisisflow.llm.tables import read_corpus
 
 UNKNOWN = "und"
 #: Labelled texts to learn from, for each language at most.
@@ -204,6 +204,6 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the labels outside the held-out quarter."""
-    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    docs = read_corpus(spark, data_dir, "documents")
     model = fit_languages(docs.where(fold("doc_id", 4) != 2))
     return label_languages(docs, model).select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")

@@ -22,8 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crisisflow.llm.tables import read_corpus
 from crisisflow.session import fresh_path
-from crisisflow.sources.tables import table_path
 
 MOST_EPOCHS = 3
 KEY_RANGES = 4096
@@ -101,6 +101,6 @@ def with_quality_weights(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix all documents by source; labelled quality decides which are taken more often."""
-    read = lambda name: spark.read.parquet(table_path(data_dir, name))
+    read = lambda name: read_corpus(spark, data_dir, name)
     docs = read("documents").select("doc_id", "source", "text")
     return mix_sources(with_quality_weights(docs, read("labels")))

@@ -34,8 +34,8 @@ from pyspark.sql.types import DoubleType
 
 from crisisflow.llm.components import connected_components
 from crisisflow.llm.shingles import mix, shingle_sets
+from crisisflow.llm.tables import read_corpus
 from crisisflow.session import fresh_path
-from crisisflow.sources.tables import table_path
 
 #: Least similarity, in percent.
 SIMILAR = 80
@@ -276,4 +276,4 @@ def _region_batch(pivots: list[np.ndarray], names: list[np.ndarray]) -> pa.Recor
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near duplicates among all documents."""
-    return near_duplicate_components(spark.read.parquet(table_path(data_dir, "documents")))
+    return near_duplicate_components(read_corpus(spark, data_dir, "documents"))

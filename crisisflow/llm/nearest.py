@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crisisflow.llm.tables import read_corpus
 from crisisflow.session import fresh_path
-from crisisflow.sources.tables import table_path
 
 K = 10
 PIVOTS = 64
@@ -155,5 +155,5 @@ def top_k(data: DataFrame, queries: DataFrame, k: int = K, pivots: int = PIVOTS)
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches among all vectors for every hundredth one."""
-    vectors = scaled_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
+    vectors = scaled_vectors(read_corpus(spark, data_dir, "embeddings"))
     return top_k(vectors, vectors.where("vec_id % 100 = 0"))

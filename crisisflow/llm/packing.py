@@ -23,8 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crisisflow.llm.tables import read_corpus
 from crisisflow.llm.tokens import encoder, read_tokenizer
-from crisisflow.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -153,6 +153,6 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents, and describe each piece by the CRC-32 of its ids."""
-    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    docs = read_corpus(spark, data_dir, "documents")
     packed = pack_documents(docs, read_tokenizer("byte_bpe_50k.json", tokenizer_dir))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

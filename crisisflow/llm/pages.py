@@ -23,7 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crisisflow.sources.tables import table_path
+from crisisflow.llm.tables import read_corpus
+
 
 #: A subtree is a template if it occurs on so many different pages of its host.
 TEMPLATE_PAGES = 5
@@ -179,4 +180,4 @@ def extract_main_text(pages: DataFrame, least_pages: int = TEMPLATE_PAGES) -> Da
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page and its length in code points."""
-    return extract_main_text(spark.read.parquet(table_path(data_dir, "pages"))).withColumn("n_chars", F.length("text").cast("long"))
+    return extract_main_text(read_corpus(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

@@ -28,9 +28,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crisisflow.llm.checksums import crc32c, masked
+from crisisflow.llm.tables import read_corpus
 from crisisflow.llm.tokens import encoder, read_tokenizer
 from crisisflow.session import fresh_path
-from crisisflow.sources.tables import table_path
 
 END_ID = 1
 _NO_ID = -(1 << 63)
@@ -149,7 +149,7 @@ def record_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     ids_crc32 (of the ids as unsigned 32-bit little-endian integers).
     """
     folder = fresh_path(spark, "token_records")
-    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    docs = read_corpus(spark, data_dir, "documents")
     index = spark.read.parquet(write_records(docs, read_tokenizer("word_bpe_49k.json", tokenizer_dir), folder))
     # One row per shard file, so the running total over shards stays small.
     shards = index.groupBy("shard").agg(F.sum("n_tokens").alias("held"))

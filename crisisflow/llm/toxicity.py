@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from crisisflow.llm.samples import bounded_sample, fold
 from crisisflow.llm.shingles import hash_prefixes, mix, text_slices, word_spans
-from crisisflow.sources.tables import table_path
+from crisisflow.llm.tables import read_corpus
 
 #: Labelled documents to learn from, for each label at most.
 SAMPLE = 3000
@@ -251,8 +251,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document, learning from the labels outside the held-out third."""
-    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
-    labels = spark.read.parquet(table_path(data_dir, "labels")).where((fold("doc_id", 3) != 1) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_corpus(spark, data_dir, "labels").where((fold("doc_id", 3) != 1) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     # At most SAMPLE ids for each label, so this side is small at any scale.
     chosen = bounded_sample(labels, "doc_id", SAMPLE, "toxic")
     model = fit_toxicity(docs.join(F.broadcast(chosen), "doc_id"))
