@@ -15,9 +15,9 @@ from crisisflow.llm.mixing import mix_sources, with_quality_weights
 from crisisflow.llm.near_duplicates import near_duplicate_components
 from crisisflow.llm.packing import pack_documents
 from crisisflow.llm.secrets import fit_formats, redact
+from crisisflow.llm.tables import read_corpus
 from crisisflow.llm.tokens import read_tokenizer
 from crisisflow.session import fresh_path
-from crisisflow.sources.tables import table_path
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
     A document appears as often as the mix takes its words, rounded to whole copies.
     """
-    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    labels = read_corpus(spark, data_dir, "labels")
     taken = mix_sources(with_quality_weights(docs.select("doc_id", "source", "text"), labels))
     copies = taken.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).where("copies > 0")
     return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
@@ -64,7 +64,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stages over the documents table."""
-    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    docs = read_corpus(spark, data_dir, "documents")
     for name, stage in STAGES:
         path = fresh_path(spark, "corpus_pipeline", name.replace(" ", "_"))
         stage(spark, docs, data_dir).write.parquet(path)
