@@ -5,20 +5,18 @@ occurs among the post's tokens, in any order and position.
 to the (term -> keyword) table, which is broadcast after a size check, and
 only matching (post, keyword, term) rows are shuffled to count terms.
 ``keywords_matched_inline`` is the stateless per-row form used on streams,
-where the keyword list is embedded in the expression; it refuses lists above
-a bound.
+which ships the keyword list with the tasks.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from crisisflow.session import bounded_broadcast
 
-# Largest keyword list embedded into a per-row expression.
-MAX_INLINE_KEYWORDS = 5_000
-
 
 def keyword_terms(keywords: DataFrame) -> DataFrame:
     """(keyword, term, n_terms) for every distinct term of every keyword."""
@@ -54,12 +52,9 @@ def first_keyword(posts: DataFrame, id_cols: list[str], tokens_col: str,
 
 
 def collect_keyword_rows(keywords: DataFrame) -> list[tuple[str, list[str]]]:
-    """The keyword list as (keyword, distinct terms) pairs, refusing long lists."""
+    """The tracked keyword list as (keyword, distinct terms) pairs."""
     rows = (keywords.select("keyword", F.array_distinct("terms").alias("terms"))
-            .where(F.size("terms") > 0).distinct()
-            .limit(MAX_INLINE_KEYWORDS + 1).collect())
-    if len(rows) > MAX_INLINE_KEYWORDS:
-        raise ValueError("keyword list too long to embed; use match_keywords")
+            .where(F.size("terms") > 0).distinct().collect())
     return sorted((r["keyword"], list(r["terms"])) for r in rows)
 
 
@@ -67,28 +62,24 @@ def keywords_matched_inline(tokens: Column, keyword_rows: list[tuple[str, list[s
     """ARRAY<STRING> of the keywords whose terms all occur in ``tokens``,
     in code-point order.
 
-    Each distinct token is looked up once in a small term -> keyword-number
-    map; a keyword matches when the number of its terms found equals its term
-    count.  ``tokens`` is evaluated once per row.
+    Each distinct token is looked up once among the keywords' terms, and a
+    keyword matches when as many of its terms are found as it has, so the cost
+    of a post does not depend on the length of the list.
     """
-    if not keyword_rows:
-        return F.array().cast("array<string>")
-    names = [k for k, _ in keyword_rows]
-    sizes = [len(set(t)) for _, t in keyword_rows]
-    by_term: dict[str, list[int]] = {}
-    for i, (_, terms) in enumerate(keyword_rows):
-        for t in set(terms):
-            by_term.setdefault(t, []).append(i)
-    term_map = F.create_map(*[x for t, ids in sorted(by_term.items())
-                              for x in (F.lit(t), F.array(*[F.lit(i) for i in ids]))])
-    found = F.flatten(F.transform(
-        F.array_distinct(tokens),
-        lambda t: F.coalesce(F.element_at(term_map, t), F.array().cast("array<int>"))))
-    # Count the terms found per keyword with one fold; every sub-expression is
-    # referenced once, so nothing is re-evaluated per keyword.
-    counts = F.aggregate(found, F.array_repeat(F.lit(0), len(names)),
-                         lambda acc, i: F.transform(acc, lambda c, j: c + F.when(j == i, 1).otherwise(0)))
-    flags = F.zip_with(counts, F.array(*[F.lit(n) for n in sizes]), lambda c, n: c == n)
-    named = F.zip_with(F.array(*[F.lit(n) for n in names]), flags,
-                       lambda k, f: F.when(f, k))
-    return F.filter(named, lambda k: k.isNotNull())
+    sizes = {k: len(set(terms)) for k, terms in keyword_rows}
+    by_term: dict[str, list[str]] = {}
+    for keyword, terms in keyword_rows:
+        for term in set(terms):
+            by_term.setdefault(term, []).append(keyword)
+
+    def matched(posts: pd.Series) -> pd.Series:
+        def of(post):
+            found: dict[str, int] = {}
+            for term in set(post if post is not None else ()):
+                for keyword in by_term.get(term, ()):
+                    found[keyword] = found.get(keyword, 0) + 1
+            return sorted(k for k, n in found.items() if n == sizes[k])
+        return posts.map(of)
+
+    # Not copied into pushed-down filters, where Python functions cannot run.
+    return F.pandas_udf(matched, ArrayType(StringType())).asNondeterministic()(tokens)

@@ -62,7 +62,7 @@ def fit_tree_model(spark: SparkSession, data_dir: str, trees: int = M.DEFAULT_TR
 def _split_quality(scored: DataFrame) -> DataFrame:
     metrics = E.grouped_binary_metrics(scored, ["split"])
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="target",
-                                              metricName="areaUnderROC")
+                                              metricName="areaUnderROC", numBins=0)
     aucs = []
     for split in ("train", "test"):
         part = scored.where(F.col("split") == split).select(

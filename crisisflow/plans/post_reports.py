@@ -104,7 +104,7 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct labelled posts per target, smallest class first."""
-    posts = labelled_distinct(spark, data_dir).where(F.col("target").isNotNull())
+    posts = labelled(spark, data_dir).where(F.col("target").isNotNull()).select("id", "target").distinct()
     counts = posts.groupBy("target").agg(F.count(F.lit(1)).alias("n"))
     total = Window.partitionBy()
     return (counts.withColumn("share", F.col("n") / F.sum("n").over(total))
@@ -216,8 +216,8 @@ def length_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct non-empty keyword, decoded, with its post count, sorted
     by the stored value."""
-    posts = labelled_distinct(spark, data_dir).where(
-        F.col("keyword").isNotNull() & (F.col("keyword") != ""))
+    posts = labelled(spark, data_dir).where(
+        F.col("keyword").isNotNull() & (F.col("keyword") != "")).select("id", "keyword").distinct()
     return (posts.groupBy(F.col("keyword").alias("raw"))
             .agg(F.count(F.lit(1)).alias("posts"))
             .select("raw", T.percent_decode("raw").alias("keyword"), "posts")
@@ -249,7 +249,7 @@ def class_corpus(spark: SparkSession, data_dir: str, target: int = 1) -> DataFra
 
 def top_words_per_class(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent raw words of each class (ties by token)."""
-    posts = labelled_distinct(spark, data_dir).where(F.col("target").isNotNull())
+    posts = labelled(spark, data_dir).where(F.col("target").isNotNull()).select("id", "target").distinct()
     tokens = posts.select("target", F.explode(T.whitespace_tokens("text")).alias("token"))
     counts = tokens.groupBy("target", "token").agg(F.count(F.lit(1)).alias("n"))
     top = top_k_per_group(counts, ["target"], [F.desc("n"), F.asc("token")], k, "token")

@@ -25,6 +25,13 @@ def _get(path: str, type_name: str) -> Column:
     return F.expr(f"try_variant_get(_v, '{path}', '{type_name}')")
 
 
+def _typed(path: str, type_name: str, json_type: str) -> Column:
+    """The value at ``path`` if its own JSON type matches ``json_type``; no
+    number is taken from a string, and no text from a number."""
+    return F.when(F.expr(f"schema_of_variant(try_variant_get(_v, '{path}', 'variant'))").rlike(f"^{json_type}$"),
+                  _get(path, type_name))
+
+
 def _pair(arr: Column) -> Column:
     """The array when it holds exactly two non-NULL numbers, else NULL."""
     ok = (F.size(arr) == 2) & F.forall(arr, lambda x: x.isNotNull())
@@ -41,19 +48,21 @@ def parse_status_payloads(raw: DataFrame, payload_col: str = "payload") -> DataF
     'no_text' for other objects without a usable text.
     """
     payload = F.col(payload_col)
-    v = raw.withColumn("_v", F.expr(f"try_parse_json({payload_col})"))
+    # The parser ignores what follows a value, so the payload is read as the
+    # first element of an array that must go on with the end mark.
+    v = raw.withColumn("_a", F.expr(f"try_parse_json('[' || {payload_col} || ',\"~end~\"]')")).withColumn(
+        "_v", F.expr("CASE WHEN try_variant_get(_a, '$[1]', 'string') = '~end~' THEN try_variant_get(_a, '$[0]', 'variant') END"))
     is_object = F.col("_v").isNotNull() & payload.rlike(r"^\s*\{")
-    full_text = _get("$.extended_tweet.full_text", "string")
-    short_text = _get("$.text", "string")
-    text = F.coalesce(full_text, short_text)
-    status_id = _get("$.id", "bigint")
+    text = F.coalesce(_typed("$.extended_tweet.full_text", "string", "STRING"), _typed("$.text", "string", "STRING"))
+    status_id = _typed("$.id", "bigint", "BIGINT")
     notice = _get("$.limit", "variant").isNotNull() | _get("$.delete", "variant").isNotNull()
     reason = (F.when(~is_object, F.lit(REASON_MALFORMED))
               .when(text.isNull() & notice, F.lit(REASON_NOTICE))
               .when(text.isNull() | status_id.isNull(), F.lit(REASON_NO_TEXT)))
     location = _get("$.user.location", "string")
-    coords = F.coalesce(_pair(_get("$.geo.coordinates", "array<double>")),
-                        _pair(_get("$.geo.coordinates.coordinates", "array<double>")))
+    numbers = r"ARRAY<(BIGINT|DOUBLE|DECIMAL.*)>"
+    coords = F.coalesce(_pair(_typed("$.geo.coordinates", "array<double>", numbers)),
+                        _pair(_typed("$.geo.coordinates.coordinates", "array<double>", numbers)))
     # 'Fri May 01 00:02:35 +0000 2026': drop the weekday; the offset is
     # parsed, so the instant does not depend on the session time zone.
     created_at = F.expr("try_to_timestamp(substr(try_variant_get(_v, '$.created_at', 'string'), 5),"

@@ -14,6 +14,8 @@ from crisisflow.session import path_exists
 
 # How far back (in arrival time) a redelivered status is still recognised.
 DEFAULT_LOOKBACK = timedelta(days=1)
+# Stated, because a batch without accepted statuses leaves no file to infer it from.
+SEEN_SCHEMA = "status_id BIGINT, received_at TIMESTAMP, batch_id INT, received_date DATE"
 
 
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -86,7 +88,7 @@ def unseen_statuses(candidates: DataFrame, seen_path: str, batch_id: int,
     batch finds the same rows unseen and writes them again unchanged.
     """
     spark = candidates.sparkSession
-    prior = read_batches(spark, seen_path)
+    prior = read_batches(spark, seen_path, SEEN_SCHEMA)
     if prior is None:
         return candidates
     window = F.make_dt_interval(secs=F.lit(lookback.total_seconds()))

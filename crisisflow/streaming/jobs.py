@@ -16,7 +16,6 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,7 +73,7 @@ def score_records(batch: DataFrame, model: PipelineModel, keyword_rows) -> DataF
         F.coalesce("text", F.lit("")).alias("text"),
         F.col("text").isNull().alias("_no_text"))
     scored = model.transform(feats)
-    has_terms = F.exists(vector_to_array("features"), lambda v: v != 0)
+    has_terms = F.size(F.unwrap_udt("features")["indices"]) > 0
     error = F.when(F.col("_no_text"), F.lit("no_text")).when(~has_terms, F.lit("empty"))
     p = F.when(~F.col("_no_text"), M.positive_probability())
     return scored.select("chunk_id", "pos", F.col("piece").alias("record"),

@@ -13,8 +13,6 @@ def spark():
 
     s = build_session(app_name="crisisflow-tests", master="local[4]", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
     yield s
 
 
