@@ -82,7 +82,10 @@ def mix_sources(docs: DataFrame, seed: int = 0, most_epochs: int = MOST_EPOCHS)
             .groupBy("source", "source_size", "target", "epochs", "budget")
             .agg(F.min(F.when(F.col("upto") > F.col("budget"), F.struct("key_range", (F.col("upto") - F.col("held")).alias("before")))).alias("end"))
             .withColumnRenamed("source", "of"))
-    dealt = measured.join(ends, F.col("source").eqNullSafe(F.col("of")))
+    # Documents meet their source's budget by range, so a large source is no single join key.
+    by_range = (ranges.select(F.col("source").alias("from"), F.col("key_range").alias("range"))
+                .join(ends, F.col("from").eqNullSafe(F.col("of"))))
+    dealt = measured.join(by_range, F.col("source").eqNullSafe(F.col("from")) & (F.col("key_range") == F.col("range")))
     at_end = F.coalesce(F.col("key_range") == F.col("end.key_range"), F.lit(False))
     inner = F.when(F.col("end").isNull() | (F.col("key_range") < F.col("end.key_range")), F.col("size")).otherwise(0)
     order = Window.partitionBy("source").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
