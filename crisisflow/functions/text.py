@@ -195,7 +195,10 @@ def percent_decode(c: Column | str) -> Column:
     '+' is protected first so that only percent-escapes are decoded.
     """
     raw = _col(c)
-    return F.coalesce(F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B"))), raw)
+    decoded = F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
+    # Bytes that are no UTF-8 are decoded to the replacement character.
+    broken = decoded.contains("\ufffd") & ~raw.contains("\ufffd") & ~F.upper(raw).contains("%EF%BF%BD")
+    return F.when(~broken, decoded).otherwise(raw)
 
 
 def empty_to_null(c: Column | str) -> Column:

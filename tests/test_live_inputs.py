@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from crisisflow.functions.text import percent_decode
 from crisisflow.operators.matching import collect_keyword_rows, keywords_matched_inline, match_keywords
 from crisisflow.sources.statuses import parse_status_payloads
 from crisisflow.streaming import jobs as J
@@ -41,6 +42,12 @@ def test_streams_take_as_many_keywords_as_batches(spark):
     assert {(r.id, r.keyword) for r in inline.collect()} == want == {(1, "k5"), (1, "k5999")}
 
 
+def test_keywords_with_invalid_escapes_stay_undecoded(spark):
+    values = {"oil%20spill": "oil spill", "a%FFb": "a%FFb", "50%": "50%", "a+b": "a+b", "caf%C3%A9": "café", "%EF%BF%BD": "\ufffd", None: None}
+    rows = spark.createDataFrame([(v,) for v in values], "v string").select("v", percent_decode("v").alias("decoded")).collect()
+    assert {r.v: r.decoded for r in rows} == values
+
+
 @pytest.mark.parametrize("first", ['{"limit": {"track": 5}}', "not json"])
 def test_status_stream_goes_on_after_a_batch_without_statuses(spark, scratch, first):
     source, out = f"{scratch}/in", f"{scratch}/out"
