@@ -9,9 +9,12 @@ A region with few documents compares all pairs.
 
 A larger region, such as one around thousands of near copies, gets a document
 as its pivot, and all its members are compared with that one. Those linked to
-it need no links among themselves. Those that are not form the next, smaller
-region, together with the linked documents that the triangle inequality still
-lets near them; it gets new pivots, until nothing is left to compare.
+it need no links among themselves. The others are compared with each other, and
+with those linked documents that the triangle inequality still lets near them.
+That happens in blocks of limited size, whose tasks count all overlaps with
+matrix products and return only links enough to connect what is linked. Large
+regions with nearly the same members, as near copies share many rare shingles,
+are joined first.
 
 Documents with equal shingle sets are one class throughout. Candidate pairs are
 first held against counts of their shingles in 256 fixed parts of the hash
@@ -25,6 +28,7 @@ nothing. Shingles count as equal when their 64-bit hashes are.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +45,8 @@ from crisisflow.session import fresh_path
 SIMILAR = 80
 #: Regions with more classes than this get a document as pivot.
 REGION = 32
+#: Classes and shingles in a block of a large region, on average at most.
+BLOCK_CLASSES, BLOCK_SHINGLES = 512, 1 << 20
 #: Size of the table of shingle counts, which tells common shingles from rare ones, and of its parts.
 _COUNT_BITS, _COUNT_PART = 19, 1 << 13
 _FILTER_BITS = 22
@@ -90,54 +96,44 @@ def _rarest_first(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return shingles[np.argsort(key, kind="stable")]
 
 
-def _region_pairs(pivots: int, most: int):
-    """A task function that turns (region, linked, class) rows, in that order, into pairs to compare.
+def _region_pairs(most: int):
+    """A task function that turns (region, class) rows, in that order, into pairs to compare.
 
-    Regions of up to `most` classes give all pairs but those of two linked ones. In a large one
-    the first unlinked classes, `pivots` at most, are paired with all others;
-    those pairs also name the region, as it may have more to compare.
+    Regions of up to `most` classes give all pairs. In a large one the first
+    class is paired with all others; those pairs also name the region, as it
+    may have more to compare.
     """
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, int]] = []  # (linked, class) of the open region; of a large one its pivots
+        held: list[int] = []  # classes of the open region; of a large one its pivot
         region, large, last = None, False, None
         out: list[tuple[int, int, int | None]] = []
-
-        def among(rows: list[tuple[int, int]]) -> None:
-            for k, (linked, a) in enumerate(rows):
-                if linked:
-                    break
-                out.extend((a, b, None) for _, b in rows[k + 1 :])
-
         for batch in batches:
-            regions, linked, classes = (batch.column(c).to_numpy() for c in ("region", "linked", "class"))
+            regions, classes = (batch.column(c).to_numpy() for c in ("region", "class"))
             # Regions of one row need no look, unless the next or last batch may hold more of them.
             change = np.r_[True, regions[1:] != regions[:-1]]
             alone = change & np.r_[change[1:], False]
             alone[:1] = False
             keep = np.flatnonzero(~alone)
-            for r, is_linked, name in zip(regions[keep].tolist(), linked[keep].tolist(), classes[keep].tolist()):
+            for r, name in zip(regions[keep].tolist(), classes[keep].tolist()):
                 if r != region:
                     if not large:
-                        among(held)
-                    region, large, held = r, False, [(is_linked, name)]
+                        out.extend((a, b, None) for a, b in combinations(held, 2))
+                    region, large, held = r, False, [name]
                 elif name != last:
                     if large:
-                        out.extend((a, name, r) for _, a in held)
+                        out.append((held[0], name, r))
                     else:
-                        held.append((is_linked, name))
+                        held.append(name)
                         if len(held) > most:
-                            large = True
-                            chosen = [x for x in held if not x[0]][:pivots]
-                            among(chosen)
-                            out.extend((a, b, r) for _, a in chosen for _, b in held[len(chosen) :])
-                            held = chosen
+                            out.extend((held[0], b, r) for b in held[1:])
+                            large, held = True, held[:1]
                 last = name
             if len(out) >= 50_000:
                 yield _pair_batch(out)
                 out.clear()
         if not large:
-            among(held)
+            out.extend((a, b, None) for a, b in combinations(held, 2))
         if out:
             yield _pair_batch(out)
 
@@ -189,6 +185,62 @@ def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.mapInArrow(sets, "doc_id long, shingles array<long>").join(wanted, "doc_id").select("class", "shingles")
 
 
+def shared_counts(values: np.ndarray, rows: np.ndarray, first: np.ndarray, n: int) -> np.ndarray:
+    """How many values each row of the first block shares with every row; `rows` names the row of each value, `first` marks rows of the first block."""
+    order = np.argsort(values, kind="stable")
+    values, rows = values[order], rows[order]
+    column = np.cumsum(np.r_[False, values[1:] != values[:-1]])
+    # Only values of several rows, one of them in the first block, can be shared.
+    useful = (np.bincount(column) > 1) & (np.bincount(column, first[rows]) > 0)
+    keep = useful[column]
+    rows, column = rows[keep], (np.cumsum(useful) - 1)[column[keep]]
+    shared = np.zeros((int(first.sum()), n), np.float32)
+    width = 4096
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, [start, start + width])
+        held = np.zeros((n, width), np.float32)
+        held[rows[a:b], column[a:b] - start] = 1
+        shared += held[first] @ held.T
+    return shared
+
+
+def _block_links(similar: int):
+    """A function that compares the classes of two blocks and returns links that connect all that are similar."""
+
+    def links(rows: pa.Table) -> pa.Table:
+        first = rows["block"].to_numpy() == rows["low"].to_numpy()
+        names, lists = rows["class"].to_numpy(), rows["shingles"].combine_chunks()
+        sizes = lists.value_lengths().to_numpy().astype(np.int64)
+        shared = shared_counts(lists.flatten().to_numpy(), np.repeat(np.arange(len(names)), sizes), first, len(names)).astype(np.int64)
+        link = 100 * shared >= similar * (sizes[first][:, None] + sizes - shared)
+        # Each row takes the least label among its partners until nothing changes.
+        label, own = np.arange(len(names)), np.flatnonzero(first)
+        while True:
+            least = np.where(link, label, len(names)).min(1, initial=len(names))
+            new = np.minimum(label, np.where(link, np.minimum(least, label[own])[:, None], len(names)).min(0, initial=len(names)))
+            new[own] = np.minimum(new[own], least)
+            if (new == label).all():
+                break
+            label = new
+        moved = np.flatnonzero(label != np.arange(len(names)))
+        return pa.table({"a": pa.array(names[label[moved]], pa.int64()), "b": pa.array(names[moved], pa.int64())})
+
+    return links
+
+
+def _joined_regions(rest: DataFrame) -> DataFrame:
+    """Give regions of (region, class, linked, near) that share members one name, unless that makes them much larger.
+
+    A class counts as linked if it is so in all its regions; classes that are near no unlinked one are left out.
+    """
+    first = rest.groupBy("class").agg(F.min("region").alias("first"))
+    names = rest.join(first, "class").groupBy("region").agg(F.min("first").alias("name"), F.count("*").alias("n"))
+    named = rest.join(names, "region")
+    total = named.groupBy("name", "class").agg(F.max("n").alias("n")).groupBy("name").agg(F.count("*").alias("total"), F.max("n").alias("widest"))
+    named = named.join(total, "name").withColumn("region", F.when(F.col("total") <= 2 * F.col("widest"), F.col("name")).otherwise(F.col("region")))
+    return named.groupBy("region", "class").agg(F.min("linked").alias("linked"), F.max("near").alias("near")).where("near").drop("near")
+
+
 def near_duplicate_components(docs: DataFrame, similar: int = SIMILAR, region: int = REGION) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) of every row of `docs` (doc_id, text).
 
@@ -227,43 +279,42 @@ def near_duplicate_components(docs: DataFrame, similar: int = SIMILAR, region: i
             if names:
                 yield _region_batch(pivots, names)
 
-    open_regions = docs.select("text").mapInArrow(regions, "region long, class long").withColumn("linked", F.lit(0))
-    linked, pivots = None, 1
-    while True:
-        found = open_regions.repartition("region").sortWithinPartitions("region", "linked", "class").select("region", "linked", "class").mapInArrow(_region_pairs(pivots, region), "a long, b long, region long")
-        found = kept(found.distinct(), "pairs")
-        side = lambda x: classes.select(F.col("class").alias(x), F.col("size").alias(f"{x}_size"), F.col("profile").alias(f"{x}_profile"), F.col("doc_id").alias(f"{x}_doc"))
-        pairs = (found.select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b")
-                 .withColumn("distance", F.greatest(_least_distance("a_profile", "b_profile", "a_size", "b_size"), 1 - F.least("a_size", "b_size") / F.greatest("a_size", "b_size")))
-                 .select("a", "b", "a_size", "b_size", "a_doc", "b_doc", "distance"))
-        pairs = kept(pairs, "bounded")
-        # A little slack keeps rounding from deciding; the exact test follows.
-        close = pairs.where(F.col("distance") <= 1 - similar / 100 + 1e-9)
-        wanted = close.select(F.col("a_doc").alias("doc_id"), F.col("a").alias("class")).union(close.select("b_doc", "b")).distinct()
-        sets = kept(_sets_of(docs, wanted), "shingles")
-        compared = kept(close.select("a", "b", "a_size", "b_size").join(sets.withColumnsRenamed({"class": "a", "shingles": "a_shingles"}), "a")
-                        .join(sets.withColumnsRenamed({"class": "b", "shingles": "b_shingles"}), "b")
-                        .withColumn("shared", F.size(F.array_intersect("a_shingles", "b_shingles"))).withColumn("all", F.col("a_size") + F.col("b_size") - F.col("shared"))
-                        .select("a", "b", (1 - F.col("shared") / F.col("all")).alias("exact"), (100 * F.col("shared") >= similar * F.col("all")).alias("link")), "compared")
-        links = compared.where("link").select("a", "b")
-        linked = links if linked is None else linked.unionByName(links)
-
-        # What large regions leave: members not linked to the first pivot, and linked ones that may still be near them.
-        rest = found.where("region is not null")
-        if rest.isEmpty():
-            break
-        if pivots == 1:
-            rest = (rest.join(pairs.select("a", "b", "distance"), ["a", "b"]).join(compared, ["a", "b"], "left")
-                    .select("region", F.col("b").alias("class"), F.coalesce("link", F.lit(False)).cast("int").alias("linked"), F.coalesce("exact", "distance").alias("distance")))
-        else:
-            rest = open_regions.join(rest.select("region", F.col("b").alias("class")).distinct(), ["region", "class"])
+    open_regions = docs.select("text").mapInArrow(regions, "region long, class long")
+    found = open_regions.repartition("region").sortWithinPartitions("region", "class").mapInArrow(_region_pairs(region), "a long, b long, region long")
+    found = kept(found.distinct(), "pairs")
+    side = lambda x: classes.select(F.col("class").alias(x), F.col("size").alias(f"{x}_size"), F.col("profile").alias(f"{x}_profile"), F.col("doc_id").alias(f"{x}_doc"))
+    pairs = (found.select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b")
+             .withColumn("distance", F.greatest(_least_distance("a_profile", "b_profile", "a_size", "b_size"), 1 - F.least("a_size", "b_size") / F.greatest("a_size", "b_size")))
+             .select("a", "b", "a_size", "b_size", "a_doc", "b_doc", "distance"))
+    pairs = kept(pairs, "bounded")
+    # A little slack keeps rounding from deciding; the exact test follows.
+    close = pairs.where(F.col("distance") <= 1 - similar / 100 + 1e-9)
+    wanted = close.select(F.col("a_doc").alias("doc_id"), F.col("a").alias("class")).union(close.select("b_doc", "b")).distinct()
+    sets = kept(_sets_of(docs, wanted), "shingles")
+    compared = kept(close.select("a", "b", "a_size", "b_size").join(sets.withColumnsRenamed({"class": "a", "shingles": "a_shingles"}), "a")
+                    .join(sets.withColumnsRenamed({"class": "b", "shingles": "b_shingles"}), "b")
+                    .withColumn("shared", F.size(F.array_intersect("a_shingles", "b_shingles"))).withColumn("all", F.col("a_size") + F.col("b_size") - F.col("shared"))
+                    .select("a", "b", (1 - F.col("shared") / F.col("all")).alias("exact"), (100 * F.col("shared") >= similar * F.col("all")).alias("link")), "compared")
+    links = compared.where("link").select("a", "b")
+
+    # What large regions leave: members not linked to the pivot, and linked ones that may still be near them.
+    rest = found.where("region is not null")
+    if not rest.isEmpty():
+        rest = kept(rest.join(pairs.select("a", "b", "distance"), ["a", "b"]).join(compared, ["a", "b"], "left")
+                    .select("region", F.col("b").alias("class"), F.coalesce("link", F.lit(False)).cast("int").alias("linked"), F.coalesce("exact", "distance").alias("distance")), "rest")
         nearest = rest.where("linked = 0").groupBy("region").agg(F.min("distance").alias("nearest"))
-        open_regions = kept(rest.join(nearest, "region").where(f"linked = 0 or distance >= nearest - {1 - similar / 100 + 1e-9}").select("region", "class", "linked", "distance"), "regions")
-        if open_regions.isEmpty():
-            break
-        pivots = region
-
-    components = connected_components(linked)
+        rest = rest.join(nearest, "region").select("region", "class", "linked", F.expr(f"linked = 0 or distance >= nearest - {1 - similar / 100 + 1e-9}").alias("near"))
+        rest = kept(_joined_regions(rest).join(classes.select("class", "doc_id", "size"), "class"), "open")
+        sets = kept(_sets_of(docs, rest.select("doc_id", "class").distinct()), "open_shingles")
+        # Blocks of unlinked classes meet all blocks of their region, those of linked ones only the unlinked.
+        blocks = lambda linked: F.ceil(F.greatest(F.count_if(F.col("linked") == linked) / BLOCK_CLASSES, F.sum(F.when(F.col("linked") == linked, F.col("size")).otherwise(0)) / BLOCK_SHINGLES))
+        plan = rest.groupBy("region").agg(blocks(0).alias("unlinked"), blocks(1).alias("others")).where("unlinked > 0")
+        dealt = (rest.join(plan, "region").withColumn("block", F.expr("if(linked = 0, pmod(xxhash64(class), unlinked), unlinked + pmod(xxhash64(class), others))"))
+                 .withColumn("partner", F.explode(F.expr("sequence(0, if(linked = 0, unlinked + others, unlinked) - 1)")))
+                 .select("region", "class", "block", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")))
+        links = links.unionByName(kept(dealt.join(sets, "class").groupBy("region", "low", "high").applyInArrow(_block_links(similar), "a long, b long"), "block_links"))
+
+    components = connected_components(links)
     grouped = members.join(components.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
     smallest = (classes.select("class", F.col("doc_id").alias("least")).join(components.withColumnRenamed("node", "class"), "class", "left")
                 .groupBy(F.coalesce("component", "class").alias("component")).agg(F.min("least").alias("component_id")))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from crisisflow.llm import near_duplicates
 from crisisflow.llm.components import connected_components
 from crisisflow.llm.fingerprints import compare_edited
 from crisisflow.llm.language import fit_languages, label_languages
@@ -173,3 +174,29 @@ def test_templates_need_different_pages(spark):
     pages = [(k, f"http://h.example/{k}", body.format(f"Text number {k}")) for k in range(6)] + [(20 + k, f"http://copy.example/{k}", body.format("Same")) for k in range(6)] + [(90, None, None)]
     found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert found[3] == "Text number 3" and found[22] == "Same\nImprint of the site" and found[90] == ""
+
+
+def test_crowded_regions_find_all_near_duplicates(spark, monkeypatch):
+    """Many near copies that are partly similar enough: blocks find the same groups as all pairs do."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", 10)
+    pick = random.Random(5)
+    texts = []
+    for family in range(3):
+        words = [f"f{family}w{k}" for k in range(60)]
+        for _ in range(45):
+            own = list(words)
+            for k in pick.sample(range(60), pick.choice([0, 1, 1, 2, 3])):
+                own[k] = f"x{pick.random()}"
+            texts.append(" ".join(own))
+    texts += [None, "", "one two"]
+    sets = [{tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if (w := (t or "").split()) else set() for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0 and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicate_components(docs, region=4).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+    assert 6 < len(set(group)) < len(texts)
