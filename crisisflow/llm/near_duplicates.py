@@ -315,10 +315,11 @@ def near_duplicate_components(docs: DataFrame, similar: int = SIMILAR, region: i
         links = links.unionByName(kept(dealt.join(sets, "class").groupBy("region", "low", "high").applyInArrow(_block_links(similar), "a long, b long"), "block_links"))
 
     components = connected_components(links)
-    grouped = members.join(components.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
-    smallest = (classes.select("class", F.col("doc_id").alias("least")).join(components.withColumnRenamed("node", "class"), "class", "left")
-                .groupBy(F.coalesce("component", "class").alias("component")).agg(F.min("least").alias("component_id")))
-    return grouped.join(smallest, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    # Components get their smallest id among the classes, so the copies of a text take part in one join only.
+    named = classes.select("class", "doc_id").join(components.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
+    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = named.join(smallest, "component").select("class", "component_id")
+    return members.join(named, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def _region_batch(pivots: list[np.ndarray], names: list[np.ndarray]) -> pa.RecordBatch:
