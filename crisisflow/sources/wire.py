@@ -61,13 +61,25 @@ def first_record_only(lines: DataFrame) -> DataFrame:
     return lines.select("chunk_id", _field(parts, 0).alias("text"), _field(parts, 1).alias("location"))
 
 
+def plain_decimal(number: Column) -> Column:
+    """The shortest round-trip decimal form of a double, always without an exponent."""
+    text = number.cast("string")
+    sign = F.regexp_extract(text, "^-", 0)
+    digits = F.regexp_replace(F.substring_index(text, "E", 1), r"\.0$|[-.]", "")
+    power = F.regexp_extract(text, "E(.+)$", 1).try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    fraction = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(sign, F.rpad(digits, power + 1, F.lit("0")), F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
+    return F.when(power < 0, small).when(power >= 0, large).otherwise(text)
+
+
 def encode_wire_record(text: Column, location: Column, coords: Column) -> Column:
     """Frame a record; NULL location or coords are written as 'None'.
 
-    Coordinates use Spark's shortest round-trip decimal form of each double.
+    Coordinates are written in plain decimal form.
     """
-    coord_text = F.concat(F.lit("["), coords[0].cast("string"), F.lit(", "),
-                          coords[1].cast("string"), F.lit("]"))
+    coord_text = F.concat(F.lit("["), plain_decimal(coords[0]), F.lit(", "),
+                          plain_decimal(coords[1]), F.lit("]"))
     return F.concat(text, F.lit(f" {FIELD_SPLIT} "), F.coalesce(location, F.lit(MISSING)),
                     F.lit(f" {FIELD_SPLIT} "), F.coalesce(coord_text, F.lit(MISSING)),
                     F.lit(f" {ROW_END}"))

@@ -38,6 +38,13 @@ def test_encode_decode_round_trip(spark):
         ("Bridge down", "Port Alder", [12.5, -3.25]), ("Fire", None, None), ("x", "y", None)]
 
 
+def test_coordinates_have_no_exponent(spark):
+    numbers = [0.0001, -1.25e-7, 12.5, -3.0, 12345678.5, -1e20, 0.0, None]
+    df = spark.createDataFrame([(k, x) for k, x in enumerate(numbers)], "k int, x double")
+    got = [r[0] for r in df.orderBy("k").select(W.plain_decimal(F.col("x"))).collect()]
+    assert got == ["0.0001", "-0.000000125", "12.5", "-3.0", "12345678.5", "-100000000000000000000.0", "0.0", None]
+
+
 def test_first_record_only(spark):
     df = _lines(spark, ["a _split_ X _split_ None _row_endb _split_ Y _split_ None _row_end",
                         "bare text", "None _split_  _row_end"])
