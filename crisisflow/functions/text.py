@@ -32,7 +32,8 @@ RT_WHOLE_WORD = r"(?<![A-Za-z0-9_])RT(?![A-Za-z0-9_])"
 BRACKET_SPAN = r"(?d)\[.*?\]"
 TAG_SPAN = r"(?d)<.*?>+"
 ASCII_PUNCT = r"\p{Punct}"
-DIGIT_WORD = WORD_CHAR + r"*\p{Nd}" + WORD_CHAR + "*"
+# Tried at the start of a run only, so a long run without a digit is read once.
+DIGIT_WORD = rf"(?<!{WORD_CHAR})[\p{{L}}\p{{N}}_&&[^\p{{Nd}}]]*+\p{{Nd}}{WORD_CHAR}*+"
 # Emoji ranges removed by the training cleaner: the union of the six ranges
 # U+1F600-1F64F, U+1F300-1F5FF, U+1F680-1F6FF, U+1F1E0-1F1FF,
 # U+2702-27B0 and U+24C2-1F251 (the last also covers CJK and Hangul).
@@ -45,6 +46,18 @@ INDEX_SEPARATORS = "[!\"#$%&()*+,\\-./:;<=>?@\\[\\\\\\]^_`{|}~\t\n]"
 # English clitics split off as their own tokens by the stemming cleaner.
 CLITIC_SPLIT = r"(?i)(?<=[^'\p{IsWhite_Space}])(n't|'s|'re|'ve|'ll|'d|'m)(?=[^\p{L}\p{N}\p{IsWhite_Space}]*(?:\p{IsWhite_Space}|$))"
 
+# Tokens of treebank_tokens.  A word goes on until a mark, a clitic, the last
+# period of a sentence or a closing apostrophe begins; a character that starts
+# none of these is a token of its own.
+OPENING_QUOTE = r'(?<![^\p{IsWhite_Space}(\[{<])"'
+_MARK = r"\.{3}|--|``|''"
+_CLITIC = r"(?i:n't|'(?:s|m|d|ll|re|ve))(?![\p{L}\p{N}_])"
+_FUSED = (r"(?<![\p{L}\p{N}_'])(?i:(?:can(?=not)|gim(?=me)|gon(?=na)|got(?=ta)|lem(?=me)|wan(?=na)"
+          r"|d(?='ye)|more(?='n)|'t(?=is|was))(?='?(?:not|me|na|ta|ye|n|is|was)(?![\p{L}\p{N}_])))")
+_WORD_END = rf"{_MARK}|{_CLITIC}|\.[\])}}>']*(?:\p{{IsWhite_Space}}+\p{{Lu}}|\p{{IsWhite_Space}}*$)|'(?:\p{{IsWhite_Space}}|$)"
+_IN_WORD = r"[^\p{IsWhite_Space}\x1C-\x1F;@#$%&?!()\[\]{}<>,:]|[,:](?=\p{Nd})"
+WORD_TOKEN = rf"{_MARK}|{_CLITIC}|{_FUSED}|(?:(?!{_WORD_END})(?:{_IN_WORD}))++|{NON_SPACE_CHAR}"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -222,35 +235,5 @@ def treebank_tokens(c: Column | str) -> Column:
     period split off, clitics ('s, 'm, 'd, 'll, 're, 've, n't) and fused
     forms such as 'cannot' and 'gonna' split in two; inner hyphens, slashes
     and dots stay inside words."""
-    rules = [
-        (r'^"', " `` "),
-        (r'(``)', r" $1 "),
-        (r'([ (\[{<])"', r"$1 `` "),
-        (r"([:,])([^\d])", r" $1 $2"),
-        (r"([:,])$", r" $1 "),
-        (r"\.\.\.", " ... "),
-        (r"[;@#$%&]", r" $0 "),
-        (r"([^.])(\.)([\]\)}>\"']*)(?=\s+\p{Lu}|\s*$)", r"$1 $2$3 "),
-        (r"[?!]", r" $0 "),
-        (r"([^'])' ", r"$1 ' "),
-        (r"[\]\[(){}<>]", r" $0 "),
-        (r"--", " -- "),
-        (r'"', " '' "),
-        (r"(\S)('')", r"$1 $2 "),
-        (r"([^' ])('[sS]|'[mM]|'[dD]|') ", r"$1 $2 "),
-        (r"([^' ])('ll|'LL|'re|'RE|'ve|'VE|n't|N'T) ", r"$1 $2 "),
-        (r"(?i)\b(can)(not)\b", r" $1 $2 "),
-        (r"(?i)\b(d)('ye)\b", r" $1 $2 "),
-        (r"(?i)\b(gim)(me)\b", r" $1 $2 "),
-        (r"(?i)\b(gon)(na)\b", r" $1 $2 "),
-        (r"(?i)\b(got)(ta)\b", r" $1 $2 "),
-        (r"(?i)\b(lem)(me)\b", r" $1 $2 "),
-        (r"(?i)\b(more)('n)\b", r" $1 $2 "),
-        (r"(?i)\b(wan)(na)(?=\s)", r" $1 $2 "),
-        (r"(?i) ('t)(is)\b", r" $1 $2 "),
-        (r"(?i) ('t)(was)\b", r" $1 $2 "),
-    ]
-    out = F.concat(F.lit(" "), _col(c), F.lit(" "))
-    for pattern, repl in rules:
-        out = F.regexp_replace(out, pattern, repl)
-    return F.filter(F.split(out, SPACE_CHAR + "+", -1), lambda t: t != "")
+    opened = F.regexp_replace(_col(c), OPENING_QUOTE, "``")
+    return F.regexp_extract_all(F.replace(opened, F.lit('"'), F.lit("''")), F.lit(WORD_TOKEN), 0)
