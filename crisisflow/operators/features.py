@@ -143,7 +143,7 @@ def bag_of_words(posts: DataFrame, key_cols: list[str], text_col: str,
                          F.explode(T.bag_terms(text_col)).alias("term"))
     counts = terms.groupBy(*key_cols, "_train", "term").agg(F.count(F.lit(1)).cast("int").alias("n"))
     vocab = counts.where("_train").select("term").distinct()
-    return counts.join(bounded_broadcast(vocab), "term", "left_semi").select(*key_cols, "term", "n")
+    return counts.join(vocab, "term", "left_semi").select(*key_cols, "term", "n")
 
 
 def max_pool_sequences(padded: DataFrame, matrix: DataFrame, key_cols: list[str],

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from crisisflow.operators.ranking import prefix_sum
 
 
-def _ranked_values(df: DataFrame, value_col: str, group_cols: list[str]) -> DataFrame:
+def _ranked_values(df: DataFrame, value_col: str, group_cols: list[str], count_col: str | None) -> DataFrame:
+    count = F.sum(count_col) if count_col else F.count(F.lit(1))
     counts = (df.where(F.col(value_col).isNotNull())
-              .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_cnt")))
+              .groupBy(*group_cols, value_col).agg(count.alias("_cnt")))
     ranked = prefix_sum(counts, [*group_cols, value_col], "_cnt", "_before")
     stats = ranked.groupBy(*group_cols).agg(F.min("_before").alias("_start"),
                                             F.sum("_cnt").alias("_n"))
@@ -26,18 +27,21 @@ def _ranked_values(df: DataFrame, value_col: str, group_cols: list[str]) -> Data
 
 
 def quantiles(df: DataFrame, value_col: str, probs: list[float],
-              group_cols: list[str] | None = None, method: str = "linear") -> DataFrame:
+              group_cols: list[str] | None = None, method: str = "linear",
+              count_col: str | None = None) -> DataFrame:
     """(group..., q, value, n) per group and probability.
 
+    ``count_col`` tells how many times a row counts (by default once).
+
     ``linear``: interpolate at 0-based position q(n-1) between neighbours.
     ``nearest``: the value at 1-based rank ceil(q n) (at least 1), an actual
     value of the data.
     """
     group_cols = list(group_cols or [])
     if not group_cols:
-        out = quantiles(df.withColumn("_g", F.lit(0)), value_col, probs, ["_g"], method)
+        out = quantiles(df.withColumn("_g", F.lit(0)), value_col, probs, ["_g"], method, count_col)
         return out.drop("_g")
-    ranked = _ranked_values(df, value_col, group_cols)
+    ranked = _ranked_values(df, value_col, group_cols, count_col)
     n = F.col("_n").cast("double")
     wanted = []
     for q in probs:

@@ -9,7 +9,7 @@ from crisisflow.functions import text as T
 from crisisflow.functions.timeutc import utc_date, utc_hour
 from crisisflow.operators.matching import match_keywords
 from crisisflow.operators.quantiles import quantiles
-from crisisflow.session import fresh_path
+from crisisflow.session import checkpoint_root, fresh_path
 from crisisflow.sources import statuses as S
 from crisisflow.sources.keywords import load_keyword_list
 from crisisflow.sources.tables import STATUS_RAW, TRACKED_KEYWORDS, read_table
@@ -40,15 +40,15 @@ def status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     written table, so later steps read typed Parquet rather than JSON.
     """
     raw = read_table(spark, data_dir, STATUS_RAW)
-    # Both outputs come from one parse; a lost cached block is re-parsed.
-    parsed = S.parse_status_payloads(raw).persist()
     out = fresh_path(spark, "status_ingest")
-    try:
-        S.status_rejects(parsed).write.parquet(f"{out}/rejects")
-        S.first_deliveries(S.accepted_deliveries(parsed)).select(*S.STATUS_COLUMNS) \
-            .write.parquet(f"{out}/statuses")
-    finally:
-        parsed.unpersist()
+    # One parse writes accepted and rejected deliveries apart; only rejects keep their payload.
+    parsed = (S.parse_status_payloads(raw)
+              .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+              .withColumn("accepted", F.col("reason").isNull()))
+    parsed.write.partitionBy("accepted").parquet(f"{out}/deliveries")
+    deliveries = spark.read.schema(parsed.schema).parquet(f"{out}/deliveries")
+    S.status_rejects(deliveries.where("not accepted")).write.parquet(f"{out}/rejects")
+    S.first_deliveries(deliveries.where("accepted")).select(*S.STATUS_COLUMNS).write.parquet(f"{out}/statuses")
     return spark.read.parquet(f"{out}/statuses")
 
 
@@ -121,13 +121,17 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     (over 600 s), maximum and interpolated median."""
     st = _statuses(spark, data_dir, ["received_at", "created_at"])
     lag = (F.unix_micros("received_at") - F.unix_micros("created_at")) / F.lit(1e6)
-    lagged = st.select(utc_hour("received_at").alias("hour"), lag.alias("lag"))
-    stats = lagged.groupBy("hour").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("lag") > 600, 1)).alias("late"),
+    checkpoint_root(spark)
+    # Every statistic comes from these counts, so payloads are parsed once.
+    lags = (st.groupBy(utc_hour("received_at").alias("hour"), lag.alias("lag"))
+            .agg(F.count(F.lit(1)).alias("statuses")).checkpoint())
+    stats = lags.groupBy("hour").agg(
+        F.sum("statuses").alias("n"),
+        F.sum(F.when(F.col("lag") > 600, F.col("statuses")).otherwise(0)).alias("late"),
         F.max("lag").alias("max_lag"))
-    med = quantiles(lagged, "lag", [0.5], ["hour"]).select("hour", F.col("value").alias("median_lag"))
-    return stats.join(med, "hour").select("hour", "n", "late", "max_lag", "median_lag")
+    med = quantiles(lags, "lag", [0.5], ["hour"], count_col="statuses").select(
+        "hour", F.col("value").alias("median_lag"))
+    return stats.join(med, "hour", "left").select("hour", "n", "late", "max_lag", "median_lag")
 
 
 # ------------------------------------------------------------- estimates

@@ -118,9 +118,12 @@ def ingest_statuses(raw: DataFrame, columns: list[str] | None = None) -> DataFra
 
 
 def redeliveries(raw: DataFrame) -> DataFrame:
-    """Accepted statuses delivered two or more times, with their deliveries."""
+    """Accepted statuses delivered two or more times, with their deliveries.
+
+    Payloads are compared by their SHA-256 digests, so none is shuffled.
+    """
     acc = accepted_deliveries(parse_status_payloads(raw))
-    return (acc.groupBy("status_id")
+    return (acc.select("status_id", "event_id", F.sha2("payload", 256).alias("payload")).groupBy("status_id")
             .agg(F.count(F.lit(1)).alias("deliveries"),
                  F.min("event_id").alias("first_event"),
                  F.max("event_id").alias("last_event"),
