@@ -85,16 +85,20 @@ def encode_wire_record(text: Column, location: Column, coords: Column) -> Column
                     F.lit(f" {ROW_END}"))
 
 
-def read_wire_text(spark, path: str, streaming: bool = False) -> DataFrame:
+def read_wire_text(spark, path: str, streaming: bool = False,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Read raw producer output (records framed by ' _row_end', no line
-    breaks of their own) as one row per record: (value).
+    breaks of their own) as one row per record: (chunk_id, value).
 
     Splitting on the record marker instead of on line feeds keeps a post
     that contains a line break in one piece.  With ``streaming`` the folder
-    is read as a file stream.
+    is read as a file stream.  chunk_id is a hash of the file's name and the
+    record, the same in every reading; repeats within a file share it.
     """
-    reader = spark.readStream if streaming else spark.read
-    df = reader.format("text").option("lineSep", " " + ROW_END).load(path)
+    reader = (spark.readStream if streaming else spark.read).format("text").option("lineSep", " " + ROW_END)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    df = reader.load(path).select(F.xxhash64(F.input_file_name(), "value").alias("chunk_id"), "value")
     return df.where(~T.is_blank(F.regexp_replace("value", "\n", "")))
 
 

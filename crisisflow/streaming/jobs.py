@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from crisisflow.functions import text as T
 from crisisflow.operators import models as M
+from crisisflow.operators.alerts import alert_lines, alert_threshold
 from crisisflow.operators.matching import collect_keyword_rows, keywords_matched_inline
 from crisisflow.sources import statuses as S
 from crisisflow.sources import wire as W
@@ -32,15 +33,24 @@ DEFAULT_LATENESS = "24 hours"
 
 # -------------------------------------------------------------- wire lines
 
+def _wire_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None, source_format: str) -> DataFrame:
+    """Wire lines from a Parquet table, or with 'text' from raw producer output."""
+    if source_format == "text":
+        return W.read_wire_text(spark, path, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    if source_format != "parquet":
+        raise ValueError(f"unknown source format {source_format!r}")
+    return table_stream(spark, path, max_files_per_trigger)
+
+
 def stream_clean_records(spark: SparkSession, lines_path: str, out_path: str,
                          trigger: str = "availableNow", max_files_per_trigger: int | None = None,
-                         sink_format: str = "parquet"):
+                         sink_format: str = "parquet", source_format: str = "parquet"):
     """Decode wire lines as they arrive, clean each record's text with the
     stream cleaner, and append (chunk_id, pos, clean, location, coords) to a
     table (``sink_format`` 'parquet', or 'console' to watch it).  Stateless;
     the file sink and checkpoint make the appends exactly-once across
     restarts."""
-    lines = table_stream(spark, lines_path, max_files_per_trigger)
+    lines = _wire_lines(spark, lines_path, max_files_per_trigger, source_format)
     records = W.decode_wire_lines(lines).select(
         "chunk_id", "pos", T.clean_social("text", whole_word_rt=False).alias("clean"),
         "location", "coords")
@@ -83,20 +93,26 @@ def score_records(batch: DataFrame, model: PipelineModel, keyword_rows) -> DataF
 
 def wire_stream_score(spark: SparkSession, lines_path: str, out_path: str, model: PipelineModel,
                       keyword_rows, trigger: str = "availableNow",
-                      max_files_per_trigger: int | None = None):
+                      max_files_per_trigger: int | None = None,
+                      source_format: str = "parquet", threshold: float = 0.5):
     """Score every decoded record of every wire line as it arrives.
 
     All records go to ``out_path/records`` (see ``score_records``); records
-    the model cannot take also go to the side table ``out_path/errors``.  A
-    failing record never stops the stream.  The fitted model is shipped to
-    the executors with each batch's plan (tree ensembles are broadcast).
+    the model cannot take also go to the side table ``out_path/errors``, and
+    alert lines of those scored at or above ``threshold`` to the text files
+    of ``out_path/alerts``.  A failing record never stops the stream.  The
+    fitted model is shipped to the executors with each batch's plan (tree
+    ensembles are broadcast).
     """
-    lines = table_stream(spark, lines_path, max_files_per_trigger)
+    lines = _wire_lines(spark, lines_path, max_files_per_trigger, source_format)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = score_records(batch, model, keyword_rows).cache()
         write_batch(rows, f"{out_path}/records", batch_id)
         write_batch(rows.where(F.col("error").isNotNull()), f"{out_path}/errors", batch_id)
+        alerts = alert_threshold(rows.where(F.col("error").isNull()), threshold, "model_probability")
+        (alert_lines(alerts, "record", "model_probability").select("line")
+         .write.mode("overwrite").text(f"{out_path}/alerts/batch_id={batch_id}"))
         rows.unpersist()
 
     writer = (lines.writeStream.foreachBatch(handle)
