@@ -249,7 +249,7 @@ def class_corpus(spark: SparkSession, data_dir: str, target: int = 1) -> DataFra
 
 def top_words_per_class(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent raw words of each class (ties by token)."""
-    posts = labelled(spark, data_dir).where(F.col("target").isNotNull()).select("id", "target").distinct()
+    posts = labelled(spark, data_dir).where(F.col("target").isNotNull()).select("id", "target", "text").distinct()
     tokens = posts.select("target", F.explode(T.whitespace_tokens("text")).alias("token"))
     counts = tokens.groupBy("target", "token").agg(F.count(F.lit(1)).alias("n"))
     top = top_k_per_group(counts, ["target"], [F.desc("n"), F.asc("token")], k, "token")

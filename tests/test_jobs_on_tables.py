@@ -121,3 +121,10 @@ def test_embedding_vocabulary_coverage(spark, folder):
 def test_reassembly_keeps_every_marker(spark, folder):
     recs = wire_jobs.wire_record_reassembly(spark, folder)
     assert recs.select("seq").distinct().count() == recs.count()
+
+
+def test_top_words_count_posts_with_the_same_text(spark, scratch):
+    rows = [(1, "fire now", 1), (2, "fire now", 1), (2, "fire now", 1), (3, "fire", 0), (4, "none", None)]
+    spark.createDataFrame(rows, "id bigint, text string, target int").write.parquet(f"{scratch}/labelled_posts.parquet")
+    found = {(r.target, r.token): r.n for r in post_reports.top_words_per_class(spark, scratch).collect()}
+    assert found == {(1, "fire"): 2, (1, "now"): 2, (0, "fire"): 1}
