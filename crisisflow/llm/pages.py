@@ -4,7 +4,8 @@ Each page is parsed into its elements, and every element's subtree gets a hash
 of its tags and text. Spark counts on how many different pages of a host each
 subtree occurs; one that recurs on many belongs to the site's template and is
 deleted. Elements whose tag, class or id says that they are menus, notices,
-adverts, forms, comments and the like go too. Text marked as the page's
+adverts, forms, comments and the like go too, unless they hold the page's main
+content, such as a form around the whole page. Text marked as the page's
 article or main part is never taken for a template, however often a site
 repeats it.
 
@@ -35,21 +36,31 @@ CONTENT = {"article", "main"}
 #: Elements that never hold the main text, and those that do so only inside an article.
 DROPPED = set("aside button canvas datalist dialog footer form head iframe input nav noscript object script select style svg template textarea".split())
 SITE_ONLY = {"header"}
-#: Words of class and id names that mark such elements.
+#: Elements whose text is never shown as such.
+INERT = set("canvas datalist iframe object script select style svg template textarea".split())
+HEADINGS = {f"h{k}" for k in range(1, 7)}
+#: An article is part of the main content if it has this share of the longest one's text, and of the text outside all.
+MAIN_SHARE = 0.25
+#: Characters that make a run of text more than a label.
+LEAST_TEXT = 80
+#: Class, id and role names that mark such elements.
 BOILERPLATE = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted promotion related share sharing sidebar skip social sponsor sponsored subscribe toolbar widget".split())
 #: Start tags that end an open element of these kinds.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-_WORD = re.compile("[a-z]+")
 _CONTENT_PART = re.compile(r"<(article|main)\b.*?</\1\s*>", re.S | re.I)
 
 
 class Element:
-    __slots__ = ("tag", "dropped", "children", "hash", "content")
+    __slots__ = ("tag", "dropped", "children", "hash", "content", "own", "size", "titled", "main")
 
     def __init__(self, tag: str, dropped: bool):
         self.tag, self.dropped = tag, dropped
         self.children: list[Element | str] = []
         self.hash, self.content = 0, tag in CONTENT
+        #: Characters of its own text, and of all text in it that no dropped element holds.
+        self.own = self.size = 0
+        #: Whether it is or holds a top heading, and the page's main content.
+        self.titled, self.main = tag == "h1", False
 
 
 class _TreeBuilder(HTMLParser):
@@ -63,8 +74,9 @@ class _TreeBuilder(HTMLParser):
             self._close({"p"} if tag in BLOCKS else set(), BLOCKS - {"p"})
         if tag in CLOSES:
             self._close(CLOSES[tag], {"ul", "ol", "dl", "table", "select"})
-        named = [v for k, v in attrs if k in ("class", "id", "role") and v]
-        element = Element(tag, tag in DROPPED or bool(named) and tag not in ("body", "html") and not BOILERPLATE.isdisjoint(_WORD.findall(" ".join(named).lower())))
+        # A heading's id is made from its words and says nothing about its kind.
+        named = [v for k, v in attrs if v and (k in ("class", "role") or k == "id" and tag not in HEADINGS)]
+        element = Element(tag, tag in DROPPED or bool(named) and tag not in ("body", "html") and not BOILERPLATE.isdisjoint(" ".join(named).lower().split()))
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -101,14 +113,50 @@ def parse(html: str | None) -> Element:
         element, done = stack.pop()
         if done:
             inner = [str(c.hash) if isinstance(c, Element) else " ".join(c.split()) for c in element.children]
-            element.content = element.content or any(isinstance(c, Element) and c.content for c in element.children)
+            if element.tag not in INERT:
+                within = [c for c in element.children if isinstance(c, Element)]
+                element.content = element.content or any(c.content for c in within)
+                element.titled = element.titled or any(c.titled for c in within)
+                element.own = sum(len(t) for t, c in zip(inner, element.children) if isinstance(c, str))
+                element.size = element.own + sum(c.size for c in within if c.content or not c.dropped)
             element.hash = xxhash.xxh64_intdigest(f"{element.tag}({'|'.join(inner)})".encode("utf-8", "surrogatepass")) - (1 << 63)
         else:
             stack.append((element, True))
             stack += [(c, False) for c in element.children if isinstance(c, Element)]
+    _find_main(builder.root)
     return builder.root
 
 
+def _find_main(root: Element) -> None:
+    """Mark the elements that are or hold the page's main content.
+
+    That is its articles, without teasers. On a page without any, it is what
+    would be dropped although it has the top heading and most of the text.
+    """
+    articles, wrappers, open_text = [], [], 0
+    stack = [((root, None), False)]
+    while stack:
+        path, apart = stack.pop()
+        element = path[0]
+        if element.tag in INERT:
+            continue
+        if element.tag in CONTENT:
+            articles.append(path)
+        elif element.dropped and (element.tag == "form" or element.tag not in DROPPED):
+            wrappers.append(path)
+        apart = apart or element.dropped or element.tag in CONTENT
+        open_text += 0 if apart else element.own
+        stack += [((c, path), apart) for c in element.children if isinstance(c, Element)]
+    if articles:
+        least = MAIN_SHARE * max(open_text, *(path[0].size for path in articles))
+        found = [path for path in articles if path[0].size >= least]
+    else:
+        found = [path for path in wrappers if path[0].size > open_text and path[0].titled == root.titled and (root.titled or path[0].size >= LEAST_TEXT)]
+    for path in found:
+        while path and not path[0].main:
+            path[0].main, path = True, path[1]
+
+
 def repeatable(root: Element) -> set[int]:
     """Hashes of the subtrees that could be a template: neither the page itself nor a part around or inside its content."""
     found, stack = set(), [root]
@@ -133,7 +181,7 @@ def main_text(root: Element, templates: set[int]) -> str:
                 parts.append(node)
             continue
         content = node.tag in CONTENT
-        if node.dropped or not node.content and (node.hash in templates and not inside or node.tag in SITE_ONLY and not root.content):
+        if node.dropped and not node.main or not node.content and (node.hash in templates and not inside or node.tag in SITE_ONLY and not root.content):
             continue
         if not node.content and not inside or not root.content and node.hash in templates:
             continue

@@ -111,5 +111,14 @@ def test_page_parts_and_templates():
     assert main_text(parse(None), set()) == "" and main_text(parse("<" * 50 + "<b>" * 3000), set()) is not None
 
 
+def test_main_content_survives_marked_elements_around_it():
+    article = "<article><h1>Title</h1><h2 id='related-work'>Related work</h2><h2 id=comments>Comments</h2><p>Text</p></article>"
+    want = "Title\nRelated work\nComments\nText"
+    for around in ("<div class='layout with-sidebar'>{}</div>", "<div class=sidebar>{}</div>", "<form>{}</form>", "<div id=widget><form>{}</form></div>"):
+        assert main_text(parse("<nav>menu</nav>" + around.format(article)), set()) == want
+        assert main_text(parse("<nav>menu</nav>" + around.format(f"<div>{article[9:-10]}</div>")), set()) == want
+    assert main_text(parse(f"{article}<aside><article>More</article></aside><div class=comments>{'no ' * 99}</div>"), set()) == want
+
+
 def test_tokenizer_folder_is_a_parameter():
     assert read_tokenizer("word_bpe_49k.json", os.environ["TOKENIZER_DIR"]) == read_tokenizer("word_bpe_49k.json")
