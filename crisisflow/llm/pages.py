@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 from crisisflow.llm.tables import read_corpus
 
 
-#: A subtree is a template if it occurs on so many different pages of its host.
-TEMPLATE_PAGES = 5
+#: A subtree is a template if it occurs on so many different pages of its host, and on this share of them.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.2
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 CONTENT = {"article", "main"}
+#: Elements that can be a template. Words, cells, rows and list items recur in any text.
+REPEATABLE = BLOCKS - set("article body dd dt html li main tbody td tfoot th thead tr".split())
 #: Elements that never hold the main text, and those that do so only inside an article.
 DROPPED = set("aside button canvas datalist dialog footer form head iframe input nav noscript object script select style svg template textarea".split())
 SITE_ONLY = {"header"}
@@ -164,7 +166,7 @@ def repeatable(root: Element) -> set[int]:
         element = stack.pop()
         if element.tag in CONTENT:
             continue
-        if not element.content and element.tag not in ("html", "body", "head") and element.children:
+        if not element.content and element.tag in REPEATABLE and element.children:
             found.add(element.hash)
         stack += [c for c in element.children if isinstance(c, Element)]
     return found
@@ -195,22 +197,27 @@ def _host(url: F.Column) -> F.Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
-def template_subtrees(pages: DataFrame, least_pages: int = TEMPLATE_PAGES) -> DataFrame:
-    """(host, templates): hashes of the subtrees on at least `least_pages` different pages of each host of `pages` (host, html)."""
+def template_subtrees(pages: DataFrame, least_pages: int = TEMPLATE_PAGES, least_share: float = TEMPLATE_SHARE) -> DataFrame:
+    """(host, templates): hashes of the subtrees on at least `least_pages` different pages, and `least_share` of all, of each host of `pages` (host, html)."""
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for host, html in zip(*(batch.column(c).to_pylist() for c in ("host", "html"))):
                 page = xxhash.xxh64_intdigest((html or "").encode("utf-8", "surrogatepass")) - (1 << 63)
+                found.append((host, None, page))  # counts the host's pages
                 found += [(host, subtree, page) for subtree in repeatable(parse(_CONTENT_PART.sub(r"<\1></\1>", html or "")))]
             columns = list(zip(*found)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int64())], names=["host", "subtree", "page"])
 
     # Copies of one page count once, so the text they share is no template.
     met = pages.select("host", "html").mapInArrow(subtrees, "host string, subtree long, page long").distinct()
-    return (met.groupBy("host", "subtree").count().where(F.col("count") >= least_pages)
-            .groupBy("host").agg(F.collect_list("subtree").alias("templates")))
+    counts = met.groupBy("host", "subtree").count().where(F.col("subtree").isNull() | (F.col("count") >= least_pages))
+    hosts = counts.groupBy("host").agg(
+        F.max(F.when(F.col("subtree").isNull(), F.col("count"))).alias("pages"),
+        F.collect_list(F.when(F.col("subtree").isNotNull(), F.struct("subtree", "count"))).alias("met"))
+    frequent = F.filter("met", lambda m: m["count"] >= least_share * F.col("pages"))
+    return hosts.select("host", F.transform(frequent, lambda m: m["subtree"]).alias("templates"))
 
 
 def extract_main_text(pages: DataFrame, least_pages: int = TEMPLATE_PAGES) -> DataFrame:

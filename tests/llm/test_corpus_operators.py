@@ -176,6 +176,13 @@ def test_templates_need_different_pages(spark):
     assert found[3] == "Text number 3" and found[22] == "Same\nImprint of the site" and found[90] == ""
 
 
+def test_words_and_rare_blocks_are_no_templates(spark):
+    body = "<div><p>Page {0} is on <b>Paris</b>, see <a>here</a></p><table><tr><td>{0}</td><td>12</td></tr></table>{1}</div><div>Imprint of the site</div>"
+    pages = [(k, f"http://h.example/{k}", body.format(k, "<p>Thanks to all</p>" * (k < 6))) for k in range(40)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found[3] == "Page 3 is on Paris, see here\n3\n12\nThanks to all" and found[30] == "Page 30 is on Paris, see here\n30\n12"
+
+
 def test_crowded_regions_find_all_near_duplicates(spark, monkeypatch):
     """Many near copies that are partly similar enough: blocks find the same groups as all pairs do."""
     monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", 10)
