@@ -5,9 +5,11 @@ of its tags and text. Spark counts on how many different pages of a host each
 subtree occurs; one that recurs on many belongs to the site's template and is
 deleted. Elements whose tag, class or id says that they are menus, notices,
 adverts, forms, comments and the like go too, unless they hold the page's main
-content, such as a form around the whole page. Text marked as the page's
-article or main part is never taken for a template, however often a site
-repeats it.
+content, such as a form around the whole page.
+
+Inside a page's article or main part, a subtree has to recur with different
+articles to be a template, so copies of one article keep their text. Text
+outside these parts counts too if it has more than labels.
 
 Null and empty pages give an empty text. Pages with a null or broken address
 share one nameless host. Unclosed elements end with the element around them.
@@ -15,7 +17,6 @@ share one nameless host. Unclosed elements end with the element around them.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -26,15 +27,14 @@ from pyspark.sql import functions as F
 
 from crisisflow.llm.tables import read_corpus
 
-
 #: A subtree is a template if it occurs on so many different pages of its host, and on this share of them.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.2
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 CONTENT = {"article", "main"}
-#: Elements that can be a template. Words, cells, rows and list items recur in any text.
-REPEATABLE = BLOCKS - set("article body dd dt html li main tbody td tfoot th thead tr".split())
+#: Elements that can be a template. Words, cells, rows, list items and section headings recur in any text.
+REPEATABLE = BLOCKS - set("article body dd dt h2 h3 h4 h5 h6 html li main tbody td tfoot th thead tr".split())
 #: Elements that never hold the main text, and those that do so only inside an article.
 DROPPED = set("aside button canvas datalist dialog footer form head iframe input nav noscript object script select style svg template textarea".split())
 SITE_ONLY = {"header"}
@@ -49,11 +49,10 @@ LEAST_TEXT = 80
 BOILERPLATE = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted promotion related share sharing sidebar skip social sponsor sponsored subscribe toolbar widget".split())
 #: Start tags that end an open element of these kinds.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-_CONTENT_PART = re.compile(r"<(article|main)\b.*?</\1\s*>", re.S | re.I)
 
 
 class Element:
-    __slots__ = ("tag", "dropped", "children", "hash", "content", "own", "size", "titled", "main")
+    __slots__ = ("tag", "dropped", "children", "hash", "content", "own", "size", "titled", "main", "longest")
 
     def __init__(self, tag: str, dropped: bool):
         self.tag, self.dropped = tag, dropped
@@ -63,6 +62,8 @@ class Element:
         self.own = self.size = 0
         #: Whether it is or holds a top heading, and the page's main content.
         self.titled, self.main = tag == "h1", False
+        #: Length and hash of the element in it with the most text of its own.
+        self.longest = (0, 0)
 
 
 class _TreeBuilder(HTMLParser):
@@ -122,6 +123,8 @@ def parse(html: str | None) -> Element:
                 element.own = sum(len(t) for t, c in zip(inner, element.children) if isinstance(c, str))
                 element.size = element.own + sum(c.size for c in within if c.content or not c.dropped)
             element.hash = xxhash.xxh64_intdigest(f"{element.tag}({'|'.join(inner)})".encode("utf-8", "surrogatepass")) - (1 << 63)
+            if element.tag not in INERT:
+                element.longest = max((element.own, element.hash), *(c.longest for c in within if c.content or not c.dropped), (0, 0))
         else:
             stack.append((element, True))
             stack += [(c, False) for c in element.children if isinstance(c, Element)]
@@ -159,38 +162,53 @@ def _find_main(root: Element) -> None:
             path[0].main, path = True, path[1]
 
 
-def repeatable(root: Element) -> set[int]:
-    """Hashes of the subtrees that could be a template: neither the page itself nor a part around or inside its content."""
-    found, stack = set(), [root]
+def repeatable(root: Element) -> dict[int, int | None]:
+    """Subtrees that could be a template, each with the longest text of the article around it, which tells articles apart.
+
+    Subtrees inside and outside articles have different numbers.
+    """
+    found: dict[int, int | None] = {}
+    stack: list[tuple[Element, int | None]] = [(root, None)]
     while stack:
-        element = stack.pop()
-        if element.tag in CONTENT:
+        element, article = stack.pop()
+        if element.dropped and not element.main:
             continue
-        if not element.content and element.tag in REPEATABLE and element.children:
-            found.add(element.hash)
-        stack += [c for c in element.children if isinstance(c, Element)]
+        if element.tag in CONTENT:
+            article = element.longest[1]
+        elif not element.content and element.tag in REPEATABLE and element.children:
+            found[element.hash ^ (article is not None)] = article
+        stack += [(c, article) for c in element.children if isinstance(c, Element)]
     return found
 
 
 def main_text(root: Element, templates: set[int]) -> str:
-    """The text of the content parts, or of the whole page if none is marked, without dropped elements and templates."""
-    parts: list[str] = []
-    stack: list[tuple[Element | str, bool]] = [(root, not root.content)]
+    """The page's text without dropped elements and templates.
+
+    If a page has articles and only labels are left outside them, those go too, except for top headings.
+    """
+    blocks: list[tuple[str, bool, int]] = []
+    words: list[str] = []
+    unlinked = 0
+    # None stands for the edge of a block; the flags say whether a node is in an article, a top heading and a link.
+    stack: list[tuple[Element | str | None, bool, bool, bool]] = [(root, False, False, False)]
     while stack:
-        node, inside = stack.pop()
-        if isinstance(node, str):
-            if inside:
-                parts.append(node)
+        node, inside, title, link = stack.pop()
+        if node is None:
+            if text := " ".join("".join(words).split()):
+                blocks.append((text, inside or title, 0 if inside else unlinked))
+            words, unlinked = [], 0
             continue
-        content = node.tag in CONTENT
-        if node.dropped and not node.main or not node.content and (node.hash in templates and not inside or node.tag in SITE_ONLY and not root.content):
+        if isinstance(node, str):
+            words.append(node)
+            unlinked += 0 if link else len(" ".join(node.split()))
             continue
-        if not node.content and not inside or not root.content and node.hash in templates:
+        if not node.main and (node.dropped or not inside and not node.content and node.tag in SITE_ONLY or node.hash ^ inside in templates):
             continue
-        edge = [("\0", True)] if node.tag in BLOCKS else [(" ", True)] if node.tag == "br" else []
-        stack += [*edge, *((c, inside or content) for c in reversed(node.children)), *edge]
-    blocks = (" ".join(b.split()) for b in "".join(parts).split("\0"))
-    return "\n".join(b for b in blocks if b)
+        within = (inside or node.tag in CONTENT, title or node.tag == "h1", link or node.tag == "a")
+        before, after = ([(None, inside, title, link)], [(None, *within)]) if node.tag in BLOCKS else ([], [(" ", *within)] if node.tag == "br" else [])
+        stack += [*after, *((c, *within) for c in reversed(node.children)), *before]
+    whole = not root.content or any(unlinked >= LEAST_TEXT for _, _, unlinked in blocks)
+    return "\n".join(text for text, kept, _ in blocks if whole or kept)
 
 
 def _host(url: F.Column) -> F.Column:
@@ -206,11 +224,11 @@ def template_subtrees(pages: DataFrame, least_pages: int = TEMPLATE_PAGES, least
             for host, html in zip(*(batch.column(c).to_pylist() for c in ("host", "html"))):
                 page = xxhash.xxh64_intdigest((html or "").encode("utf-8", "surrogatepass")) - (1 << 63)
                 found.append((host, None, page))  # counts the host's pages
-                found += [(host, subtree, page) for subtree in repeatable(parse(_CONTENT_PART.sub(r"<\1></\1>", html or "")))]
+                found += [(host, subtree, page if article is None else article) for subtree, article in repeatable(parse(html)).items()]
             columns = list(zip(*found)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int64())], names=["host", "subtree", "page"])
 
-    # Copies of one page count once, so the text they share is no template.
+    # Copies of one page or article count once, so the text they share is no template.
     met = pages.select("host", "html").mapInArrow(subtrees, "host string, subtree long, page long").distinct()
     counts = met.groupBy("host", "subtree").count().where(F.col("subtree").isNull() | (F.col("count") >= least_pages))
     hosts = counts.groupBy("host").agg(

@@ -183,6 +183,17 @@ def test_words_and_rare_blocks_are_no_templates(spark):
     assert found[3] == "Page 3 is on Paris, see here\n3\n12\nThanks to all" and found[30] == "Page 30 is on Paris, see here\n30\n12"
 
 
+def test_templates_inside_articles_and_text_outside_them(spark):
+    body = "<main><article><h1>Title {0}</h1><p>Long text of article number {0}</p><p>Second</p></article><p>Seen {1} times</p><div>Follow this site</div></main>"
+    teaser = f"<h1>Title</h1><p>{'Real text. ' * 20}</p><p>End</p><article><a>Read this too</a></article>"
+    pages = [(k, f"http://h.example/{k}", body.format(k, k).replace("Second", f"Second {k}")) for k in range(8)]
+    pages += [(20 + k, f"http://copy.example/{k}", body.format("A", k)) for k in range(8)] + [(90, "http://t.example/", teaser)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found[3] == "Title 3\nLong text of article number 3\nSecond 3\nSeen 3 times"
+    assert found[23].startswith("Title A\nLong text of article number A\nSecond\nSeen 3 times")
+    assert found[90] == f"Title\n{('Real text. ' * 20).strip()}\nEnd\nRead this too"
+
+
 def test_crowded_regions_find_all_near_duplicates(spark, monkeypatch):
     """Many near copies that are partly similar enough: blocks find the same groups as all pairs do."""
     monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", 10)
