@@ -6,6 +6,8 @@ process keeps the ids of the pieces it has met and asks the model only for new
 ones. The ids equal those of `Tokenizer.encode(text, add_special_tokens=False)`:
 the short cut covers printable ASCII and Latin-1 letters, where the pieces can
 be cut by a plain pattern, and anything else goes through the whole tokenizer.
+So does every text with an added token such as an end mark, which has an id of
+its own.
 """
 
 from __future__ import annotations
@@ -59,11 +61,12 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         written = _byte_characters()
         self.written = {c: "".join([written[b] for b in chr(c).encode()]) for c in range(256)}
-        self.lower, self.pieces = _known_split(json.loads(tokenizer_json))
+        config = json.loads(tokenizer_json)
+        self.lower, self.pieces = _known_split(config)
+        self.added = [t["content"] for t in config.get("added_tokens") or ()]
         self.piece_ids = _Remembered(self._model)
         self.word_ids = _Remembered(lambda word: self._cut(" " + word))
 
@@ -88,7 +91,7 @@ class TextEncoder:
         """The text's ids, packed as `self.dtype`; a null text has none."""
         if not text:
             return b""
-        if self.pieces is None:
+        if self.pieces is None or any(token in text for token in self.added):
             return self._whole(text)
         if _PLAIN.fullmatch(text):
             return self._plain(text)
@@ -99,7 +102,7 @@ def _known_split(config: dict) -> tuple[bool, re.Pattern | None]:
     """(lower-cases, piece pattern) if the tokenizer cuts text in a known way, else (False, None)."""
     steps = lambda part, key: [x["type"] for x in (part or {}).get(key, [part] if part else [])]
     normalizers, splits = steps(config["normalizer"], "normalizers"), steps(config["pre_tokenizer"], "pretokenizers")
-    if config["model"]["type"] != "BPE" or config.get("added_tokens") and any(t["normalized"] for t in config["added_tokens"] if not t["special"]):
+    if config["model"]["type"] != "BPE" or any(t["normalized"] for t in config.get("added_tokens") or ()):
         return False, None
     if not normalizers and splits == ["ByteLevel"] and config["pre_tokenizer"]["use_regex"] and not config["pre_tokenizer"]["add_prefix_space"]:
         return False, _WITH_BLANKS

@@ -17,14 +17,16 @@ from crisisflow.llm.tokens import TextEncoder, read_tokenizer
 
 # Made-up texts with blanks, marks and scripts that cut words in unusual ways.
 ODD = ["", None, " ", "a", "one two", "a b c d e", "A b  C d e f", "x\n\ny \n z", "it's we'll 'S", "é É ß ÿ × ÷", "İ Σς 中文 😀", "12 345 6", "tail  ", "\x1ca\x85b\xa0c",
-       "<|endoftext|> a", "a   b", " \n\n a", "word " * 300]
+       "<|endoftext|> a", "one  two<|endoftext|>", "<|startoftext|>a <|ENDOFTEXT|>", "a   b", " \n\n a", "word " * 300]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_pieces_give_the_tokenizers_ids(name):
-    encoder = TextEncoder(read_tokenizer(name))
+    from tokenizers import Tokenizer
+
+    encoder, plain = TextEncoder(read_tokenizer(name)), Tokenizer.from_str(read_tokenizer(name))
     for text in ODD * 2:
-        want = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+        want = plain.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == want
 
 
