@@ -143,11 +143,13 @@ def fit_languages(texts: DataFrame, sample: int = SAMPLE) -> LanguageModel:
 def best_path(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
     """The language of each word on the path with the highest sum of scores, less `switch` for each change."""
     top = int(scores.sum(0).argmax())
-    # If no run of words gains more than one change costs by leaving the best
-    # language, the path stays there; that settles texts in one language.
+    # The path stays in the best language if no run of words gains more than one
+    # change costs by leaving it, nor do a run from the start and one to the end
+    # together, as one change joins those two. That settles texts in one language.
     gain = np.cumsum(scores - scores[:, [top]], axis=0)
     lowest = np.minimum.accumulate(np.vstack([np.zeros(gain.shape[1]), gain[:-1]]), axis=0)
-    if (gain - lowest).max(initial=0) <= switch:
+    ending = (gain[-1:] - np.vstack([np.zeros(gain.shape[1]), gain[:-1]])).max(initial=0)
+    if (gain - lowest).max(initial=0) <= switch and gain.max(initial=0) + ending <= switch:
         return np.full(len(scores), top)
     came = np.empty(scores.shape, np.int64)
     best, stay = np.zeros(scores.shape[1]), np.arange(scores.shape[1])

@@ -95,6 +95,12 @@ def test_best_path_equals_a_search_over_all_paths():
         assert abs(value(best_path(scores, 5.0)) - max(map(value, product(range(3), repeat=6)))) < 1e-9
 
 
+def test_best_path_of_two_halves_that_a_third_language_covers():
+    halves = np.array([[3.0, -9, 0]] * 4 + [[-9, 3.0, 0]] * 4)
+    assert best_path(halves, 16.0).tolist() == [0] * 4 + [1] * 4
+    assert best_path(halves[1:-1], 18.5).tolist() == [2] * 6
+
+
 def test_automaton_learns_a_format():
     # Made-up credentials: 18 hexadecimal digits.
     draw = random.Random(1)
