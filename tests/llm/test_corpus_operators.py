@@ -169,6 +169,18 @@ def test_secrets_by_pattern_and_by_format(spark):
     assert clean[900] == "leaked <like_assign> here" and clean[901] is None and clean[902] == rows[202][1] and mask("abc", []) == "abc"
 
 
+def test_short_secrets_and_secrets_without_digits(spark):
+    # Made-up credentials: 10 hexadecimal digits, or 12 random capitals.
+    draw = random.Random(8)
+    make = lambda signs, n: "".join(draw.choice(signs) for _ in range(n))
+    capitals = "GHJKLMNPQRSTVWXYZ"
+    rows = [(k, f"the quick WEATHER STATION reports INTERNATIONAL news, secret={make('0123456789abcdef', 10) if k % 2 else make(capitals, 12)}") for k in range(300)]
+    rows += [(900, "leaked 4f0a9c81d7 here"), (901, "leaked XQZKVWJGPLTX here"), (902, "THE INTERNATIONS REPORTS ON WEATHER STATIONS")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in scan_secrets(docs, fit_formats(docs.where("doc_id < 900"))).collect()}
+    assert found[900] == [("like_assign", 7, 17)] and found[901] == [("like_assign", 7, 19)] and found[902] == []
+
+
 def test_templates_need_different_pages(spark):
     body = "<div><p>{}</p></div><div><i>Imprint of the site</i></div>"
     pages = [(k, f"http://h.example/{k}", body.format(f"Text number {k}")) for k in range(6)] + [(20 + k, f"http://copy.example/{k}", body.format("Same")) for k in range(6)] + [(90, None, None)]
