@@ -70,6 +70,7 @@ def _total(of: str, where: str) -> str:
 
 #: Of the documents that fail the step's filter: those that no earlier filter removed.
 _REMOVED = "c.mask & bit != 0 AND c.mask & applied = 0"
+_LETTERS = ", ".join(f"struct('{letter}', {1 << k})" for k, letter in enumerate(FILTERS))
 ORDERS = f"""
 WITH RECURSIVE steps(part, prefix, step, letter, applied, kept, removed, redundant, unique_fails, good_lost, toxic_lost) AS (
   SELECT part, '', 0, '', 0, 0L, 0L, 0L, 0L, 0L, 0L FROM {{cells}}
@@ -81,7 +82,8 @@ WITH RECURSIVE steps(part, prefix, step, letter, applied, kept, removed, redunda
          {_total("docs", "c.mask = bit")},
          {_total("good", _REMOVED)},
          {_total("toxic", _REMOVED)}
-  FROM steps JOIN {{cells}} USING (part) JOIN {{filters}} ON applied & bit = 0
+  FROM steps JOIN {{cells}} USING (part) LATERAL VIEW inline(array({_LETTERS})) unused AS next_letter, bit
+  WHERE applied & bit = 0
 )
 SELECT * FROM steps WHERE step > 0 LIMIT ALL
 """
@@ -97,10 +99,9 @@ def filter_orders(cells: DataFrame) -> DataFrame:
     spark = cells.sparkSession
     path = fresh_path(spark, "filter_cells")
     cells.write.parquet(path)
-    filters = spark.createDataFrame([(letter, 1 << k) for k, letter in enumerate(FILTERS)], "next_letter string, bit int")
-    path_steps = fresh_path(spark, "filter_steps")
-    spark.sql(ORDERS, cells=spark.read.parquet(path), filters=filters).write.parquet(path_steps)
-    steps = spark.read.parquet(path_steps)
+    steps_path = fresh_path(spark, "filter_steps")
+    spark.sql(ORDERS, cells=spark.read.parquet(path)).write.parquet(steps_path)
+    steps = spark.read.parquet(steps_path)
     whole = steps.where(F.col("step") == len(FILTERS)).select(F.col("part").alias("of"), F.col("prefix").alias("filter_order"))
     every = steps.join(whole, (F.col("part") == F.col("of")) & (F.substring("filter_order", F.lit(1), F.col("step")) == F.col("prefix")))
     removed = every.groupBy(F.col("part").alias("of"), F.col("letter").alias("by")).agg(F.sum("removed").alias("shapley"))
