@@ -3,6 +3,7 @@
 Each stage takes the documents that the stage before it kept, and returns
 documents with the same columns; the last returns packed pieces. Stages are
 written as Parquet and read again, so a lost executor costs one stage at most.
+Rows without a `doc_id` go with the first stage, as nothing could follow them.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crisisflow.llm.language import UNKNOWN, fit_languages, label_languages
-from crisisflow.llm.mixing import mix_sources, with_quality_weights
+from crisisflow.llm.mixing import measure, mix_sources, with_quality_weights
 from crisisflow.llm.near_duplicates import near_duplicate_components
 from crisisflow.llm.packing import pack_documents
 from crisisflow.llm.secrets import fit_formats, redact
@@ -20,10 +21,21 @@ from crisisflow.llm.tokens import read_tokenizer
 from crisisflow.session import fresh_path
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """A column name that `docs` doesn't have."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents in a known language and correct their `lang`; texts without letters go."""
-    labelled = label_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN).select("doc_id", "lang_pred")
-    return docs.join(labelled, "doc_id").select(*(F.col("lang_pred").alias("lang") if c == "lang" else F.col(c) for c in docs.columns))
+    found = _free_name(docs, "found_lang")
+    # Rows that share an id may differ in language, but each id is to be met once.
+    labelled = (label_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+                .groupBy("doc_id").agg(F.max_by("lang_pred", F.struct("score", "lang_pred")).alias(found)))
+    return docs.join(labelled, "doc_id").select(*(F.col(found).alias("lang") if c == "lang" else F.col(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,9 +55,11 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     A document appears as often as the mix takes its words, rounded to whole copies.
     """
     labels = read_corpus(spark, data_dir, "labels")
-    taken = mix_sources(with_quality_weights(docs.select("doc_id", "source", "text"), labels))
-    copies = taken.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).where("copies > 0")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    taken = mix_sources(with_quality_weights(measure(docs), labels))
+    copies = _free_name(docs, "copies")
+    # Rows that share an id are taken as often as the most taken of them.
+    wanted = taken.groupBy("doc_id").agg(F.max(F.round(F.try_divide("taken", "size"))).cast("int").alias(copies)).where(F.col(copies) > 0)
+    return docs.join(wanted, "doc_id").select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(copies))).alias(copies)).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

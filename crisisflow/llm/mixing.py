@@ -12,7 +12,8 @@ A source may hold most of the corpus, so its documents are never sorted in one
 task: keys fall into fixed ranges, whose summed sizes tell in which range the
 budget ends, and only the documents of that range are sorted.
 
-Keys come from a hash of the seed, the id and the text, so reruns agree. A
+Texts are measured where they are read; only ids and numbers are joined and
+shuffled. Keys come from a hash of the seed, the id and the text, so reruns agree. A
 null text has no words; null is a source of its own, after all others; ties
 and repeated rows are taken one after another.
 """
@@ -55,17 +56,22 @@ def source_targets(sizes: DataFrame, most_epochs: int = MOST_EPOCHS) -> DataFram
             .select("source", "source_size", "target"))
 
 
-def mix_sources(docs: DataFrame, seed: int = 0, most_epochs: int = MOST_EPOCHS) -> DataFrame:
+def measure(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """(doc_id, source, size, luck) of `docs` (doc_id, source, text): words, and a number between 0 and 1 drawn by hash."""
+    luck = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
+    return docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), luck.alias("luck"))
+
+
+def mix_sources(measured: DataFrame, most_epochs: int = MOST_EPOCHS) -> DataFrame:
     """How many words the mix takes of each document (repeats counted).
 
-    `docs` has doc_id, source, text and quality_weight (above 0; null counts
-    as 1). Returns doc_id, size, source_size, target, taken; one row per row of `docs`.
+    `measured` comes from `measure`, with quality_weight added (above 0; null
+    counts as 1). Returns doc_id, size, source_size, target, taken; one row per
+    row of `measured`.
     """
-    spark = docs.sparkSession
+    spark = measured.sparkSession
     weight = F.coalesce(F.when(F.col("quality_weight") > 0, F.col("quality_weight")), F.lit(UNLABELLED))
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
-    measured = (docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-                .withColumn("key", -F.log(uniform) / weight)
+    measured = (measured.withColumn("key", -F.log("luck") / weight)
                 .withColumn("key_range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES).cast("int"))
                 .select("doc_id", "source", "size", "key", "key_range"))
     path = fresh_path(spark, "mix")
@@ -105,5 +111,4 @@ def with_quality_weights(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix all documents by source; labelled quality decides which are taken more often."""
     read = lambda name: read_corpus(spark, data_dir, name)
-    docs = read("documents").select("doc_id", "source", "text")
-    return mix_sources(with_quality_weights(docs, read("labels")))
+    return mix_sources(with_quality_weights(measure(read("documents")), read("labels")))

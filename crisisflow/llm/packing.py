@@ -9,8 +9,10 @@ apart and cut anew: their tokens fill whole sequences, and the last of them is
 cut at powers of two, lengths that a trainer can batch without padding.
 
 A null text is empty and holds only the end id. Rows with equal ids are packed
-as documents of their own. The groups depend on the rows alone, not on the order in which
-tasks receive them.
+as documents of their own. Equal rows are numbered, and up to `OPEN_GROUPS` of
+them go to different groups, so a repeated document doesn't meet itself in a
+sequence. The groups depend on the rows alone, not on the order in which tasks
+receive them.
 """
 
 from __future__ import annotations
@@ -30,10 +32,12 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 #: A group ends at so many documents or tokens, whichever comes first.
 GROUP_DOCUMENTS, GROUP_TOKENS = 8192, 8 << 20
+#: Groups that a task fills at a time; all but the first take only repeated documents.
+OPEN_GROUPS = 4
 #: The share of padding up to which a sequence stays as it is.
 PADDING = 0.01
 _OUTPUT_BYTES = 8 << 20
-_PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+_PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, copy long, ids binary"
 
 
 def first_fit_decreasing(sizes: list[int], capacity: int) -> list[list[int]]:
@@ -98,7 +102,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, sequence_tokens: int =
 
     `sequence_tokens` must be a power of two. Returns doc_id, start (the
     document's ids before the piece), length, doc_tokens, sequence_id, offset
-    (in the sequence) and ids (unsigned 32-bit, little-endian).
+    (in the sequence), copy (0, 1, ... for equal rows) and ids (unsigned 32-bit,
+    little-endian).
     """
     if sequence_tokens & (sequence_tokens - 1):
         raise ValueError("sequence_tokens must be a power of two")
@@ -108,14 +113,14 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, sequence_tokens: int =
         tokens = encoder(shared.value)
         width, end = tokens.dtype.itemsize, np.array([end_id], tokens.dtype).tobytes()
         number = TaskContext.get().partitionId() << 40
-        for ids, data in _groups(batches, tokens, end):
+        for ids, copies, data in _groups(batches, tokens, end):
             lengths = [len(d) // width for d in data]
             rows, held = [], 0
             for sequence in _sequences(lengths, sequence_tokens, padding):
                 offset = 0
                 for doc, start, length in sequence:
                     own = np.frombuffer(data[doc], tokens.dtype, length, start * width).astype("<u4").tobytes()
-                    rows.append((ids[doc], start, length, lengths[doc], number, offset, own))
+                    rows.append((ids[doc], start, length, lengths[doc], number, offset, copies[doc], own))
                     offset += length
                     held += len(own)
                 number += 1
@@ -131,28 +136,36 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, sequence_tokens: int =
             .mapInArrow(pack, _PIECE))
 
 
-def _groups(batches, tokens, end: bytes) -> Iterator[tuple[list, list[bytes]]]:
-    ids, data, held = [], [], 0
+def _groups(batches, tokens, end: bytes) -> Iterator[tuple[list, list[int], list[bytes]]]:
+    """Groups of documents: their ids, copy numbers and token ids."""
+    groups = [([], [], []) for _ in range(OPEN_GROUPS)]
+    held = [0] * OPEN_GROUPS
+    last, copy, encoded = None, 0, b""
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids.append(doc_id)
-            data.append(tokens.encode(text.as_py()) + end)
-            held += len(data[-1]) // tokens.dtype.itemsize
-            if len(ids) >= GROUP_DOCUMENTS or held >= GROUP_TOKENS:
-                yield ids, data
-                ids, data, held = [], [], 0
-    if ids:
-        yield ids, data
+            row = (doc_id, text.as_py())
+            if row == last:  # equal rows follow each other
+                copy += 1
+            else:
+                last, copy, encoded = row, 0, tokens.encode(row[1]) + end
+            k = copy % OPEN_GROUPS
+            for values, value in zip(groups[k], (doc_id, copy, encoded)):
+                values.append(value)
+            held[k] += len(encoded) // tokens.dtype.itemsize
+            if len(groups[k][0]) >= GROUP_DOCUMENTS or held[k] >= GROUP_TOKENS:
+                yield groups[k]
+                groups[k], held[k] = ([], [], []), 0
+    yield from (group for group in groups if group[0])
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     columns = list(zip(*rows))
     return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:-1]), pa.array(columns[-1], pa.binary())],
-                                      names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+                                      names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "copy", "ids"])
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents, and describe each piece by the CRC-32 of its ids."""
     docs = read_corpus(spark, data_dir, "documents")
     packed = pack_documents(docs, read_tokenizer("byte_bpe_50k.json", tokenizer_dir))
-    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "copy")

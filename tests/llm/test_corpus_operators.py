@@ -11,7 +11,7 @@ from crisisflow.llm import near_duplicates
 from crisisflow.llm.components import connected_components
 from crisisflow.llm.fingerprints import compare_edited
 from crisisflow.llm.language import fit_languages, label_languages
-from crisisflow.llm.mixing import mix_sources
+from crisisflow.llm.mixing import measure, mix_sources, with_quality_weights
 from crisisflow.llm.near_duplicates import near_duplicate_components
 from crisisflow.llm.nearest import scaled_vectors, top_k
 from crisisflow.llm.packing import pack_documents
@@ -86,16 +86,51 @@ def test_packed_ids_are_whole(spark):
         assert own[-1].ids[-4:] == (1).to_bytes(4, "little")
 
 
+def filled_by_halving(sizes, most=3):
+    """Targets by source: one level of words per unit of weight, found by halving."""
+    order = sorted(sizes, key=lambda s: (s is None, s))
+    weights = {s: k % 3 + 1 for k, s in enumerate(order)}
+    total, low, high = sum(sizes.values()), 0.0, 3.0 * sum(sizes.values()) + 1
+    for _ in range(200):
+        level = (low + high) / 2
+        given = sum(min(most * sizes[s], level * weights[s]) for s in order)
+        low, high = (level, high) if given < total else (low, level)
+    return {s: min(most * sizes[s], high * weights[s]) for s in order}
+
+
 def test_mix_meets_targets_and_repeats(spark):
-    docs = [(k, "ab"[k % 10 == 0], "word " * (k % 7 + 1), 2.0) for k in range(300)] + [(900, None, None, None), (901, "c", "x y", -1.0)]
+    docs = [(k, "ab"[k % 10 == 0], "word " * (k % 7 + 1), 2.0) for k in range(300)] + [(900, None, None, None), (901, "c", "x y", -1.0), (902, None, "x " * 50, None)]
     table = spark.createDataFrame(docs, "doc_id long, source string, text string, quality_weight double")
-    rows = {r.doc_id: r for r in mix_sources(table).collect()}
-    assert len(rows) == 302 and all(0 <= r.taken <= 3 * r.size for r in rows.values())
+    weights = table.select(F.col("doc_id").alias("of"), "quality_weight")
+    measured = measure(table).join(weights, F.col("doc_id") == F.col("of")).drop("of")
+    rows = {r.doc_id: r for r in mix_sources(measured).collect()}
+    assert len(rows) == 303 and all(0 <= r.taken <= 3 * r.size for r in rows.values())
     by = {s: [rows[k] for k, source, _, _ in docs if source == s] for s in ("a", "b", "c", None)}
-    for own in by.values():
+    targets = filled_by_halving({s: sum(r.size for r in own) for s, own in by.items()})
+    for source, own in by.items():
+        assert own[0].target == pytest.approx(targets[source])
         assert abs(sum(r.taken for r in own) - own[0].target) <= 1
-    assert rows[901].taken == 6 and {k: r.taken for k, r in rows.items()} == {r.doc_id: r.taken for r in mix_sources(table).collect()}
-    assert mix_sources(table.limit(0)).count() == 0
+    assert rows[901].taken == 6 and {k: r.taken for k, r in rows.items()} == {r.doc_id: r.taken for r in mix_sources(measured).collect()}
+    assert mix_sources(measured.limit(0)).count() == 0
+
+
+def test_mixing_does_not_shuffle_texts(spark):
+    docs = spark.createDataFrame([(1, "a", "some text")], "doc_id long, source string, text string")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    with_weights = with_quality_weights(measure(docs), labels)
+    plan = with_weights._jdf.queryExecution().optimizedPlan().toString()
+    join = plan.index("Join")
+    assert "text#" not in plan[:join] and "text#" in plan[join:]
+
+
+def test_repeated_documents_do_not_meet(spark):
+    docs = [(k, f"document {k} " + "word " * (k % 50)) for k in range(200)] * 3
+    rows = pack_documents(spark.createDataFrame(docs, "doc_id long, text string"), read_tokenizer("byte_bpe_50k.json"), sequence_tokens=512).collect()
+    held = {}
+    for r in rows:
+        held.setdefault((r.sequence_id, r.doc_id), set()).add(r.copy)
+    assert all(len(copies) == 1 for copies in held.values())
+    assert {(r.doc_id, r.copy) for r in rows} == {(k, c) for k in range(200) for c in range(3)}
 
 
 def test_edited_texts_use_the_next_document(spark):
@@ -121,6 +156,29 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert found == want
 
 
+def test_scores_of_large_components_are_exact(spark):
+    rows = [(0, [3_000_000.0, 1.0]), (1, [3_000_000.0, 2.0]), (2, [3_000_000.0, 3.0]), (3, [1e30, 0.0])]
+    vectors = scaled_vectors(spark.createDataFrame(rows[:3], "vec_id long, embedding array<double>"), scale=1)
+    assert [tuple(r) for r in top_k(vectors, vectors.where("vec_id = 0"), k=2).orderBy("rank").collect()] == [
+        (0, 1, 2, 9_000_000_000_003), (0, 2, 1, 9_000_000_000_002)]
+    vectors = scaled_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), scale=500)
+    found = top_k(vectors, vectors.where("vec_id = 0"), k=3).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [3, 2, 1] and found[1].score == 1_500_000_000**2 + 500 * 1500
+
+
+def test_texts_without_learned_languages(spark):
+    texts = spark.createDataFrame([(1, "some text", None), (2, None, "en")], "doc_id long, text string, lang string")
+    for docs in (texts, texts.limit(0)):
+        found = label_languages(docs, fit_languages(docs)).collect()
+        assert [(r.lang_pred, r.score) for r in found] == [("und", 0.0)] * docs.count()
+
+
+def test_letters_of_all_planes(spark):
+    train = spark.createDataFrame([(1, "plain latin words", "en")], "doc_id long, text string, lang string")
+    texts = spark.createDataFrame([(1, "\U0001d400\U0001d401"), (2, "\U0001f3f4\U000e0067\U000e0062\U000e007f"), (3, "\U00020000")], "doc_id long, text string")
+    assert [r.lang_pred for r in label_languages(texts, fit_languages(train)).orderBy("doc_id").collect()] == ["en", "und", "en"]
+
+
 def test_languages_of_held_out_and_mixed_texts(spark):
     # Made-up languages that differ in their letters' neighbours.
     draw = random.Random(4)
@@ -206,6 +264,18 @@ def test_templates_inside_articles_and_text_outside_them(spark):
     assert found[90] == f"Title\n{('Real text. ' * 20).strip()}\nEnd\nRead this too"
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<html><head><title>T</title><meta charset=utf-8><body><div><p>Real text</p></div>", "Real text"),
+    ("<title>T</title><p>Real text</p>", "Real text"),
+    ("<body><title>Late title</title><p>Real text</p></body>", "Real text"),
+    ("<pre><code><span class='comment'># adds one</span>\nx += 1</code></pre>", "# adds one x += 1"),
+    ("<p>Real text</p><div class='comment'>First!</div>", "Real text"),
+])
+def test_valid_pages_keep_their_text(spark, html, text):
+    pages = spark.createDataFrame([(1, "http://h.example/", html)], "page_id long, url string, html string")
+    assert extract_main_text(pages).first().text == text
+
+
 def test_crowded_regions_find_all_near_duplicates(spark, monkeypatch):
     """Many near copies that are partly similar enough: blocks find the same groups as all pairs do."""
     monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", 10)
