@@ -13,6 +13,7 @@ no labelled text was given.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -46,20 +47,25 @@ SCRIPTS = {
     "georgian": [(0x10A0, 0x10FF)],
     "hangul": [(0x1100, 0x11FF), (0xAC00, 0xD7AF)],
     "kana": [(0x3040, 0x30FF)],
-    "han": [(0x3400, 0x4DBF), (0x4E00, 0x9FFF)],
+    "han": [(0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0x20000, 0x3FFFF)],
 }
 _LABELS = "doc_id long, lang_pred string, score double, spans array<struct<start:int,end:int,lang:string>>"
 
 
 def _letter_tables() -> tuple[np.ndarray, np.ndarray]:
-    """Script (0: no letter) and lower-case form of each code point below 0x10000."""
-    points = [chr(c) for c in range(1 << 16)]
-    script = np.full(1 << 16, len(SCRIPTS) + 1, np.uint8)
+    """Script (0: no letter) and lower-case form of each code point, the latter cut to 16 bits."""
+    points = [chr(c) for c in range(sys.maxunicode + 1)]
+    script = np.full(len(points), len(SCRIPTS) + 1, np.uint8)
     for k, ranges in enumerate(SCRIPTS.values(), 1):
         for first, last in ranges:
             script[first : last + 1] = k
     script[[not c.isalpha() for c in points]] = 0
-    return script, np.array([ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in points], np.uint32)
+    lower = np.arange(len(points), dtype=np.uint32)
+    for k in np.flatnonzero(script):
+        if len(other := points[k].lower()) == 1:
+            lower[k] = ord(other)
+    # No letter may become 0, which stands for a blank.
+    return script, np.where(lower & 0xFFFF, lower & 0xFFFF, 1).astype(np.uint32)
 
 
 _SCRIPT, _LOWER = _letter_tables()
@@ -81,7 +87,6 @@ def words_of(texts: list[str | None]) -> Words:
     """Cut texts into runs of letters; positions count code points from the first text on."""
     parts = [t or "" for t in texts]
     points = np.frombuffer((" ".join(parts) + "  ").encode("utf-32-le", "surrogatepass"), "<u4")
-    points = np.where(points < 1 << 16, points, 0x4E00 * (points >= 0x20000)).astype(np.uint32)
     script = _SCRIPT[points]
     letter = np.where(script > 0, _LOWER[points], 0).astype(np.uint64)
     before = np.r_[np.uint64(0), letter[:-1]]
@@ -133,7 +138,7 @@ def fit_languages(texts: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     for row in counted.collect():  # a fixed number of tasks, each with one vector per language
         counts[row.lang] = counts.get(row.lang, 0) + np.frombuffer(row.counts, "<i8")
     languages = sorted(counts)
-    table = np.array([counts[k] for k in languages]).reshape(len(languages), -1)
+    table = np.array([counts[k] for k in languages]).reshape(len(languages), _CELLS + len(SCRIPTS) + 2)
     trigrams = table[:, :_CELLS] + 0.5
     written = table[:, _CELLS:] / np.maximum(1, table[:, _CELLS:].sum(1, keepdims=True)) >= 0.01
     known = written.any(0)
