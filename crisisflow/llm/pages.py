@@ -26,9 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crisisflow.llm.tables import read_corpus
+from crisisflow.session import fresh_path
 
 #: A subtree is a template if it occurs on so many different pages of its host, and on this share of them.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.2
+#: Tasks over which the pages of one host are spread.
+HOST_SHARES = 64
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -36,16 +39,18 @@ CONTENT = {"article", "main"}
 #: Elements that can be a template. Words, cells, rows, list items and section headings recur in any text.
 REPEATABLE = BLOCKS - set("article body dd dt h2 h3 h4 h5 h6 html li main tbody td tfoot th thead tr".split())
 #: Elements that never hold the main text, and those that do so only inside an article.
-DROPPED = set("aside button canvas datalist dialog footer form head iframe input nav noscript object script select style svg template textarea".split())
+DROPPED = set("aside button canvas datalist dialog footer form head iframe input nav noscript object script select style svg template textarea title".split())
 SITE_ONLY = {"header"}
 #: Elements whose text is never shown as such.
-INERT = set("canvas datalist iframe object script select style svg template textarea".split())
+INERT = set("canvas datalist iframe object script select style svg template textarea title".split())
+#: What a page's head may hold; it ends at any other tag, as its own end tag may be left out.
+HEAD = set("base basefont bgsound link meta noscript script style template title".split())
 HEADINGS = {f"h{k}" for k in range(1, 7)}
 #: An article is part of the main content if it has this share of the longest one's text, and of the text outside all.
 MAIN_SHARE = 0.25
 #: Characters that make a run of text more than a label.
 LEAST_TEXT = 80
-#: Class, id and role names that mark such elements.
+#: Class, id and role names that mark such elements, if they are blocks: in highlighted code, `comment` is a kind of word.
 BOILERPLATE = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted promotion related share sharing sidebar skip social sponsor sponsored subscribe toolbar widget".split())
 #: Start tags that end an open element of these kinds.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -73,13 +78,15 @@ class _TreeBuilder(HTMLParser):
         self.open = [self.root]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD:
+            self._close({"head"}, set())
         if tag in BLOCKS and tag != "p" or tag == "p":
             self._close({"p"} if tag in BLOCKS else set(), BLOCKS - {"p"})
         if tag in CLOSES:
             self._close(CLOSES[tag], {"ul", "ol", "dl", "table", "select"})
         # A heading's id is made from its words and says nothing about its kind.
         named = [v for k, v in attrs if v and (k in ("class", "role") or k == "id" and tag not in HEADINGS)]
-        element = Element(tag, tag in DROPPED or bool(named) and tag not in ("body", "html") and not BOILERPLATE.isdisjoint(" ".join(named).lower().split()))
+        element = Element(tag, tag in DROPPED or bool(named) and tag in BLOCKS - {"body", "html"} and not BOILERPLATE.isdisjoint(" ".join(named).lower().split()))
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -230,12 +237,13 @@ def template_subtrees(pages: DataFrame, least_pages: int = TEMPLATE_PAGES, least
 
     # Copies of one page or article count once, so the text they share is no template.
     met = pages.select("host", "html").mapInArrow(subtrees, "host string, subtree long, page long").distinct()
-    counts = met.groupBy("host", "subtree").count().where(F.col("subtree").isNull() | (F.col("count") >= least_pages))
-    hosts = counts.groupBy("host").agg(
-        F.max(F.when(F.col("subtree").isNull(), F.col("count"))).alias("pages"),
-        F.collect_list(F.when(F.col("subtree").isNotNull(), F.struct("subtree", "count"))).alias("met"))
-    frequent = F.filter("met", lambda m: m["count"] >= least_share * F.col("pages"))
-    return hosts.select("host", F.transform(frequent, lambda m: m["subtree"]).alias("templates"))
+    path = fresh_path(pages.sparkSession, "page_subtrees")
+    met.groupBy("host", "subtree").count().where(F.col("subtree").isNull() | (F.col("count") >= least_pages)).write.parquet(path)
+    counts = pages.sparkSession.read.parquet(path)
+    hosts = counts.where("subtree is null").select("host", F.col("count").alias("pages"))
+    # The share bounds what is collected: a few times the subtrees of one page.
+    return (counts.where("subtree is not null").join(hosts, "host").where(F.col("count") >= least_share * F.col("pages"))
+            .groupBy("host").agg(F.collect_list("subtree").alias("templates")))
 
 
 def extract_main_text(pages: DataFrame, least_pages: int = TEMPLATE_PAGES) -> DataFrame:
@@ -247,7 +255,10 @@ def extract_main_text(pages: DataFrame, least_pages: int = TEMPLATE_PAGES) -> Da
             texts = [main_text(parse(html), set(templates or ())) for html, templates in zip(*(batch.column(c).to_pylist() for c in ("html", "templates")))]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    return (pages.join(template_subtrees(pages, least_pages), "host", "left").select("page_id", "url", "html", "templates")
+    # The pages of a host meet its templates in several tasks, as one host may have most of the pages.
+    templates = template_subtrees(pages, least_pages).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))))
+    dealt = pages.withColumn("share", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_SHARES)).cast("int"))
+    return (dealt.join(templates, ["host", "share"], "left").select("page_id", "url", "html", "templates")
             .mapInArrow(extract, "page_id long, url string, text string"))
 
 
