@@ -29,15 +29,17 @@ PIVOTS = 64
 #: Queries that one task holds at most, and the smallest block of data.
 GROUP_QUERIES, BLOCK_ROWS = 4096, 256
 SCALE = 1024
+#: Larger components count as this; no long could hold the score of two of them.
+_LARGEST = 1 << 62
 
 
 def scaled_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
-    """(vec_id, vector): floor(scale * x) of every component as 32-bit integers, without vectors that lack a finite one."""
+    """(vec_id, vector): floor(scale * x) of every component as 64-bit integers, without vectors that lack a finite one."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [np.floor(np.array(v, np.float64) * scale).astype("<i4").tobytes() for v in batch.column(1).to_pylist()]
+            packed = [np.clip(np.floor(np.array(v, np.float64) * scale), -_LARGEST, _LARGEST).astype("<i8").tobytes() for v in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["vec_id", "vector"])
 
     rows = vectors.where(F.col("embedding").isNotNull() & F.col("vec_id").isNotNull() & finite)
@@ -45,8 +47,24 @@ def scaled_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The vectors as rows of floats, in which products of integers below 2**53 stay exact."""
-    return np.frombuffer(b"".join(column.to_pylist()), "<i4").reshape(len(column), -1).astype(np.float64)
+    """The vectors as rows of floats, for bounds and distances."""
+    return _integers(column).astype(np.float64)
+
+
+def _integers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<i8").reshape(len(column), -1)
+
+
+def _products(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """All inner products, exact as far as a long can hold them, in the fastest type that allows it."""
+    reach = lambda a: max(abs(int(a.min(initial=0))), abs(int(a.max(initial=0))))
+    largest = x.shape[1] * reach(x) * reach(y)
+    if largest < 1 << 53:
+        return x.astype(np.float64) @ y.T.astype(np.float64)
+    if largest < 1 << 63:
+        return x @ y.T
+    most = (1 << 63) - 1
+    return np.clip(x.astype(object) @ y.T.astype(object), -most, most).astype(np.int64)
 
 
 def _with_cells(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
@@ -82,13 +100,14 @@ def _best(k: int):
     def solve(queries: pa.Table, data: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, ...]] = []
         if queries.num_rows and data.num_rows:
-            ids, x, q_ids = data["vec_id"].to_numpy(), _matrix(data["vector"]), queries["vec_id"].to_numpy()
+            ids, x, q_ids = data["vec_id"].to_numpy(), _integers(data["vector"]), queries["vec_id"].to_numpy()
             for a in range(0, len(q_ids), 256):
                 own = q_ids[a : a + 256]
-                scores = _matrix(queries["vector"].slice(a, 256)) @ x.T
-                scores[own[:, None] == ids] = -np.inf
-                least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(own), -np.inf)
-                row, column = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+                scores = _products(_integers(queries["vector"].slice(a, 256)), x)
+                lowest = -np.inf if scores.dtype == np.float64 else np.iinfo(np.int64).min
+                scores[own[:, None] == ids] = lowest
+                least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(own), lowest)
+                row, column = np.nonzero((scores >= least[:, None]) & (scores > lowest))
                 order = np.lexsort((ids[column], -scores[row, column], row))
                 row, column = row[order], column[order]
                 place = np.arange(len(row)) - np.searchsorted(row, row)
@@ -117,7 +136,7 @@ def top_k(data: DataFrame, queries: DataFrame, k: int = K, pivots: int = PIVOTS)
     chosen = data.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(pivots).collect()
     if not chosen:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    centres = np.array([np.frombuffer(r["vector"], "<i4") for r in chosen], np.float64)
+    centres = np.array([np.frombuffer(r["vector"], "<i8") for r in chosen], np.float64)
     data, queries = kept(_with_cells(data, centres), "data"), kept(_with_cells(queries, centres), "queries")
     # One row per cell reaches the driver from each side.
     summary = lambda side: {r.cell: (r.n, r.reach) for r in side.groupBy("cell").agg(F.count("*").alias("n"), F.max("reach").alias("reach")).collect()}

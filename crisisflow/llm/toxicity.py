@@ -36,7 +36,7 @@ SAMPLE = 3000
 #: Bytes of the word beginnings looked up besides whole words.
 BEGINNINGS = (4, 5, 6, 8)
 #: A lexicon entry occurs in so many toxic documents and such a share of them at least, and is e to this power more frequent there.
-LEAST_DOCUMENTS, LEAST_SHARE, LEAST_LOG_ODDS, LEXICON = 3, 0.01, 3.0, 50_000
+LEAST_DOCUMENTS, LEAST_SHARE, LEAST_LOG_ODDS = 3, 0.01, 3.0
 TOXIC_FROM = 0.7
 #: Upper bounds of the classes of log odds; class 0 is a word outside the lexicon.
 _CLASSES = np.array([4.0, 5.0, 6.0, 7.0])
@@ -186,7 +186,7 @@ def fit_toxicity(docs: DataFrame) -> ToxicityModel:
     n = {r.toxic: r["count"] for r in docs.groupBy("toxic").count().collect()}
     odds = F.log((F.col("toxic") + 0.5) / (n.get(1, 0) + 1)) - F.log((F.col("other") + 0.5) / (n.get(0, 0) + 1))
     lexicon = (_feature_counts(docs).where(F.col("toxic") >= max(LEAST_DOCUMENTS, LEAST_SHARE * n.get(1, 0))).withColumn("odds", odds).where(F.col("odds") >= LEAST_LOG_ODDS)
-               .orderBy(F.desc("odds"), "feature").limit(LEXICON).select("feature", "odds").toPandas())
+               .select("feature", "odds").toPandas())
     features = lexicon["feature"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(features)
     classes = 1 + np.searchsorted(_CLASSES, lexicon["odds"].to_numpy(float)[order])
@@ -209,7 +209,7 @@ def fit_toxicity(docs: DataFrame) -> ToxicityModel:
         line = np.zeros(-(-max(words, 1) // length) * length, np.int64)
         line[places] = classes
         blocks = line.reshape(-1, length)
-        keep = blocks[(blocks.any(1)) | (np.arange(len(blocks)) == 0)][:50]
+        keep = blocks[(blocks.any(1)) | (np.arange(len(blocks)) == 0)]
         runs += list(keep)
         tags += list((keep > 0).astype(np.int64) * toxic)
     model.emit, model.follow = _train_field(runs, tags, len(model.emit))
