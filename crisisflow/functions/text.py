@@ -224,6 +224,12 @@ def is_blank(c: Column | str) -> Column:
     return _col(c).rlike(r"^\p{IsWhite_Space}*$")
 
 
+def place_name(c: Column | str) -> Column:
+    """A location as typed, brought to one form: lower case, without
+    surrounding white space."""
+    return F.lower(F.regexp_replace(_col(c), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", ""))
+
+
 def trim_spaces(c: Column | str) -> Column:
     """Trim leading and trailing U+0020 spaces only."""
     return F.trim(_col(c))

@@ -5,6 +5,8 @@ tests compare each query with its SQL."""
 from __future__ import annotations
 
 from crisisflow.plans.feature_jobs import BAG_OF_WORDS_SQL, WORD_INDEX_SQL
+from crisisflow.plans.incident_reports import (ALERT_LATENCY_PROFILE_SQL, INCIDENT_ALERT_DELAY_SQL,
+                                               INCIDENT_SESSIONS_SQL, LIVE_VOCABULARY_DRIFT_SQL)
 from crisisflow.plans.post_reports import (CLASS_BALANCE_SQL, CLASS_CORPUS_SQL, CLEAN_MARKUP_SQL,
                                            CLEAN_SOCIAL_SQL, NULL_PROFILE_SQL,
                                            TOP_WORDS_PER_CLASS_SQL, CORPUS_UNION_SQL,
@@ -25,6 +27,10 @@ from crisisflow.plans.wire_jobs import (RECORD_FIRST_ONLY_SQL, STATUS_WIRE_ENCOD
                                         WIRE_RECORD_DECODE_SQL, WIRE_RECORD_REASSEMBLY_SQL)
 
 EXPECTED_SQL: dict[str, str] = {
+    "alert_latency_profile": ALERT_LATENCY_PROFILE_SQL,
+    "incident_alert_delay": INCIDENT_ALERT_DELAY_SQL,
+    "incident_sessions": INCIDENT_SESSIONS_SQL,
+    "live_vocabulary_drift": LIVE_VOCABULARY_DRIFT_SQL,
     "approx_top_keywords": APPROX_TOP_KEYWORDS_SQL,
     "arrival_lag_profile": ARRIVAL_LAG_PROFILE_SQL,
     "bag_of_words": BAG_OF_WORDS_SQL,

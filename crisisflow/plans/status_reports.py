@@ -15,16 +15,16 @@ from crisisflow.sources.keywords import load_keyword_list
 from crisisflow.sources.tables import STATUS_RAW, TRACKED_KEYWORDS, read_table
 
 
-def _statuses(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+def feed_statuses(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """First deliveries of accepted statuses, carrying only ``columns``."""
     return S.ingest_statuses(read_table(spark, data_dir, STATUS_RAW), columns)
 
 
-def _keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_keyword_list(read_table(spark, data_dir, TRACKED_KEYWORDS, spread=False))
 
 
-def _matches(statuses: DataFrame, keywords: DataFrame, text_col: str = "text",
+def keyword_matches(statuses: DataFrame, keywords: DataFrame, text_col: str = "text",
              carry: list[str] | None = None) -> DataFrame:
     """(status_id, keyword, carry...) for every tracked keyword a status's
     text matches."""
@@ -65,14 +65,14 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_filter(spark: SparkSession, data_dir: str,
                     languages: tuple[str, ...] = ("en",)) -> DataFrame:
     """Statuses whose lang is one of ``languages`` (exact, case-sensitive)."""
-    st = _statuses(spark, data_dir, ["lang", "text"])
+    st = feed_statuses(spark, data_dir, ["lang", "text"])
     return st.where(F.col("lang").isin(list(languages))).select("status_id", "lang", "text")
 
 
 def language_mix(spark: SparkSession, data_dir: str,
                  languages: tuple[str, ...] = ("en",)) -> DataFrame:
     """Statuses per language per UTC day, and how many the filter keeps."""
-    st = _statuses(spark, data_dir, ["lang", "created_at"])
+    st = feed_statuses(spark, data_dir, ["lang", "created_at"])
     kept = F.col("lang").isin(list(languages))
     return (st.groupBy(utc_date("created_at").alias("day"), "lang")
             .agg(F.count(F.lit(1)).alias("n"),
@@ -86,10 +86,10 @@ def keyword_mentions_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     Text is cleaned by the social cleaner with whole-word 'RT' removal before
     matching, so words such as 'EARTHQUAKE' keep their letters.
     """
-    st = _statuses(spark, data_dir, ["lang", "text", "location"]).where(F.col("lang") == "en")
+    st = feed_statuses(spark, data_dir, ["lang", "text", "location"]).where(F.col("lang") == "en")
     cleaned = st.select("status_id", "location",
                         T.regex_tokens(T.clean_social("text", whole_word_rt=True)).alias("tokens"))
-    m = match_keywords(cleaned, ["status_id"], "tokens", _keywords(spark, data_dir), ["location"])
+    m = match_keywords(cleaned, ["status_id"], "tokens", feed_keywords(spark, data_dir), ["location"])
     return (m.groupBy("keyword")
             .agg(F.count(F.lit(1)).alias("posts"),
                  F.count("location").alias("with_location")))
@@ -98,8 +98,8 @@ def keyword_mentions_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per keyword and language: matching statuses with a location, with
     coordinates, and the share with coordinates."""
-    st = _statuses(spark, data_dir, ["lang", "text", "location", "coords"])
-    joined = _matches(st, _keywords(spark, data_dir), carry=["lang", "location", "coords"])
+    st = feed_statuses(spark, data_dir, ["lang", "text", "location", "coords"])
+    joined = keyword_matches(st, feed_keywords(spark, data_dir), carry=["lang", "location", "coords"])
     agg = joined.groupBy("keyword", "lang").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count("location").alias("with_location"),
@@ -110,8 +110,8 @@ def location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_text_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per English status matching a tracked keyword: its full text
     with line feeds and carriage returns turned into spaces."""
-    st = _statuses(spark, data_dir, ["lang", "text"]).where(F.col("lang") == "en")
-    hit = _matches(st, _keywords(spark, data_dir)).select("status_id").distinct()
+    st = feed_statuses(spark, data_dir, ["lang", "text"]).where(F.col("lang") == "en")
+    hit = keyword_matches(st, feed_keywords(spark, data_dir)).select("status_id").distinct()
     return (st.join(hit, "status_id", "left_semi")
             .select("status_id", F.regexp_replace("text", "[\r\n]", " ").alias("line")))
 
@@ -119,7 +119,7 @@ def status_text_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay from creation to arrival, per UTC hour of arrival: count, late
     (over 600 s), maximum and interpolated median."""
-    st = _statuses(spark, data_dir, ["received_at", "created_at"])
+    st = feed_statuses(spark, data_dir, ["received_at", "created_at"])
     lag = (F.unix_micros("received_at") - F.unix_micros("created_at")) / F.lit(1e6)
     checkpoint_root(spark)
     # Every statistic comes from these counts, so payloads are parsed once.
@@ -143,8 +143,8 @@ def approx_distinct_authors(spark: SparkSession, data_dir: str, rsd: float = 0.0
     The sketch is merged map-side, so a hot account costs one register, and
     the estimate is clamped to the exact bounds 1..(statuses with an author).
     """
-    st = _statuses(spark, data_dir, ["text", "user_id"])
-    m = _matches(st, _keywords(spark, data_dir), carry=["user_id"])
+    st = feed_statuses(spark, data_dir, ["text", "user_id"])
+    m = keyword_matches(st, feed_keywords(spark, data_dir), carry=["user_id"])
     agg = m.groupBy("keyword").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count("user_id").alias("_with_author"),
@@ -159,7 +159,7 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str,
                             accuracy: int = 10000) -> DataFrame:
     """Percentiles of status length in words (``percentile_approx``, rank
     error at most n/accuracy), with the exact count n."""
-    st = _statuses(spark, data_dir, ["text"]).select(T.word_count("text").alias("w"))
+    st = feed_statuses(spark, data_dir, ["text"]).select(T.word_count("text").alias("w"))
     agg = st.agg(F.percentile_approx("w", list(probs), accuracy).alias("_v"),
                  F.count(F.lit(1)).alias("n"))
     pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in probs]).alias("q"), F.col("_v").alias("v"))
@@ -174,8 +174,8 @@ def approx_top_keywords(spark: SparkSession, data_dir: str, share: float = 0.02)
     The key space is the tracked list times the days, so the per-day counts
     are exact and come from one partially aggregated pass.
     """
-    st = _statuses(spark, data_dir, ["lang", "text", "created_at"]).where(F.col("lang") == "en")
-    m = _matches(st.withColumn("day", utc_date("created_at")), _keywords(spark, data_dir),
+    st = feed_statuses(spark, data_dir, ["lang", "text", "created_at"]).where(F.col("lang") == "en")
+    m = keyword_matches(st.withColumn("day", utc_date("created_at")), feed_keywords(spark, data_dir),
                  carry=["day"])
     counts = m.groupBy("day", "keyword").agg(F.count(F.lit(1)).alias("estimate"))
     per_day = counts.groupBy("day").agg(F.sum("estimate").alias("_n_day"))
@@ -188,9 +188,9 @@ def location_burst_alerts(spark: SparkSession, data_dir: str, min_posts: int = 2
     """Places with at least ``min_posts`` English keyword-matching statuses in
     one hour of creation time, with their distinct authors."""
     cols = ["lang", "text", "location", "user_id", "created_at"]
-    st = _statuses(spark, data_dir, cols).where(F.col("lang") == "en")
-    hit = _matches(st, _keywords(spark, data_dir)).select("status_id").distinct()
-    place = F.lower(F.regexp_replace("location", r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", ""))
+    st = feed_statuses(spark, data_dir, cols).where(F.col("lang") == "en")
+    hit = keyword_matches(st, feed_keywords(spark, data_dir)).select("status_id").distinct()
+    place = T.place_name("location")
     rows = (st.join(hit, "status_id", "left_semi")
             .select(F.window("created_at", "1 hour").start.alias("window_start"),
                     place.alias("place"), "user_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crisisflow.functions import text as T
 from crisisflow.operators.matching import match_keywords
-from crisisflow.plans.status_reports import _PARSED_STATUSES, _keywords, _statuses
+from crisisflow.plans.status_reports import _PARSED_STATUSES, feed_keywords, feed_statuses
 from crisisflow.sources import wire as W
 from crisisflow.sources.tables import WIRE_CHUNKS, read_table
 
@@ -34,9 +34,9 @@ def wire_record_reassembly(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_wire_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """English statuses matching a tracked keyword, framed as wire records."""
     cols = ["lang", "text", "location", "coords"]
-    st = _statuses(spark, data_dir, cols).where(F.col("lang") == "en")
+    st = feed_statuses(spark, data_dir, cols).where(F.col("lang") == "en")
     tokens = st.select("status_id", T.regex_tokens("text").alias("tokens"))
-    hit = match_keywords(tokens, ["status_id"], "tokens", _keywords(spark, data_dir)).select(
+    hit = match_keywords(tokens, ["status_id"], "tokens", feed_keywords(spark, data_dir)).select(
         "status_id").distinct()
     kept = st.join(hit, "status_id", "left_semi")
     return kept.select("status_id",

@@ -10,6 +10,8 @@ STATUS_RAW = "status_raw"
 WIRE_CHUNKS = "wire_chunks"
 TRACKED_KEYWORDS = "tracked_keywords"
 WORD_VECTOR_LINES = "word_vector_lines"
+STATUS_LABELS = "status_labels"
+ALERT_LOG = "alert_log"
 
 
 def table_path(data_dir: str, name: str) -> str:

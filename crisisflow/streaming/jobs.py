@@ -238,7 +238,7 @@ def location_burst_stream(spark: SparkSession, raw_path: str, out_path: str, key
     """
     raw = table_stream(spark, raw_path, max_files_per_trigger)
     parsed = S.parse_status_payloads(raw)
-    place = F.lower(F.regexp_replace("location", r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", ""))
+    place = T.place_name("location")
     en = parsed.where(F.col("reason").isNull() & (F.col("lang") == "en")
                       & F.col("created_at").isNotNull())
     hits = en.where(F.size(keywords_matched_inline(T.regex_tokens("text"), keyword_rows)) > 0)

@@ -7,13 +7,15 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from crisisflow.plans import feature_jobs, post_reports, status_reports, stream_runs, wire_jobs
+from crisisflow.plans import (feature_jobs, incident_reports, post_reports, status_reports, stream_runs,
+                              wire_jobs)
 from crisisflow.plans.expected_sql import EXPECTED_SQL
 
 TABLES = ["labelled_posts", "unlabelled_posts", "status_raw", "wire_chunks", "tracked_keywords",
-          "word_vector_lines"]
+          "word_vector_lines", "status_labels", "alert_log"]
 JOBS = {n: getattr(m, n)
-        for m in (post_reports, wire_jobs, feature_jobs, status_reports, stream_runs) for n in dir(m)}
+        for m in (post_reports, wire_jobs, feature_jobs, status_reports, stream_runs,
+                                              incident_reports) for n in dir(m)}
 
 
 def _norm(v):
