@@ -230,6 +230,11 @@ def place_name(c: Column | str) -> Column:
     return F.lower(F.regexp_replace(_col(c), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", ""))
 
 
+def common_form(c: Column | str) -> Column:
+    """A text without case, links and spacing, to tell whether two say the same."""
+    return F.trim(F.regexp_replace(strip_http(F.lower(_col(c))), r"\p{IsWhite_Space}+", " "))
+
+
 def trim_spaces(c: Column | str) -> Column:
     """Trim leading and trailing U+0020 spaces only."""
     return F.trim(_col(c))

@@ -16,6 +16,7 @@ from crisisflow.operators.ranking import global_row_number
 from crisisflow.session import VECTOR_BROADCAST_ROWS, bounded_broadcast
 
 VECTOR_DIM = 100
+DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def fit_word_index(texts: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFrame:
@@ -71,7 +72,9 @@ def parse_word_vectors(lines: DataFrame, dim: int = VECTOR_DIM) -> tuple[DataFra
     """
     parts = F.split(F.col("line"), " ", -1)
     nums = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(1)))
-    floats = F.transform(nums, lambda x: x.try_cast("float"))
+    # The cast alone would also take NaN, hexadecimal and suffixed numbers.
+    number = lambda x: F.when(x.rlike(DECIMAL), x.try_cast("float"))
+    floats = F.transform(nums, lambda x: F.when(F.abs(number(x)) < float("inf"), number(x)))
     parsed = lines.select("line_no", "line", F.get(parts, 0).alias("word"),
                           (F.size(parts) - 1).alias("_n"), floats.alias("vector"))
     ok = (~T.is_blank("line") & (F.col("_n") == dim)

@@ -15,7 +15,8 @@ from crisisflow.plans.post_reports import (CLASS_BALANCE_SQL, CLASS_CORPUS_SQL,
                                            KEYWORD_MATCH_SQL, KEYWORD_TARGET_RATES_SQL,
                                            LENGTH_QUARTILES_SQL, LONGEST_TEXT_SQL,
                                            MIN_WORDS_FILTER_SQL, MISSING_VALUE_NORMALIZE_SQL,
-                                           REGEX_TOKENS_SQL, ROW_COUNTS_SQL, WORD_COUNT_SQL)
+                                           REGEX_TOKENS_SQL, REPEATED_TEXT_AUDIT_SQL,
+                                           ROW_COUNTS_SQL, WORD_COUNT_SQL)
 from crisisflow.plans.status_reports import (APPROX_TOP_KEYWORDS_SQL, ARRIVAL_LAG_PROFILE_SQL,
                                              KEYWORD_MENTIONS_SLICE_SQL, KEYWORD_WINDOW_COUNTS_SQL,
                                              LANGUAGE_FILTER_SQL, LOCATION_BURST_ALERTS_SQL,
@@ -67,6 +68,7 @@ EXPECTED_SQL: dict[str, str] = {
     "min_words_filter": MIN_WORDS_FILTER_SQL,
     "missing_value_normalize": MISSING_VALUE_NORMALIZE_SQL,
     "regex_tokens": REGEX_TOKENS_SQL,
+    "repeated_text_audit": REPEATED_TEXT_AUDIT_SQL,
     "row_counts": ROW_COUNTS_SQL,
     "word_count": WORD_COUNT_SQL,
     "record_first_only": RECORD_FIRST_ONLY_SQL,

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from crisisflow.operators import features as FT
 from crisisflow.operators import posts as P
+from crisisflow.operators.similar_words import mean_vectors, most_similar_words
 from crisisflow.plans.post_reports import both_files_distinct, labelled_distinct, longest_text
 from crisisflow.session import (fingerprint, fresh_path, input_signature, path_exists, publish,
                                 work_path)
-from crisisflow.sources.tables import LABELLED_POSTS, WORD_VECTOR_LINES, read_table, table_path
+from crisisflow.sources.keywords import load_keyword_list
+from crisisflow.sources.tables import (LABELLED_POSTS, TRACKED_KEYWORDS, WORD_VECTOR_LINES, read_table,
+                                       table_path)
+from crisisflow.sources.text_lines import read_numbered_lines
 
 SEQUENCE_LENGTH = 100
 INDEX_VERSION = "index-v2"
@@ -65,6 +69,22 @@ def word_vector_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors
 
 
+def keyword_expansion(spark: SparkSession, data_dir: str, vectors_path: str, k: int = 10) -> DataFrame:
+    """Further words to track: the ``k`` nearest to each tracked keyword by
+    their pretrained vectors, which are read from a text file.
+
+    Rejected lines are written with their line_no under the shared folder.
+    """
+    vectors, rejects = FT.parse_word_vectors(read_numbered_lines(spark, vectors_path))
+    rejects.write.parquet(fresh_path(spark, "keyword_expansion", "rejects"))
+    path = fresh_path(spark, "keyword_expansion", "vectors")
+    vectors.select("word", "vector").write.parquet(path)
+    vectors = spark.read.parquet(path)
+    keywords = load_keyword_list(read_table(spark, data_dir, TRACKED_KEYWORDS, spread=False))
+    tracked = keywords.select(F.explode("terms").alias("word")).distinct()
+    return most_similar_words(mean_vectors(keywords, vectors), vectors.join(tracked, "word", "left_anti"), k)
+
+
 def embedding_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pretrained vectors aligned with word ids; zeros for padding and misses."""
     vectors, _ = word_vectors(spark, data_dir)

@@ -14,7 +14,7 @@ from crisisflow.operators import posts as P
 from crisisflow.operators.matching import match_keywords
 from crisisflow.operators.quantiles import quantiles
 from crisisflow.operators.topk import top_k_per_group
-from crisisflow.sources.keywords import load_keyword_list
+from crisisflow.sources.keywords import load_keyword_list, read_keyword_file, write_keyword_file
 from crisisflow.sources.tables import (LABELLED_POSTS, TRACKED_KEYWORDS, UNLABELLED_POSTS,
                                        read_table)
 
@@ -143,7 +143,7 @@ def length_histogram(spark: SparkSession, data_dir: str, bins: int | None = None
     """Histogram of word counts before short posts are dropped.
 
     Default bin count: min(50, ceil((hi - lo) / (2 IQR n^(-1/3)))), or
-    ceil(sqrt(n)) when the IQR is 0, at least 1.
+    floor(sqrt(n)) when the IQR is 0, at least 1.
     """
     wc = _word_counts(spark, data_dir)
     stats = wc.agg(F.min("n_words").alias("lo"), F.max("n_words").alias("hi"),
@@ -158,7 +158,7 @@ def length_histogram(spark: SparkSession, data_dir: str, bins: int | None = None
             width = 2 * iqr * n ** (-1.0 / 3.0)
             bins = min(50, math.ceil((hi - lo) / width)) if hi > lo else 1
         else:
-            bins = min(50, math.ceil(math.sqrt(n)))
+            bins = min(50, math.isqrt(n))
         bins = max(1, int(bins))
     w = (hi - lo) / bins if hi > lo else 1.0
     b = F.when(F.lit(hi == lo), F.lit(1)).otherwise(
@@ -224,9 +224,38 @@ def distinct_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy("raw"))
 
 
+def tracking_list_update(spark: SparkSession, data_dir: str, list_path: str, new_path: str) -> DataFrame:
+    """Derive a new keyword file from the labelled posts, and report which
+    stored values are added, dropped or kept, with the posts that carry them.
+
+    Reads the list in use from ``list_path`` and writes the new one to
+    ``new_path``, which must not exist yet.
+    """
+    new = distinct_keywords(spark, data_dir).select("raw", "posts")
+    write_keyword_file(new, new_path)
+    old = read_keyword_file(spark, list_path).withColumn("tracked", F.lit(True))
+    change = (F.when(F.col("tracked").isNull(), "added").when(F.col("posts").isNull(), "dropped").otherwise("kept"))
+    return new.join(old, "raw", "full").select("raw", change.alias("change"), F.coalesce("posts", F.lit(0)).alias("posts"))
+
+
+def repeated_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts that recur under several ids, compared without case, links and
+    spacing: how many posts share them, and whether their labels conflict or
+    they lie on both sides of the holdout split."""
+    posts = P.holdout_split(labelled(spark, data_dir).select("id", "text", "target").distinct())
+    counted = lambda c: F.count(F.when(c, 1))
+    forms = (posts.groupBy(T.common_form("text").alias("form"))
+             .agg(F.count(F.lit(1)).alias("posts"), counted(F.col("target") == 1).alias("positives"),
+                  counted(F.col("split") == "train").alias("train"), counted(F.col("split") == "test").alias("test")))
+    return forms.where((F.col("form") != "") & (F.col("posts") > 1)).select(
+        "*", ((F.col("positives") > 0) & (F.col("positives") < F.col("posts"))).alias("conflict"),
+        ((F.col("train") > 0) & (F.col("test") > 0)).alias("leak"))
+
+
 def keyword_target_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts, positives and incident rate per decoded keyword."""
-    posts = labelled_distinct(spark, data_dir).withColumn("kw", P.decoded_keyword())
+    # Texts take no part, so they are neither read nor shuffled.
+    posts = labelled(spark, data_dir).select("id", "keyword", "target").distinct().withColumn("kw", P.decoded_keyword())
     return (posts.groupBy(F.col("kw").alias("keyword"))
             .agg(F.count(F.lit(1)).alias("posts"),
                  F.count(F.when(F.col("target") == 1, 1)).alias("positives"))
@@ -525,3 +554,17 @@ for _step in _MARKUP_STEPS:
 CLEAN_MARKUP_SQL = f"""
 SELECT id, {_markup} AS clean FROM {_DISTINCT_LABELLED}
 """
+
+# Texts shared by several ids once case, links and spacing are gone.
+REPEATED_TEXT_AUDIT_SQL = r"""
+WITH p AS (SELECT DISTINCT id, text, target,
+                  CASE WHEN CAST(('0x' || substr(md5('0:' || CAST(id AS VARCHAR)), 1, 8))::UBIGINT % 100 AS INTEGER) < 30
+                       THEN 'test' ELSE 'train' END AS split FROM labelled_posts),
+f AS (SELECT *, trim(regexp_replace(regexp_replace(lower(text),
+               'http[^\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x1C-\x1F]+', '', 'g'),
+               '[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g')) AS form FROM p)
+SELECT form, count(*) AS posts, count(*) FILTER (WHERE target = 1) AS positives,
+       count(*) FILTER (WHERE split = 'train') AS train, count(*) FILTER (WHERE split = 'test') AS test,
+       count(DISTINCT target) > 1 AS conflict, count(DISTINCT split) > 1 AS leak
+FROM f WHERE form <> '' GROUP BY form HAVING count(*) > 1
+"""
