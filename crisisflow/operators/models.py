@@ -9,20 +9,26 @@ training features.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crisisflow.functions.cleaning import keyword_text_column
 from crisisflow.functions.stopwords import english_stop_words
 from crisisflow.functions.text import WORD_CHAR
 from crisisflow.operators.evaluate import clipped_log_loss
+from crisisflow.session import fresh_path
 
 # Default tree settings: learning rate, depth, rows per leaf, candidate
 # features per split and row subsample; the tree count is a parameter.
@@ -83,6 +89,21 @@ def tree_pipeline(trees: int = DEFAULT_TREES, seed: int = MODEL_SEED,
     ])
 
 
+def fit_vocabulary(counter: CountVectorizer, terms: DataFrame) -> CountVectorizerModel:
+    """What ``counter.fit`` gives, but with equally frequent terms in code
+    point order.  Trees draw features by their number, so with an order that
+    changes from run to run, so would the model."""
+    column, least = counter.getInputCol(), counter.getMinDF()
+    if least < 1:
+        least *= terms.count()
+    # A term's first occurrence in a post counts the post.
+    place = F.posexplode(F.transform(column, lambda term, place: F.struct(term.alias("term"), (F.array_position(column, term) == place + 1).alias("first"))))
+    found = (terms.select(place.alias("place", "found")).groupBy("found.term")
+             .agg(F.count(F.lit(1)).alias("n"), F.count_if("found.first").alias("posts")).where(F.col("posts") >= least)
+             .orderBy(F.desc("n"), "term").limit(counter.getVocabSize()))
+    return CountVectorizerModel.from_vocabulary([r.term for r in found.select("term").collect()], column, counter.getOutputCol())
+
+
 def fit_tree_pipeline(rows: DataFrame, trees: int = DEFAULT_TREES, seed: int = MODEL_SEED,
                       label_col: str = "target", **overrides) -> PipelineModel:
     """Fit ``tree_pipeline`` stage by stage, caching the featurized rows.
@@ -94,7 +115,7 @@ def fit_tree_pipeline(rows: DataFrame, trees: int = DEFAULT_TREES, seed: int = M
     cleaner, tokenizer, counter, booster = tree_pipeline(trees, seed, label_col, **overrides).getStages()
     terms = tokenizer.transform(cleaner.transform(rows)).select(label_col, "terms").cache()
     try:
-        counts = counter.fit(terms)
+        counts = fit_vocabulary(counter, terms)
         feats = counts.transform(terms).select(label_col, "features").cache()
         try:
             trees_model = booster.fit(feats)
@@ -126,31 +147,79 @@ def vocabulary(model: PipelineModel) -> list[str]:
     return list(model.stages[2].vocabulary)
 
 
+@dataclass(frozen=True)
+class PackedTrees:
+    """All nodes of an ensemble in arrays.  A leaf has itself as both children."""
+
+    used: np.ndarray  # the features that any split looks at, sorted
+    feature: np.ndarray  # by node: the split's feature, as a place in `used`
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray  # by node: its prediction times the tree's weight
+    roots: np.ndarray
+    depth: int
+
+
+def pack_trees(model: PipelineModel) -> PackedTrees:
+    """The trees of a fitted pipeline, from the node table that MLlib saves."""
+    gbt, spark = tree_stage(model), SparkSession.getActiveSession()
+    path = fresh_path(spark, "packed_trees")
+    gbt.write().save(path)
+    split = F.col("nodeData.split")
+    nodes = spark.read.parquet(f"{path}/data").select(
+        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild",
+        split["featureIndex"].alias("feature"), F.get(split["leftCategoriesOrThreshold"], F.lit(0)).alias("threshold"),
+    ).toPandas().sort_values(["treeID", "id"])
+    tree, own = nodes["treeID"].to_numpy(), np.arange(len(nodes))
+    roots = np.flatnonzero(nodes["id"].to_numpy() == 0)
+    leaf = nodes["leftChild"].to_numpy() < 0
+    used, feature = np.unique(np.where(leaf, -1, nodes["feature"].to_numpy()), return_inverse=True)
+    child = lambda side: np.where(leaf, own, roots[tree] + nodes[side].to_numpy())
+    return PackedTrees(used, feature, np.where(leaf, 0.0, nodes["threshold"].to_numpy(float)), child("leftChild"), child("rightChild"),
+                       nodes["prediction"].to_numpy() * np.array(gbt.treeWeights)[tree], roots, gbt.getMaxDepth())
+
+
 def staged_probabilities(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
     """(keep..., probs): the probability of class 1 after each boosting step.
 
-    Each tree is applied as its own MLlib model and the margins are summed
-    with the ensemble's tree weights, so every prefix of the ensemble is
-    scored in a single pass over the rows.
+    All trees are walked together, one level at a time, for many rows at once,
+    so the plan has the same size for any number of trees.
     """
-    features = model.stages[0].transform(rows)
-    for stage in model.stages[1:-1]:
+    features = rows
+    for stage in model.stages[:-1]:
         features = stage.transform(features)
-    gbt = tree_stage(model)
-    weights = list(gbt.treeWeights)
-    df = features.select(*keep, "features")
-    names = []
-    for i, tree in enumerate(gbt.trees):
-        name = f"_tree{i}"
-        tree.setFeaturesCol("features").setPredictionCol(name)
-        df = tree.transform(df)
-        names.append(name)
-    contrib = F.array(*[F.col(n) * F.lit(w) for n, w in zip(names, weights)])
-    # margin after step k is the sum of the first k weighted tree outputs
-    margins = F.transform(F.sequence(F.lit(1), F.lit(len(names))),
-                          lambda k: F.aggregate(F.slice(contrib, 1, k), F.lit(0.0), lambda a, x: a + x))
-    probs = F.transform(margins, lambda m: 1 / (1 + F.exp(-2 * m)))
-    return df.select(*keep, probs.alias("probs"))
+    vector = F.unwrap_udt("features")
+    # A dense vector has values for all places.
+    indices = F.coalesce(vector["indices"], F.transform(vector["values"], lambda _, place: place))
+    inputs = features.select(*keep, indices.alias("indices"), vector["values"].alias("values"))
+    trees = pack_trees(model)
+    used, feature, threshold, left, right, value = trees.used, trees.feature, trees.threshold, trees.left, trees.right, trees.value
+    roots, depth, cells = trees.roots, trees.depth, 1 << 22
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = max(1, cells // (len(used) + len(roots)))
+        for batch in batches:
+            for start in range(0, batch.num_rows, size):
+                part = batch.slice(start, size)
+                places, values = part.column(part.num_columns - 2), part.column(part.num_columns - 1)
+                row = np.repeat(np.arange(len(part)), places.value_lengths().to_numpy())
+                index = places.flatten().to_numpy()
+                column = np.minimum(np.searchsorted(used, index), len(used) - 1)
+                seen = used[column] == index
+                table = np.zeros((len(part), len(used)))
+                table[row[seen], column[seen]] = values.flatten().to_numpy()[seen]
+                node = np.repeat(roots[None, :], len(part), axis=0)
+                for _ in range(depth):
+                    goes_left = np.take_along_axis(table, feature[node], 1) <= threshold[node]
+                    node = np.where(goes_left, left[node], right[node])
+                margins = value[node].cumsum(1)
+                steps = pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * len(roots), margins.ravel())
+                yield pa.RecordBatch.from_arrays([*part.columns[:-2], steps], names=[*keep, "margins"])
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in inputs.select(*keep).schema.fields)
+    return inputs.mapInArrow(walk, f"{schema}, margins array<double>").select(
+        *keep, F.transform("margins", lambda m: 1 / (1 + F.exp(-2 * m))).alias("probs"))
 
 
 def staged_quality(staged: DataFrame, group_col: str, label_col: str = "target") -> DataFrame:

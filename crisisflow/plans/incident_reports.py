@@ -18,20 +18,13 @@ from crisisflow.operators.sessions import session_starts, time_slot
 from crisisflow.plans.feature_jobs import _INDEX_TOKENS, word_index
 from crisisflow.plans.status_reports import (_PARSED_STATUSES, _WS_CLASS, feed_keywords, feed_statuses,
                                              keyword_matches)
-from crisisflow.session import fresh_path
+from crisisflow.session import written
 from crisisflow.sources.tables import ALERT_LOG, read_table
 
 DEFAULT_GAP = timedelta(hours=1)
 _INCIDENT = ["keyword", "place", "session_start"]
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate table once, so what follows doesn't parse the payloads again."""
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _incident_statuses(spark: SparkSession, data_dir: str, gap: timedelta) -> DataFrame:
     """(keyword, place, slot, status_id, user_id, created_at, received_at) of
     the statuses that can belong to an incident, once for each keyword."""
@@ -41,7 +34,7 @@ def _incident_statuses(spark: SparkSession, data_dir: str, gap: timedelta) -> Da
     placed = (statuses.withColumn("location", T.place_name("location"))
               .where(F.col("location") != ""))
     matches = keyword_matches(placed, feed_keywords(spark, data_dir), carry=carry)
-    return _written(matches.select("keyword", F.col("location").alias("place"), time_slot("created_at", gap).alias("slot"),
+    return written(matches.select("keyword", F.col("location").alias("place"), time_slot("created_at", gap).alias("slot"),
                                    "status_id", "user_id", "created_at", "received_at"), "incident_statuses")
 
 
@@ -76,7 +69,7 @@ def incident_alert_delay(spark: SparkSession, data_dir: str, gap: timedelta = DE
     Incidents without any alert stay, with no delay.
     """
     statuses = _with_incidents(_incident_statuses(spark, data_dir, gap), gap)
-    statuses = _written(statuses.join(first_alerts(spark, data_dir), "status_id", "left"), "alerted_statuses")
+    statuses = written(statuses.join(first_alerts(spark, data_dir), "status_id", "left"), "alerted_statuses")
     incidents = statuses.groupBy(*_INCIDENT).agg(
         F.count(F.lit(1)).alias("posts"), F.count("alerted_at").alias("alerted"), F.min("alerted_at").alias("first_alert"))
     # Only statuses of incidents with an alert are compared with its time.
@@ -97,7 +90,7 @@ def alert_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     since = lambda at: F.unix_micros("alerted_at") - F.unix_micros(at)
     seconds = lambda c: (F.col(c) / F.lit(1e6)).alias(c)
     matched = F.col("created_at").isNotNull()
-    alerts = _written(first_alerts(spark, data_dir).join(statuses, "status_id", "left").select(
+    alerts = written(first_alerts(spark, data_dir).join(statuses, "status_id", "left").select(
         utc_hour("alerted_at").alias("hour"), F.when(matched, since("created_at")).alias("delay"),
         F.when(matched, since("received_at")).alias("service_delay")), "alert_delays")
     hours = alerts.groupBy("hour").agg(
@@ -113,7 +106,7 @@ def live_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     training posts never used, and how many statuses have no known word."""
     statuses = feed_statuses(spark, data_dir, ["lang", "text", "created_at"]).where(
         (F.col("lang") == "en") & F.col("created_at").isNotNull())
-    statuses = _written(statuses.select("status_id", "text", utc_date("created_at").alias("day")), "daily_statuses")
+    statuses = written(statuses.select("status_id", "text", utc_date("created_at").alias("day")), "daily_statuses")
     hit = keyword_matches(statuses, feed_keywords(spark, data_dir)).select("status_id").distinct()
     words = (statuses.join(hit, "status_id", "left_semi")
              .select("status_id", "day", F.explode_outer(T.index_tokens("text")).alias("word"))

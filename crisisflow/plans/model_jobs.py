@@ -20,10 +20,10 @@ from crisisflow.operators import models as M
 from crisisflow.operators import posts as P
 from crisisflow.plans.post_reports import labelled_distinct, unlabelled
 from crisisflow.session import (fingerprint, fresh_path, input_signature, path_exists, publish,
-                                work_path)
+                                work_path, written)
 from crisisflow.sources.tables import LABELLED_POSTS, table_path
 
-MODEL_VERSION = "trees-v1"
+MODEL_VERSION = "trees-v3"
 
 
 def _abs(data_dir: str) -> str:
@@ -40,6 +40,12 @@ def training_rows(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFram
     return P.holdout_split(kept, seed=seed).select(*P.POST_COLUMNS, "bucket", "split")
 
 
+def dealt(rows: DataFrame) -> DataFrame:
+    """Training rows spread over the cluster by id and in its order, as
+    boosting draws its samples by place: equal rows give equal models."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "id").sortWithinPartitions("id")
+
+
 def tree_model_path(spark: SparkSession, data_dir: str, trees: int) -> str:
     return work_path(spark, "models", "boosted_trees",
                      fingerprint(MODEL_VERSION, _abs(data_dir), trees, M.MODEL_SEED))
@@ -52,9 +58,7 @@ def fit_tree_model(spark: SparkSession, data_dir: str, trees: int = M.DEFAULT_TR
     if path_exists(spark, f"{path}/metadata"):
         return PipelineModel.load(path)
     rows = rows if rows is not None else training_rows(spark, data_dir)
-    train = rows.where(F.col("split") == "train").repartition(
-        spark.sparkContext.defaultParallelism)
-    model = M.fit_tree_pipeline(train, trees)
+    model = M.fit_tree_pipeline(dealt(rows.where(F.col("split") == "train")), trees)
     publish(spark, lambda folder: model.write().save(folder), path)
     return PipelineModel.load(path)
 
@@ -81,9 +85,9 @@ def train_boosted_trees(spark: SparkSession, data_dir: str,
     Saves the fitted pipeline (cleaner, vocabulary, trees) and writes the
     metrics and the test confusion matrix next to it.
     """
-    rows = training_rows(spark, data_dir).cache()
+    rows = written(training_rows(spark, data_dir), "training_rows")
     model = fit_tree_model(spark, data_dir, trees, rows)
-    scored = M.score(model, rows, ["id", "target", "split"]).cache()
+    scored = written(M.score(model, rows, ["id", "target", "split"]), "training_scores")
     quality = _split_quality(scored)
     out = tree_model_path(spark, data_dir, trees) + "_report"
     quality.write.mode("overwrite").parquet(f"{out}/metrics")
@@ -144,8 +148,7 @@ def _selection_model(spark: SparkSession, data_dir: str, trees: int,
                      fingerprint(MODEL_VERSION, _abs(data_dir), trees, M.MODEL_SEED))
     if path_exists(spark, f"{path}/metadata"):
         return PipelineModel.load(path)
-    fit = rows.where(F.col("role") == "fit").repartition(spark.sparkContext.defaultParallelism)
-    model = M.fit_tree_pipeline(fit, trees)
+    model = M.fit_tree_pipeline(dealt(rows.where(F.col("role") == "fit")), trees)
     publish(spark, lambda folder: model.write().save(folder), path)
     return PipelineModel.load(path)
 
@@ -159,7 +162,7 @@ def best_model(spark: SparkSession, data_dir: str,
     trees of the largest candidate are the k-tree candidate: one fit scores
     every candidate.
     """
-    rows = _selection_rows(spark, data_dir).cache()
+    rows = written(_selection_rows(spark, data_dir), "selection_rows")
     model = _selection_model(spark, data_dir, max(candidates), rows)
     staged = M.staged_probabilities(model, rows, ["role", "target"])
     quality = {(r["step"], r["role"]): r["loss"]
@@ -169,9 +172,7 @@ def best_model(spark: SparkSession, data_dir: str,
     if candidates[best] == max(candidates):
         chosen = model
     else:
-        chosen = M.fit_tree_pipeline(
-            rows.where(F.col("role") == "fit").repartition(spark.sparkContext.defaultParallelism),
-            candidates[best])
+        chosen = M.fit_tree_pipeline(dealt(rows.where(F.col("role") == "fit")), candidates[best])
     chosen.write().overwrite().save(work_path(
         spark, "models", "best", fingerprint(MODEL_VERSION, _abs(data_dir), candidates)))
     return spark.createDataFrame(
@@ -181,7 +182,7 @@ def best_model(spark: SparkSession, data_dir: str,
 
 def training_curve(spark: SparkSession, data_dir: str, trees: int = 40) -> DataFrame:
     """Loss and accuracy after each boosting step, for fit and validation rows."""
-    rows = _selection_rows(spark, data_dir).cache()
+    rows = written(_selection_rows(spark, data_dir), "selection_rows")
     model = _selection_model(spark, data_dir, trees, rows)
     staged = M.staged_probabilities(model, rows, ["role", "target"])
     q = M.staged_quality(staged, "role")

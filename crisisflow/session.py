@@ -76,6 +76,14 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
+def written(df: DataFrame, *name: str) -> DataFrame:
+    """``df`` as a table under the shared folder.  What follows reads the
+    table, so nothing is computed twice and a lost executor costs little."""
+    path = fresh_path(df.sparkSession, *name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def fingerprint(*values: object) -> str:
     """Short stable digest of the inputs and parameters of a saved artifact."""
     text = "\x1f".join(str(v) for v in values)

@@ -66,3 +66,41 @@ def test_word2vec_vectors_and_documents(spark, folder):
     assert vecs.where(F.col("count") < 5).count() == 0
     docs = neural_jobs.word2vec_document_vectors(spark, folder)
     assert docs.where(F.size("doc_vector") != 10).count() == 0
+
+
+def log_loss(scored, role):
+    p = F.least(F.greatest("probability", F.lit(1e-7)), F.lit(1 - 1e-7))
+    return scored.where(F.col("role") == role).agg(F.avg(-F.when(F.col("target") == 1, F.log(p)).otherwise(F.log(1 - p)))).first()[0]
+
+
+def test_best_model_equals_separate_fits(spark, folder):
+    from crisisflow.operators import models as M
+    candidates = (1, 4, 2)
+    rows = model_jobs._selection_rows(spark, folder)
+    losses = []
+    for trees in candidates:
+        fitted = M.fit_tree_pipeline(model_jobs.dealt(rows.where("role = 'fit'")), trees)
+        losses.append(log_loss(M.score(fitted, rows, ["role", "target"]), "validation"))
+    found = model_jobs.best_model(spark, folder, candidates).orderBy("candidate").collect()
+    assert [r.trees for r in found] == list(candidates)
+    assert [r.val_log_loss for r in found] == pytest.approx(losses)
+    assert [r.chosen for r in found] == [loss == min(losses) for loss in losses]
+    curve = {(r.step, r.split): r for r in model_jobs.training_curve(spark, folder, trees=4).collect()}
+    assert set(curve) == {(k, split) for k in range(1, 5) for split in ("train", "validation")}
+    assert [curve[k, "validation"].loss for k in candidates] == pytest.approx(losses)
+
+
+def test_staged_plans_do_not_grow_with_the_trees(spark, folder):
+    from crisisflow.operators import models as M
+    rows = model_jobs.training_rows(spark, folder).limit(50)
+    nodes = [M.staged_probabilities(M.fit_tree_pipeline(rows, trees), rows, ["id"])._jdf.queryExecution().optimizedPlan().toString().count("\n") for trees in (2, 9)]
+    assert nodes[0] == nodes[1]
+
+
+def test_comparison_equals_each_models_own_report(spark, folder):
+    found = {(r.model, r.split): r for r in neural_jobs.model_comparison(spark, folder, trees=5, iterations=20).collect()}
+    for model, report in (("trees", model_jobs.train_boosted_trees(spark, folder, trees=5)), ("network", neural_jobs.train_neural_classifier(spark, folder, iterations=20))):
+        for own in report.collect():
+            row = found[model, own.split]
+            assert (row.n, row.accuracy, row.precision, row.recall, row.f1) == (own.n, own.accuracy, own.precision, own.recall, own.f1)
+    assert len(found) == 4
