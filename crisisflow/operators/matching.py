@@ -4,17 +4,15 @@ occurs among the post's tokens, in any order and position.
 ``match_keywords`` is the batch form: distinct tokens are exploded and joined
 to the (term -> keyword) table, which is broadcast after a size check, and
 only matching (post, keyword, term) rows are shuffled to count terms.
-``keywords_matched_inline`` is the stateless per-row form used on streams,
-which ships the keyword list with the tasks.
+``matched_keywords`` is the stateless form, which also works on streams.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
+from crisisflow.functions import text as T
 from crisisflow.session import bounded_broadcast
 
 
@@ -51,35 +49,23 @@ def first_keyword(posts: DataFrame, id_cols: list[str], tokens_col: str,
     return m.groupBy(*id_cols).agg(F.min("keyword").alias("keyword"))
 
 
-def collect_keyword_rows(keywords: DataFrame) -> list[tuple[str, list[str]]]:
-    """The tracked keyword list as (keyword, distinct terms) pairs."""
-    rows = (keywords.select("keyword", F.array_distinct("terms").alias("terms"))
-            .where(F.size("terms") > 0).distinct().collect())
-    return sorted((r["keyword"], list(r["terms"])) for r in rows)
+def matched_keywords(posts: DataFrame, tokens_col: str, keywords: DataFrame) -> DataFrame:
+    """``posts`` with a row for each keyword that its tokens match, in column
+    ``keyword``; other posts are left out.
 
-
-def keywords_matched_inline(tokens: Column, keyword_rows: list[tuple[str, list[str]]]) -> Column:
-    """ARRAY<STRING> of the keywords whose terms all occur in ``tokens``,
-    in code-point order.
-
-    Each distinct token is looked up once among the keywords' terms, and a
-    keyword matches when as many of its terms are found as it has, so the cost
-    of a post does not depend on the length of the list.
+    Every keyword is looked up by its longest term alone, so a match is found
+    in one join, without counting.  That needs no state and works on streams.
     """
-    sizes = {k: len(set(terms)) for k, terms in keyword_rows}
-    by_term: dict[str, list[str]] = {}
-    for keyword, terms in keyword_rows:
-        for term in set(terms):
-            by_term.setdefault(term, []).append(keyword)
-
-    def matched(posts: pd.Series) -> pd.Series:
-        def of(post):
-            found: dict[str, int] = {}
-            for term in set(post if post is not None else ()):
-                for keyword in by_term.get(term, ()):
-                    found[keyword] = found.get(keyword, 0) + 1
-            return sorted(k for k, n in found.items() if n == sizes[k])
-        return posts.map(of)
-
-    # Not copied into pushed-down filters, where Python functions cannot run.
-    return F.pandas_udf(matched, ArrayType(StringType())).asNondeterministic()(tokens)
+    looked_up = keywords.select("keyword", F.array_distinct("terms").alias("_terms")).where(F.size("_terms") > 0).distinct().select(
+        "keyword", "_terms", F.array_max(F.transform("_terms", lambda t: F.struct(F.length(t).alias("n"), t.alias("term"))))["term"].alias("_term"))
+    tokens = posts.withColumn("_term", F.explode(F.array_distinct(tokens_col)))
+    return (tokens.join(bounded_broadcast(looked_up), "_term")
+            .where(F.size(F.array_except("_terms", tokens_col)) == 0).drop("_term", "_terms"))
+
+
+def with_first_keyword(posts: DataFrame, text_col: str, keywords: DataFrame, out_col: str = "keyword") -> DataFrame:
+    """Add the first keyword, in code-point order, that each text matches, or NULL."""
+    texts = posts.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
+    first = (matched_keywords(texts.withColumn("_tokens", T.regex_tokens("_text")), "_tokens", keywords)
+             .groupBy("_text").agg(F.min("keyword").alias(out_col)))
+    return posts.join(first, F.col(text_col) == F.col("_text"), "left").drop("_text")

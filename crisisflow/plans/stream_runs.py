@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 
 from crisisflow.operators import models as M
 from crisisflow.plans.model_jobs import fit_tree_model
-from crisisflow.session import fresh_path
+from crisisflow.plans.status_reports import feed_statuses
+from crisisflow.session import fresh_path, written
 from crisisflow.sources.keywords import load_keyword_list
-from crisisflow.sources.tables import STATUS_RAW, TRACKED_KEYWORDS, WIRE_CHUNKS, read_table, table_path
+from crisisflow.sources.tables import (STATUS_LABELS, STATUS_RAW, TRACKED_KEYWORDS, WIRE_CHUNKS, read_table,
+                                       table_path)
 from crisisflow.streaming import jobs as J
 from crisisflow.streaming.common import read_batches
 
 
-def _keyword_rows(spark: SparkSession, data_dir: str):
-    return J.keyword_rows_for(load_keyword_list(read_table(spark, data_dir, TRACKED_KEYWORDS, spread=False)))
+def _keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_keyword_list(read_table(spark, data_dir, TRACKED_KEYWORDS, spread=False))
 
 
 def stream_clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,7 @@ def live_alert_stream(spark: SparkSession, data_dir: str, threshold: float = 0.5
     model = fit_tree_model(spark, data_dir, trees)
     out = fresh_path(spark, "live_alert_stream")
     J.live_alert_stream(spark, table_path(data_dir, STATUS_RAW), out, model,
-                        _keyword_rows(spark, data_dir), threshold)
+                        _keywords(spark, data_dir), threshold)
     alerts = read_batches(spark, f"{out}/alerts")
     if alerts is None:
         return spark.createDataFrame(
@@ -52,11 +54,46 @@ def live_alert_stream(spark: SparkSession, data_dir: str, threshold: float = 0.5
     return alerts.drop("batch_id")
 
 
+def wire_alert_stream(spark: SparkSession, data_dir: str, text_path: str, threshold: float = 0.5,
+                      trees: int = M.DEFAULT_TREES) -> DataFrame:
+    """Alert lines for the likely disasters in the producer's text files."""
+    out = fresh_path(spark, "wire_alert_stream")
+    J.wire_alert_stream(spark, text_path, out, fit_tree_model(spark, data_dir, trees), _keywords(spark, data_dir), threshold)
+    alerts = read_batches(spark, f"{out}/alerts")
+    if alerts is None:
+        return spark.createDataFrame([], "record STRING, probability DOUBLE, line STRING")
+    return alerts.select("record", "probability", "line")
+
+
+def live_alert_quality(spark: SparkSession, data_dir: str, trees: int = M.DEFAULT_TREES,
+                       thresholds: tuple[float, ...] = tuple(k / 10 for k in range(1, 10))) -> DataFrame:
+    """How many labelled incidents the live alert job finds and misses at each
+    threshold.  Statuses that it never scores count as missed."""
+    labels = read_table(spark, data_dir, STATUS_LABELS).distinct()
+    accepted = feed_statuses(spark, data_dir, ["received_at"]).select("status_id")
+    scored = live_alert_stream(spark, data_dir, 0.0, trees).select("status_id", "probability")
+    # The scores decide only through the number of thresholds that they reach.
+    reached = F.size(F.filter(F.array(*map(F.lit, thresholds)), lambda t: F.col("probability") >= t))
+    counts = written(labels.join(accepted, "status_id").join(scored, "status_id", "left")
+                     .groupBy(F.greatest(reached, F.lit(0)).alias("reached"), "target").agg(F.count(F.lit(1)).alias("n")), "alert_quality")
+    total = counts.agg(*(F.coalesce(F.sum(F.when(c, F.col("n"))), F.lit(0)).alias(name) for name, c in (("n", F.lit(True)), ("positives", F.col("target") == 1)))).first()
+    rows = [(float(t), k) for k, t in enumerate(sorted(thresholds), 1)]
+    grid = spark.createDataFrame(rows, "threshold DOUBLE, least INT")
+    flagged = counts.select("target", F.col("n").alias("hits"), F.explode(F.sequence(F.lit(0), "reached")).alias("least"))
+    sums = grid.join(flagged, "least", "left").groupBy("threshold").agg(
+        *(F.coalesce(F.sum(F.when(F.col("target") == k, F.col("hits"))), F.lit(0)).alias(name) for name, k in (("tp", 1), ("fp", 0))))
+    tp, fp, missed = F.col("tp"), F.col("fp"), F.lit(total.positives) - F.col("tp")
+    ratio = lambda a, b: F.coalesce(F.try_divide(a, b), F.lit(0.0))
+    return sums.select("threshold", F.lit(total.n).cast("long").alias("n"), F.lit(total.positives).cast("long").alias("positives"), "tp", "fp",
+                       missed.cast("long").alias("missed"), ratio(tp, tp + fp).alias("precision"), ratio(tp, tp + missed).alias("recall"),
+                       ratio(2 * tp, 2 * tp + fp + missed).alias("f1"))
+
+
 def _scored_records(spark: SparkSession, data_dir: str, trees: int) -> DataFrame:
     model = fit_tree_model(spark, data_dir, trees)
     out = fresh_path(spark, "wire_stream_score")
     J.wire_stream_score(spark, table_path(data_dir, WIRE_CHUNKS), out, model,
-                        _keyword_rows(spark, data_dir))
+                        _keywords(spark, data_dir))
     return read_batches(spark, f"{out}/records").drop("batch_id")
 
 
@@ -78,7 +115,7 @@ def keyword_window_counts(spark: SparkSession, data_dir: str, lateness: str = J.
     """Hourly English statuses per tracked keyword, counted on the stream."""
     out = fresh_path(spark, "keyword_window_counts")
     J.keyword_window_counts(spark, table_path(data_dir, STATUS_RAW), out,
-                            _keyword_rows(spark, data_dir), lateness)
+                            _keywords(spark, data_dir), lateness)
     return J.final_window_counts(spark, out)
 
 
@@ -87,5 +124,5 @@ def location_burst_stream(spark: SparkSession, data_dir: str, min_posts: int = 2
     """Places with a burst of incident statuses within an hour, on the stream."""
     out = fresh_path(spark, "location_burst_stream")
     J.location_burst_stream(spark, table_path(data_dir, STATUS_RAW), out,
-                            _keyword_rows(spark, data_dir), lateness)
+                            _keywords(spark, data_dir), lateness)
     return J.final_location_bursts(spark, out, min_posts)

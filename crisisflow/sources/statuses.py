@@ -47,6 +47,8 @@ def parse_status_payloads(raw: DataFrame, payload_col: str = "payload") -> DataF
     JSON object, 'notice' for limit/delete notices without text, and
     'no_text' for other objects without a usable text.
     """
+    # An object may repeat a key; the last value counts.
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     payload = F.col(payload_col)
     # The parser ignores what follows a value, so the payload is read as the
     # first element of an array that must go on with the end mark.
@@ -54,7 +56,9 @@ def parse_status_payloads(raw: DataFrame, payload_col: str = "payload") -> DataF
         "_v", F.expr("CASE WHEN try_variant_get(_a, '$[1]', 'string') = '~end~' THEN try_variant_get(_a, '$[0]', 'variant') END"))
     is_object = F.col("_v").isNotNull() & payload.rlike(r"^\s*\{")
     text = F.coalesce(_typed("$.extended_tweet.full_text", "string", "STRING"), _typed("$.text", "string", "STRING"))
-    status_id = _typed("$.id", "bigint", "BIGINT")
+    # Any number without a fraction is an id, however it is written.
+    number = _typed("$.id", "decimal(38,9)", "(BIGINT|DOUBLE|DECIMAL.*)")
+    status_id = F.when(number == F.floor(number), _get("$.id", "bigint"))
     notice = _get("$.limit", "variant").isNotNull() | _get("$.delete", "variant").isNotNull()
     reason = (F.when(~is_object, F.lit(REASON_MALFORMED))
               .when(text.isNull() & notice, F.lit(REASON_NOTICE))

@@ -1,21 +1,21 @@
 """Shared pieces of the streaming jobs: file sources, idempotent batch sinks
-and the arrival-bounded record of statuses already seen."""
+and the expiring memory of statuses already seen."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from crisisflow.functions.timeutc import utc_date
 from crisisflow.session import path_exists
 
-# How far back (in arrival time) a redelivered status is still recognised.
+# How long after its last arrival a redelivered status is still recognised.
 DEFAULT_LOOKBACK = timedelta(days=1)
-# Stated, because a batch without accepted statuses leaves no file to infer it from.
-SEEN_SCHEMA = "status_id BIGINT, received_at TIMESTAMP, batch_id INT, received_date DATE"
 
 
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -77,30 +77,36 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     return reader.option("basePath", path).parquet(path)
 
 
-def unseen_statuses(candidates: DataFrame, seen_path: str, batch_id: int,
-                    lookback: timedelta = DEFAULT_LOOKBACK) -> DataFrame:
-    """Drop candidates whose status_id an earlier batch already accepted.
+def first_arrivals(parsed: DataFrame, columns: list[str], lookback: timedelta = DEFAULT_LOOKBACK) -> DataFrame:
+    """The first delivery of each accepted status on a stream of parsed
+    payloads, and every reject: (``columns``..., reason, payload).
 
-    Earlier batches are written under ``seen_path`` partitioned by batch_id
-    and received_date; only partitions within ``lookback`` of this batch's
-    earliest arrival are read, which bounds the work and the state by arrival
-    time.  Batches at or after ``batch_id`` are ignored, so a replay of this
-    batch finds the same rows unseen and writes them again unchanged.
+    A status's key is remembered for ``lookback`` after it last arrived, on
+    the clock of the stream, and then dropped by Spark's state store.  Of
+    several deliveries in one batch the lowest event_id counts.  Rows pass the
+    keyed step as JSON, so that it handles a number and a text only.
     """
-    spark = candidates.sparkSession
-    prior = read_batches(spark, seen_path, SEEN_SCHEMA)
-    if prior is None:
-        return candidates
-    window = F.make_dt_interval(secs=F.lit(lookback.total_seconds()))
-    since = candidates.agg(utc_date(F.min("received_at") - window)).first()[0]
-    if since is None:
-        return candidates
-    recent = prior.where((F.col("batch_id") < batch_id) & (F.col("received_date") >= F.lit(since)))
-    return candidates.join(recent.select("status_id"), "status_id", "left_anti")
-
-
-def record_seen(accepted: DataFrame, seen_path: str, batch_id: int) -> None:
-    """Remember this batch's accepted status ids by arrival date."""
-    write_batch(accepted.select("status_id", "received_at",
-                                utc_date("received_at").alias("received_date")),
-                seen_path, batch_id, ["received_date"])
+    fields = ["reason", "payload", *columns]
+    row = F.to_json(F.struct(*[F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in parsed.dtypes if c in fields]))
+    reject = F.col("reason").isNotNull()
+    keyed = parsed.withColumn("payload", F.when(reject, F.col("payload"))).select(
+        F.when(reject, F.concat(F.lit("reject "), "event_id")).otherwise(F.col("status_id").cast("string")).alias("key"), "event_id", row.alias("row"),
+        # The clock of the batch: no row is ever late, and the watermark only ends timeouts.
+        F.current_timestamp().alias("arrived")).withWatermark("arrived", "0 seconds")
+    milliseconds = max(1, lookback // timedelta(milliseconds=1))
+
+    def first(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        lowest = min((part["event_id"].iat[k], part["row"].iat[k]) for part in parts for k in [part["event_id"].to_numpy().argmin()])
+        if not state.exists:
+            yield pd.DataFrame({"row": [lowest[1]]})
+        if not key[0].startswith("reject "):
+            state.update((True,))
+            state.setTimeoutTimestamp(state.getCurrentProcessingTimeMs() + milliseconds)
+
+    found = keyed.groupBy("key").applyInPandasWithState(first, "row string", "seen boolean", "append", GroupStateTimeout.EventTimeTimeout)
+    types = {c: "bigint" if t == "timestamp" else t for c, t in parsed.dtypes}
+    values = found.select(F.from_json("row", ", ".join(f"{c} {types[c]}" for c in fields)).alias("v")).select("v.*")
+    return values.select(*[F.timestamp_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in parsed.dtypes if c in fields])

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from crisisflow.functions import text as T
 from crisisflow.operators import models as M
 from crisisflow.operators.alerts import alert_lines, alert_threshold
-from crisisflow.operators.matching import collect_keyword_rows, keywords_matched_inline
+from crisisflow.operators.matching import matched_keywords, with_first_keyword
 from crisisflow.sources import statuses as S
 from crisisflow.sources import wire as W
-from crisisflow.streaming.common import (DEFAULT_LOOKBACK, read_batches, record_seen, run_to_end,
-                                         table_stream, unseen_statuses, write_batch)
+from crisisflow.streaming.common import (DEFAULT_LOOKBACK, first_arrivals, read_batches, run_to_end,
+                                         table_stream, write_batch)
 
 DEFAULT_LATENESS = "24 hours"
 
@@ -61,12 +61,7 @@ def stream_clean_records(spark: SparkSession, lines_path: str, out_path: str,
     return run_to_end(writer, trigger)
 
 
-def _first_keyword(tokens, keyword_rows):
-    matched = keywords_matched_inline(tokens, keyword_rows)
-    return F.when(F.size(matched) > 0, F.array_min(matched))
-
-
-def score_records(batch: DataFrame, model: PipelineModel, keyword_rows) -> DataFrame:
+def score_records(batch: DataFrame, model: PipelineModel, keywords: DataFrame) -> DataFrame:
     """Every decoded record -> (chunk_id, pos, record, keyword, error,
     model_probability).
 
@@ -75,8 +70,7 @@ def score_records(batch: DataFrame, model: PipelineModel, keyword_rows) -> DataF
     without text and 'empty' when its model text has no vocabulary word;
     model_probability is the model's score whenever there is text.
     """
-    rec = W.decode_wire_lines(batch, keep_piece=True)
-    rec = rec.withColumn("matched", _first_keyword(T.regex_tokens("text"), keyword_rows))
+    rec = with_first_keyword(W.decode_wire_lines(batch, keep_piece=True), "text", keywords, "matched")
     feats = rec.select(
         "chunk_id", "pos", "piece", "matched",
         F.coalesce("matched", F.lit("none")).alias("keyword"),
@@ -92,7 +86,7 @@ def score_records(batch: DataFrame, model: PipelineModel, keyword_rows) -> DataF
 
 
 def wire_stream_score(spark: SparkSession, lines_path: str, out_path: str, model: PipelineModel,
-                      keyword_rows, trigger: str = "availableNow",
+                      keywords: DataFrame, trigger: str = "availableNow",
                       max_files_per_trigger: int | None = None,
                       source_format: str = "parquet", threshold: float = 0.5):
     """Score every decoded record of every wire line as it arrives.
@@ -107,7 +101,7 @@ def wire_stream_score(spark: SparkSession, lines_path: str, out_path: str, model
     lines = _wire_lines(spark, lines_path, max_files_per_trigger, source_format)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = score_records(batch, model, keyword_rows).cache()
+        rows = score_records(batch, model, keywords).cache()
         write_batch(rows, f"{out_path}/records", batch_id)
         write_batch(rows.where(F.col("error").isNotNull()), f"{out_path}/errors", batch_id)
         alerts = alert_threshold(rows.where(F.col("error").isNull()), threshold, "model_probability")
@@ -120,6 +114,33 @@ def wire_stream_score(spark: SparkSession, lines_path: str, out_path: str, model
     return run_to_end(writer, trigger)
 
 
+def wire_alert_stream(spark: SparkSession, text_path: str, out_path: str, model: PipelineModel,
+                      keywords: DataFrame, threshold: float = 0.5, trigger: str = "availableNow",
+                      max_files_per_trigger: int | None = None):
+    """Read raw producer output as it arrives, and write an alert line for each
+    record that is likely to report a disaster.
+
+    The text is cut at record markers, not at line breaks, so a record stays
+    whole wherever its post has one.  Alerts (record, probability, line) go to
+    ``out_path/alerts``, and the lines alone to the text files of
+    ``out_path/lines``.  Equal records are scored apart and get equal lines.
+    """
+    chunks = W.read_wire_text(spark, text_path, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    records = chunks.select(F.trim(F.regexp_replace("value", "\n", " ")).alias("record"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        texts = batch.select("record", W.record_fields(F.col("record"))[0]).where(F.col("text").isNotNull())
+        scored = model.transform(with_first_keyword(texts, "text", keywords).withColumn("keyword", F.coalesce("keyword", F.lit("none"))))
+        alerts = alert_threshold(scored.select("record", M.positive_probability().alias("probability")), threshold)
+        write_batch(alert_lines(alerts, "record"), f"{out_path}/alerts", batch_id)
+        lines = spark.read.schema("line STRING").parquet(f"{out_path}/alerts/batch_id={batch_id}")
+        lines.write.mode("overwrite").text(f"{out_path}/lines/batch_id={batch_id}")
+
+    writer = (records.writeStream.foreachBatch(handle)
+              .option("checkpointLocation", f"{out_path}/_checkpoint"))
+    return run_to_end(writer, trigger)
+
+
 # ---------------------------------------------------------- status payloads
 
 def status_stream_dedup(spark: SparkSession, raw_path: str, out_path: str,
@@ -127,30 +148,25 @@ def status_stream_dedup(spark: SparkSession, raw_path: str, out_path: str,
                         lookback: timedelta = DEFAULT_LOOKBACK):
     """Ingest status payloads into a typed table exactly once per status.
 
-    Each batch parses its payloads, keeps the lowest event_id per status,
-    drops statuses an earlier batch already stored (looking back ``lookback``
-    in arrival time), and writes the rest to ``out_path/statuses``; rejects
-    go to ``out_path/rejects``.
+    Payloads are parsed, and a keyed state that expires ``lookback`` after a
+    status last arrived lets its first delivery through.  Statuses are written
+    to ``out_path/statuses`` and rejects to ``out_path/rejects``.
     """
-    raw = table_stream(spark, raw_path, max_files_per_trigger)
+    parsed = first_arrivals(S.parse_status_payloads(table_stream(spark, raw_path, max_files_per_trigger)), S.STATUS_COLUMNS, lookback)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = S.parse_status_payloads(batch).cache()
-        write_batch(S.status_rejects(parsed), f"{out_path}/rejects", batch_id)
-        firsts = S.first_deliveries(S.accepted_deliveries(parsed))
-        new = unseen_statuses(firsts, f"{out_path}/_seen", batch_id, lookback).cache()
-        write_batch(new.select(*S.STATUS_COLUMNS), f"{out_path}/statuses", batch_id)
-        record_seen(new, f"{out_path}/_seen", batch_id)
-        new.unpersist()
-        parsed.unpersist()
-
-    writer = (raw.writeStream.foreachBatch(handle)
+        batch = batch.persist()
+        write_batch(S.status_rejects(batch), f"{out_path}/rejects", batch_id)
+        write_batch(S.accepted_deliveries(batch).select(*S.STATUS_COLUMNS), f"{out_path}/statuses", batch_id)
+        batch.unpersist()
+
+    writer = (parsed.writeStream.foreachBatch(handle)
               .option("checkpointLocation", f"{out_path}/_checkpoint"))
     return run_to_end(writer, trigger)
 
 
 def live_alert_stream(spark: SparkSession, raw_path: str, out_path: str, model: PipelineModel,
-                      keyword_rows, threshold: float = 0.5, trigger: str = "availableNow",
+                      keywords: DataFrame, threshold: float = 0.5, trigger: str = "availableNow",
                       max_files_per_trigger: int | None = None,
                       lookback: timedelta = DEFAULT_LOOKBACK):
     """Parse payloads, keep new English statuses matching a tracked keyword,
@@ -159,32 +175,27 @@ def live_alert_stream(spark: SparkSession, raw_path: str, out_path: str, model:
     Alerts: (status_id, keyword, probability, location, coords, received_at)
     under ``out_path/alerts``; rejects under ``out_path/rejects``.
     """
-    raw = table_stream(spark, raw_path, max_files_per_trigger)
+    parsed = first_arrivals(S.parse_status_payloads(table_stream(spark, raw_path, max_files_per_trigger)), S.STATUS_COLUMNS, lookback)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = S.parse_status_payloads(batch).cache()
-        write_batch(S.status_rejects(parsed), f"{out_path}/rejects", batch_id)
-        firsts = S.first_deliveries(S.accepted_deliveries(parsed))
-        new = unseen_statuses(firsts, f"{out_path}/_seen", batch_id, lookback).cache()
-        record_seen(new, f"{out_path}/_seen", batch_id)
-        en = new.where(F.col("lang") == "en")
-        en = en.withColumn("keyword", _first_keyword(T.regex_tokens("text"), keyword_rows))
-        en = en.where(F.col("keyword").isNotNull())
-        scored = model.transform(en.withColumn("_kw", F.col("keyword")))
+        batch = batch.persist()
+        write_batch(S.status_rejects(batch), f"{out_path}/rejects", batch_id)
+        english = S.accepted_deliveries(batch).where(F.col("lang") == "en")
+        matched = with_first_keyword(english, "text", keywords).where(F.col("keyword").isNotNull())
+        scored = model.transform(matched.withColumn("_kw", F.col("keyword")))
         p = M.positive_probability()
         alerts = scored.select("status_id", F.col("_kw").alias("keyword"), p.alias("probability"),
                                "location", "coords", "received_at").where(
             F.col("probability") >= F.lit(threshold))
         write_batch(alerts, f"{out_path}/alerts", batch_id)
-        new.unpersist()
-        parsed.unpersist()
+        batch.unpersist()
 
-    writer = (raw.writeStream.foreachBatch(handle)
+    writer = (parsed.writeStream.foreachBatch(handle)
               .option("checkpointLocation", f"{out_path}/_checkpoint"))
     return run_to_end(writer, trigger)
 
 
-def keyword_window_counts(spark: SparkSession, raw_path: str, out_path: str, keyword_rows,
+def keyword_window_counts(spark: SparkSession, raw_path: str, out_path: str, keywords: DataFrame,
                           lateness: str = DEFAULT_LATENESS, trigger: str = "availableNow",
                           max_files_per_trigger: int | None = None):
     """Hourly counts of English statuses per tracked keyword, on the stream.
@@ -200,8 +211,8 @@ def keyword_window_counts(spark: SparkSession, raw_path: str, out_path: str, key
     parsed = S.parse_status_payloads(raw)
     en = parsed.where(F.col("reason").isNull() & (F.col("lang") == "en")
                       & F.col("created_at").isNotNull())
-    matched = en.select("status_id", "event_id", "created_at", F.explode(
-        keywords_matched_inline(T.regex_tokens("text"), keyword_rows)).alias("keyword"))
+    tokens = en.select("status_id", "event_id", "created_at", T.regex_tokens("text").alias("tokens"))
+    matched = matched_keywords(tokens, "tokens", keywords)
     keyed = (matched.withWatermark("created_at", lateness)
              .groupBy(F.window("created_at", "1 hour"), "keyword", "status_id")
              .agg(F.min("event_id").alias("event_id")))
@@ -225,7 +236,7 @@ def final_window_counts(spark: SparkSession, out_path: str) -> DataFrame:
     return keys.groupBy("window_start", "keyword").agg(F.count(F.lit(1)).alias("posts"))
 
 
-def location_burst_stream(spark: SparkSession, raw_path: str, out_path: str, keyword_rows,
+def location_burst_stream(spark: SparkSession, raw_path: str, out_path: str, keywords: DataFrame,
                           lateness: str = DEFAULT_LATENESS, trigger: str = "availableNow",
                           max_files_per_trigger: int | None = None):
     """Statuses per place and hour of creation, on the stream.
@@ -241,7 +252,8 @@ def location_burst_stream(spark: SparkSession, raw_path: str, out_path: str, key
     place = T.place_name("location")
     en = parsed.where(F.col("reason").isNull() & (F.col("lang") == "en")
                       & F.col("created_at").isNotNull())
-    hits = en.where(F.size(keywords_matched_inline(T.regex_tokens("text"), keyword_rows)) > 0)
+    # A status that matches several keywords comes several times, under one key.
+    hits = matched_keywords(en.withColumn("tokens", T.regex_tokens("text")), "tokens", keywords)
     placed = hits.select("status_id", "event_id", "created_at", "user_id", place.alias("place")).where(
         F.col("place").isNotNull() & (F.col("place") != ""))
     keyed = (placed.withWatermark("created_at", lateness)
@@ -268,8 +280,3 @@ def final_location_bursts(spark: SparkSession, out_path: str, min_posts: int = 2
     agg = keys.groupBy("window_start", "place").agg(
         F.count(F.lit(1)).alias("posts"), F.count_distinct("user_id").alias("users"))
     return agg.where(F.col("posts") >= min_posts)
-
-
-def keyword_rows_for(keywords: DataFrame):
-    """The tracked keyword list in the form the stream expressions embed."""
-    return collect_keyword_rows(keywords)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crisisflow.functions.text import percent_decode
-from crisisflow.operators.matching import collect_keyword_rows, keywords_matched_inline, match_keywords
+from crisisflow.operators.matching import match_keywords, matched_keywords
 from crisisflow.sources.statuses import parse_status_payloads
 from crisisflow.streaming import jobs as J
 
@@ -19,6 +19,10 @@ PAYLOADS = [
     ('{"id": 1, "text": "a"}{"id": 2}', "malformed", None),
     ('[1]', "malformed", None),
     ('{"id": "3", "text": "a"}', "no_text", None),
+    ('{"id": 3.0, "text": "a"}', None, None),
+    ('{"id": 3e2, "text": "a"}', None, None),
+    ('{"id": 3.5, "text": "a"}', "no_text", None),
+    ('{"id": 3, "text": "a", "text": "b"}', None, None),
     ('{"id": 3, "text": 5}', "no_text", None),
     ('{"id": 3, "text": {"a": 1}}', "no_text", None),
     ('{"limit": {"track": 5}}', "notice", None),
@@ -37,9 +41,9 @@ def test_payload_types_are_checked(spark):
 def test_streams_take_as_many_keywords_as_batches(spark):
     keywords = spark.range(6000).select(F.concat(F.lit("k"), "id").alias("keyword"), F.array(F.concat(F.lit("t"), "id"), F.lit("common")).alias("terms"))
     posts = spark.createDataFrame([(1, ["t5", "common", "t5999"]), (2, ["t5"]), (3, []), (4, None)], "id int, tokens array<string>")
-    inline = posts.select("id", F.explode(keywords_matched_inline(F.col("tokens"), collect_keyword_rows(keywords))).alias("keyword"))
+    joined = matched_keywords(posts, "tokens", keywords)
     want = {(r.id, r.keyword) for r in match_keywords(posts, ["id"], "tokens", keywords).collect()}
-    assert {(r.id, r.keyword) for r in inline.collect()} == want == {(1, "k5"), (1, "k5999")}
+    assert {(r.id, r.keyword) for r in joined.collect()} == want == {(1, "k5"), (1, "k5999")}
 
 
 def test_keywords_with_invalid_escapes_stay_undecoded(spark):

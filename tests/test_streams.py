@@ -2,6 +2,7 @@
 batch boundaries, and a restart from the checkpoint repeats nothing."""
 
 import os
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -38,8 +39,8 @@ def data(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-def _keyword_rows(spark, folder):
-    return J.keyword_rows_for(load_keyword_list(spark.read.parquet(f"{folder}/tracked_keywords.parquet")))
+def _keywords(spark, folder):
+    return load_keyword_list(spark.read.parquet(f"{folder}/tracked_keywords.parquet"))
 
 
 def test_clean_records_stream_equals_batch_with_restart(spark, data, scratch):
@@ -81,7 +82,7 @@ def test_window_counts_stream_equals_batch(spark, data, scratch):
     src = os.path.join(scratch, "raw")
     _split_into_files(f"{data}/status_raw.parquet", "event_id", src, 4)
     out = os.path.join(scratch, "out")
-    rows = _keyword_rows(spark, data)
+    rows = _keywords(spark, data)
     J.keyword_window_counts(spark, src, out, rows, max_files_per_trigger=1)
     got = J.final_window_counts(spark, out)
     st = S.ingest_statuses(spark.read.parquet(f"{data}/status_raw.parquet")).where(
@@ -101,7 +102,7 @@ def test_live_alerts_equal_batch_scoring(spark, data_root, scratch):
     src = os.path.join(scratch, "raw")
     _split_into_files(f"{folder}/status_raw.parquet", "event_id", src, 3)
     out = os.path.join(scratch, "out")
-    J.live_alert_stream(spark, src, out, model, _keyword_rows(spark, folder), threshold=0.3,
+    J.live_alert_stream(spark, src, out, model, _keywords(spark, folder), threshold=0.3,
                         max_files_per_trigger=1)
     alerts = read_batches(spark, f"{out}/alerts").drop("batch_id")
     assert alerts.count() == alerts.select("status_id").distinct().count()
@@ -122,7 +123,7 @@ def test_location_bursts_stream_equals_batch(spark, data, scratch):
     src = os.path.join(scratch, "raw")
     _split_into_files(f"{data}/status_raw.parquet", "event_id", src, 3)
     out = os.path.join(scratch, "out")
-    J.location_burst_stream(spark, src, out, _keyword_rows(spark, data), max_files_per_trigger=1)
+    J.location_burst_stream(spark, src, out, _keywords(spark, data), max_files_per_trigger=1)
     got = J.final_location_bursts(spark, out, min_posts=3)
     exp = status_reports.location_burst_alerts(spark, data, min_posts=3)
     assert exp.count() > 0
@@ -132,7 +133,7 @@ def test_location_bursts_stream_equals_batch(spark, data, scratch):
 def test_wire_scores_do_not_depend_on_batches(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     model = model_jobs.fit_tree_model(spark, folder, trees=3)
-    rows = _keyword_rows(spark, folder)
+    rows = _keywords(spark, folder)
     src = os.path.join(scratch, "lines")
     _split_into_files(f"{folder}/wire_chunks.parquet", "chunk_id", src, 3)
     J.wire_stream_score(spark, src, os.path.join(scratch, "many"), model, rows, max_files_per_trigger=1)
@@ -145,3 +146,55 @@ def test_wire_scores_do_not_depend_on_batches(spark, data_root, scratch):
     assert scored.where((F.col("model_probability") < 0) | (F.col("model_probability") > 1)).count() == 0
     assert many.where(F.col("error").isNotNull() & (F.col("error") != "no_text")
                       & (F.col("error") != "empty")).count() == 0
+
+
+def test_state_of_seen_statuses_expires(spark, data, scratch):
+    src = os.path.join(scratch, "raw")
+    _split_into_files(f"{data}/status_raw.parquet", "event_id", src, 4)
+    held = {}
+    for name, lookback in (("kept", timedelta(days=1)), ("expired", timedelta(milliseconds=1))):
+        query = J.status_stream_dedup(spark, src, os.path.join(scratch, name), max_files_per_trigger=1, lookback=lookback)
+        held[name] = [sum(op.numRowsTotal for op in p.stateOperators) for p in query.recentProgress if p.numInputRows]
+    assert held["kept"] == sorted(held["kept"]) and held["kept"][-1] > 3 * held["kept"][0]
+    # Expired keys go one batch later.
+    assert held["expired"][-1] < 1.2 * held["expired"][1] and held["expired"][-1] < 0.7 * held["kept"][-1]
+
+
+def test_wire_alerts_with_a_stop_halfway(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    model, keywords = model_jobs.fit_tree_model(spark, folder, trees=3), _keywords(spark, folder)
+    lines = spark.read.parquet(f"{folder}/wire_chunks.parquet")
+    whole = "".join(r.value + "\n" for r in lines.orderBy("chunk_id").collect())
+    pieces = whole.split(" _row_end")
+    pieces = [p + " _row_end" for p in pieces[:-1]] + pieces[-1:]
+    src = os.path.join(scratch, "in")
+    os.mkdir(src)
+
+    def arrive(number, part):
+        with open(os.path.join(src, f"{number}.txt"), "w", newline="") as file:
+            file.write("".join(part))
+
+    cuts = [0, len(pieces) // 3, len(pieces) // 2, len(pieces)]
+    for k in range(3):  # the stream stops and starts again after every file
+        arrive(k, pieces[cuts[k] : cuts[k + 1]])
+        J.wire_alert_stream(spark, src, os.path.join(scratch, "out"), model, keywords, threshold=0.0)
+    alerts = read_batches(spark, os.path.join(scratch, "out", "alerts"))
+    records = [r.record for r in W.reassemble_wire_stream(lines).collect()]
+    with_text = [r for r in records if r.split("_split_")[0].strip(" ") not in ("", "None")]
+    assert sorted(r.record for r in alerts.collect()) == sorted(with_text)
+    assert all(r.line == f"POSSIBLE DISASTER: {r.record} probability: {r.line[-6:]}" and abs(float(r.line[-6:]) - r.probability) < 6e-5 for r in alerts.collect())
+    written = spark.read.option("wholetext", True).text(os.path.join(scratch, "out", "lines")).collect()
+    assert sum(r.value.count("POSSIBLE DISASTER: ") for r in written) >= len(with_text)
+
+
+def test_alert_quality_equals_counting(spark, data_root):
+    from crisisflow.plans import stream_runs
+    folder = os.path.join(data_root, "sf0.001")
+    scores = {r.status_id: r.probability for r in stream_runs.live_alert_stream(spark, folder, 0.0, trees=3).collect()}
+    accepted = {r.status_id for r in S.ingest_statuses(spark.read.parquet(f"{folder}/status_raw.parquet")).select("status_id").collect()}
+    labels = {r.status_id: r.target for r in spark.read.parquet(f"{folder}/status_labels.parquet").collect() if r.status_id in accepted}
+    for r in stream_runs.live_alert_quality(spark, folder, trees=3).collect():
+        flagged = [t for k, t in labels.items() if scores.get(k, -1) >= r.threshold]
+        positives = sum(labels.values())
+        assert (r.n, r.positives, r.tp, r.fp, r.missed) == (len(labels), positives, sum(flagged), len(flagged) - sum(flagged), positives - sum(flagged))
+        assert r.recall == pytest.approx(r.tp / positives) and r.f1 == pytest.approx(2 * r.tp / (r.tp + r.fp + positives))

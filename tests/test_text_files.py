@@ -46,7 +46,8 @@ def test_wire_streams_read_text_and_write_alert_lines(spark, data_root, scratch)
                               "flood\nin town _split_ Lowmarsh _split_ None _row_endNone _split_ None _split_ None _row_end"]):
         with open(os.path.join(source, f"{i}.txt"), "w") as f:
             f.write(text)
-    J.wire_stream_score(spark, source, out, model, [], max_files_per_trigger=1, source_format="text", threshold=0.0)
+    no_keywords = spark.createDataFrame([], "keyword string, terms array<string>")
+    J.wire_stream_score(spark, source, out, model, no_keywords, max_files_per_trigger=1, source_format="text", threshold=0.0)
     records = read_batches(spark, f"{out}/records")
     assert records.count() == 3 and records.where("error = 'no_text'").count() == 1
     scored = records.where(F.col("error").isNull()).count()
