@@ -65,6 +65,13 @@ def wire_alert_stream(spark: SparkSession, data_dir: str, text_path: str, thresh
     return alerts.select("record", "probability", "line")
 
 
+def wire_record_stream(spark: SparkSession, lines_path: str) -> DataFrame:
+    """Records rebuilt from a folder of wire line files, one file a batch."""
+    out = fresh_path(spark, "wire_record_stream")
+    J.wire_record_stream(spark, lines_path, out, max_files_per_trigger=1)
+    return J.finished_wire_records(spark, out)
+
+
 def live_alert_quality(spark: SparkSession, data_dir: str, trees: int = M.DEFAULT_TREES,
                        thresholds: tuple[float, ...] = tuple(k / 10 for k in range(1, 10))) -> DataFrame:
     """How many labelled incidents the live alert job finds and misses at each

@@ -102,35 +102,44 @@ def read_wire_text(spark, path: str, streaming: bool = False,
     return df.where(~T.is_blank(F.regexp_replace("value", "\n", "")))
 
 
-def reassemble_wire_stream(lines: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Rebuild records that line breaks split across reads.
+def wire_pieces(lines: DataFrame, buckets: int | None = None) -> DataFrame:
+    """The stream of lines cut at record markers: (seq, raw, ended).
 
     The stream is every value in chunk_id order, each followed by a line feed,
-    cut after each ' _row_end'.  A marker never spans two lines (a line feed
-    separates them), so the k-th fragment of a line belongs to global record
-    number ``markers before this line + k``.  The markers before each line are
-    a distributed prefix sum over chunk_id; fragments are then grouped by
-    record number and glued in chunk order.  Only a run of lines with no
-    marker at all lands in one group, which is what the format means.
+    cut after each ' _row_end'.  ``ended`` is false for the piece after the
+    last marker.  A marker never spans two lines (a line feed separates them),
+    so the k-th fragment of a line belongs to piece number ``markers before
+    this line + k``.  The markers before each line are a distributed prefix sum
+    over chunk_id.  A record between two markers of one line is whole; only the
+    fragments at the ends of lines are grouped and glued in chunk order.  A run
+    of lines with no marker at all lands in one group, which is what the
+    format means.
     """
     marker = " " + ROW_END
-    with_frags = lines.select(
-        "chunk_id",
-        F.split(F.concat(F.col("value"), F.lit("\n")), marker, -1).alias("frags"))
     # The prefix sum runs on (chunk_id, marker count) only; the text joins it
     # afterwards, so the lines themselves are shuffled once.
     counts = lines.select("chunk_id", (F.size(F.split("value", marker, -1)) - 1).cast("long")
                           .alias("markers"))
     before = prefix_sum(counts, ["chunk_id"], "markers", "before", buckets=buckets)
-    numbered = with_frags.join(before.select("chunk_id", "before"), "chunk_id")
-    frag = numbered.select(
-        "chunk_id", F.col("before"),
-        F.posexplode("frags").alias("k", "frag"))
-    frag = frag.withColumn("seq", F.col("before") + F.col("k"))
-    glued = (frag.groupBy("seq")
-             .agg(F.array_sort(F.collect_list(F.struct("chunk_id", "frag"))).alias("parts")))
-    text = F.array_join(F.transform("parts", lambda p: p["frag"]), "")
-    out = glued.select("seq", text.alias("raw"))
-    out = out.where(~T.is_blank(F.regexp_replace("raw", "\n", "")))
-    return out.select(F.col("seq").cast("long").alias("seq"),
-                      F.trim(F.regexp_replace("raw", "\n", " ")).alias("record"))
+    numbered = lines.select("chunk_id", "value").join(before.select("chunk_id", "markers", "before"), "chunk_id")
+    fragments = numbered.select("chunk_id", "markers", "before",
+                                F.posexplode(F.split(F.concat("value", F.lit("\n")), marker, -1)).alias("k", "raw"))
+    placed = fragments.select("chunk_id", (F.col("before") + F.col("k")).alias("seq"), "raw",
+                              (F.col("k") < F.col("markers")).alias("ended"), (F.col("k") > 0).alias("begun"))
+    whole = placed.where("begun and ended").select("seq", "raw", "ended")
+    glued = (placed.where("not (begun and ended)").groupBy("seq")
+             .agg(F.array_sort(F.collect_list(F.struct("chunk_id", "raw"))).alias("parts"), F.max("ended").alias("ended")))
+    return whole.unionByName(glued.select("seq", F.array_join("parts.raw", "").alias("raw"), "ended"))
+
+
+def piece_records(pieces: DataFrame) -> DataFrame:
+    """(seq, record) of the pieces that hold more than white space, with line
+    feeds as spaces."""
+    return pieces.where(~T.is_blank(F.regexp_replace("raw", "\n", ""))).select(
+        F.col("seq").cast("long").alias("seq"), F.trim(F.regexp_replace("raw", "\n", " ")).alias("record"))
+
+
+def reassemble_wire_stream(lines: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Rebuild records that line breaks split across reads: (seq, record).
+    See ``wire_pieces``; text after the last marker is a record too."""
+    return piece_records(wire_pieces(lines, buckets))

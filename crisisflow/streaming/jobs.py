@@ -141,6 +141,43 @@ def wire_alert_stream(spark: SparkSession, text_path: str, out_path: str, model:
     return run_to_end(writer, trigger)
 
 
+PIECES = "seq BIGINT, raw STRING, ended BOOLEAN"
+
+
+def wire_record_stream(spark: SparkSession, lines_path: str, out_path: str, trigger: str = "availableNow",
+                       max_files_per_trigger: int | None = None):
+    """Rebuild records from wire lines as they arrive, also those that begin in
+    one batch and end in a later one.
+
+    Files must arrive in chunk_id order.  Each batch writes its pieces to
+    ``out_path/pieces``; the one without an end marker is put in front of the
+    next batch's lines, so a restart finds it there too.  Use
+    ``finished_wire_records`` for the records.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        lines, first = batch.select("chunk_id", "value"), 0
+        if batch_id:
+            pieces = spark.read.schema(PIECES).parquet(f"{out_path}/pieces/batch_id={batch_id - 1}").where("not ended")
+            # Lines are glued with a line feed, which the open piece has already.
+            pending = pieces.select(F.lit(-2 ** 63).cast("long").alias("chunk_id"), F.regexp_replace("raw", r"\n\z", "").alias("value"))
+            lines, first = lines.unionByName(pending), pieces.agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
+        write_batch(W.wire_pieces(lines).withColumn("seq", F.col("seq") + F.lit(first)), f"{out_path}/pieces", batch_id, ["ended"])
+
+    writer = (_wire_lines(spark, lines_path, max_files_per_trigger, "parquet").writeStream.foreachBatch(handle)
+              .option("checkpointLocation", f"{out_path}/_checkpoint"))
+    return run_to_end(writer, trigger)
+
+
+def finished_wire_records(spark: SparkSession, out_path: str) -> DataFrame:
+    """(seq, record) of all that ``wire_record_stream`` has read so far; what
+    follows the last marker counts as a record, as no more may come."""
+    pieces = read_batches(spark, f"{out_path}/pieces", f"{PIECES}, batch_id BIGINT")
+    if pieces is None:
+        return spark.createDataFrame([], "seq BIGINT, record STRING")
+    latest = pieces.agg(F.max("batch_id")).first()[0]
+    return W.piece_records(pieces.where(F.col("ended") | (F.col("batch_id") == F.lit(latest))))
+
+
 # ---------------------------------------------------------- status payloads
 
 def status_stream_dedup(spark: SparkSession, raw_path: str, out_path: str,

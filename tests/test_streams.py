@@ -198,3 +198,22 @@ def test_alert_quality_equals_counting(spark, data_root):
         positives = sum(labels.values())
         assert (r.n, r.positives, r.tp, r.fp, r.missed) == (len(labels), positives, sum(flagged), len(flagged) - sum(flagged), positives - sum(flagged))
         assert r.recall == pytest.approx(r.tp / positives) and r.f1 == pytest.approx(2 * r.tp / (r.tp + r.fp + positives))
+
+
+@pytest.mark.parametrize("parts", [1, 3, 9])
+def test_records_cut_between_batches_equal_one_reading(spark, scratch, parts):
+    # Made-up lines: records over several lines and files, several in a line, and an open end.
+    values = ["a _row_end b", "b2", "", "b3 _row_end  _row_end c _row_end", "d _split_ None _row_end e", "\n", "e2 _row_end", " _row_end f", "g "]
+    lines = spark.createDataFrame(list(enumerate(values)), "chunk_id long, value string")
+    lines.coalesce(1).write.parquet(os.path.join(scratch, "whole"))
+    whole = next(os.path.join(scratch, "whole", f) for f in os.listdir(os.path.join(scratch, "whole")) if f.endswith(".parquet"))
+    paths = _split_into_files(whole, "chunk_id", os.path.join(scratch, "staged"), parts)
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.makedirs(src)
+    for arrived in (paths[:2], paths[2:]):  # a stop and a restart between them
+        for p in arrived:
+            os.link(p, os.path.join(src, os.path.basename(p)))
+        J.wire_record_stream(spark, src, out, max_files_per_trigger=1)
+    got = sorted(map(tuple, J.finished_wire_records(spark, out).collect()))
+    assert got == sorted(map(tuple, W.reassemble_wire_stream(lines).collect()))
+    assert got == [(0, "a"), (1, "b b2  b3"), (3, "c"), (4, "d _split_ None"), (5, "e   e2"), (7, "f g")]
