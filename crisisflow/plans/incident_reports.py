@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crisisflow.functions import text as T
@@ -189,3 +189,37 @@ SELECT day, count(*) AS statuses, coalesce(sum(tokens), 0)::BIGINT AS tokens,
        count(*) FILTER (WHERE coalesce(known, 0) = 0) AS blind
 FROM q LEFT JOIN n USING (status_id) GROUP BY day
 """
+
+
+def named_places(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """(status_id, place, first_pos) of the places that texts name.
+
+    ``texts`` holds (status_id, tokens) and ``names`` (place, size), a place
+    being ``size`` tokens joined by spaces.  A name inside a longer one doesn't
+    count.  Names are found by equality: a token that begins names brings their
+    sizes, and each size one candidate.
+    """
+    sizes = names.select(F.substring_index("place", " ", 1).alias("token"), "size").distinct()
+    begun = texts.select("status_id", "tokens", F.posexplode("tokens").alias("pos", "token")).join(sizes, "token")
+    candidates = begun.where(F.col("pos") + F.col("size") <= F.size("tokens")).select(
+        "status_id", "pos", (F.col("pos") + F.col("size")).alias("end"), F.array_join(F.slice("tokens", F.col("pos") + 1, F.col("size")), " ").alias("place"))
+    found = candidates.join(names.select("place"), "place")
+    earlier = Window.partitionBy("status_id").orderBy("pos", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    outer = found.withColumn("reach", F.max("end").over(earlier)).where(F.col("reach").isNull() | (F.col("reach") < F.col("end")))
+    return outer.groupBy("status_id", "place").agg(F.min("pos").cast("int").alias("first_pos"))
+
+
+def incident_places(spark: SparkSession, data_dir: str, min_users: int = 5) -> DataFrame:
+    """Places named in the text of incident statuses that carry no location.
+
+    The names are learned from the feed: what at least ``min_users`` users give
+    as their location, up to the first comma.
+    """
+    statuses = written(feed_statuses(spark, data_dir, ["lang", "text", "location", "coords", "user_id"]), "statuses")
+    place = T.regex_tokens(F.substring_index("location", ",", 1))
+    names = written(statuses.select(F.array_join(place, " ").alias("place"), F.size(place).alias("size"), "user_id").where("size > 0")
+                    .groupBy("place", "size").agg(F.count_distinct("user_id").alias("users")).where(F.col("users") >= min_users), "place_names")
+    unplaced = statuses.where((F.col("lang") == "en") & F.col("coords").isNull() & (F.coalesce(T.place_name("location"), F.lit("")) == ""))
+    matched = keyword_matches(unplaced, feed_keywords(spark, data_dir)).select("status_id").distinct()
+    texts = unplaced.join(matched, "status_id", "left_semi").select("status_id", T.regex_tokens("text").alias("tokens"))
+    return named_places(texts, names).join(names, "place").select("status_id", "place", "first_pos", "users")

@@ -43,7 +43,7 @@ def training_rows(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFram
 def dealt(rows: DataFrame) -> DataFrame:
     """Training rows spread over the cluster by id and in its order, as
     boosting draws its samples by place: equal rows give equal models."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "id").sortWithinPartitions("id")
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "id").sortWithinPartitions("id", "text")
 
 
 def tree_model_path(spark: SparkSession, data_dir: str, trees: int) -> str:
