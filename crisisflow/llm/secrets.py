@@ -38,9 +38,8 @@ EXAMPLES = 2000
 #: How far below the examples' own mean likelihood a token may lie.
 SLACK = 0.15
 LEAST_LENGTH = 8
-#: Texts whose letter pairs are counted, and tokens whose kind one process remembers.
-PAIR_TEXTS, REMEMBERED = 2000, 200_000
-_FIT_TASKS = 8
+#: Tokens whose kind one process remembers.
+REMEMBERED = 200_000
 #: Words are so many times as common as secrets without digits.
 WORDS_PER_SECRET = 1000
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -110,8 +109,8 @@ class SecretFormats:
         return [{"kind": (*KINDS, *LEARNED)[kind], "start": start, "end": end} for start, kind, end in sorted(spans)]
 
 
-def fit_pairs(docs: DataFrame, texts: int = PAIR_TEXTS) -> np.ndarray:
-    """Learn from about `texts` of `docs` (text) which letters follow each other outside known secrets."""
+def fit_pairs(docs: DataFrame) -> np.ndarray:
+    """Learn from all of `docs` (text) which letters follow each other outside known secrets."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(26 * 26, np.int64)
@@ -122,11 +121,13 @@ def fit_pairs(docs: DataFrame, texts: int = PAIR_TEXTS) -> np.ndarray:
                     parts.append(text[done:start])
                     done = max(done, end)
                 counts += np.bincount(letter_pairs(" ".join([*parts, text[done:]])), minlength=26 * 26)
-        yield pa.RecordBatch.from_arrays([pa.array([counts.astype("<i8").tobytes()], pa.binary())], names=["counts"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(26 * 26)), pa.array(counts)], names=["pair", "n"])
 
-    some = bounded_sample(docs.where("text is not null").select("text", F.lit(0).alias("every")), "text", texts, "every")
-    rows = some.select("text").repartition(_FIT_TASKS).mapInArrow(count, "counts binary").collect()
-    counts = sum((np.frombuffer(row.counts, "<i8") for row in rows), np.zeros(26 * 26)).reshape(26, 26)
+    found = docs.where("text is not null").select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counts = np.zeros(26 * 26)
+    for row in found.collect():
+        counts[row.pair] = row.n
+    counts = counts.reshape(26, 26)
     # Where a letter is rare, the next one is as likely as in all texts.
     single = (counts.sum(0) + 0.5) / (counts.sum() + 13)
     return np.log(26 * (counts + 13 * single) / (counts.sum(1, keepdims=True) + 13)).ravel()
