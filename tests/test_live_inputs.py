@@ -63,3 +63,13 @@ def test_status_stream_goes_on_after_a_batch_without_statuses(spark, scratch, fi
          .coalesce(1).write.mode("append").parquet(source))
         J.status_stream_dedup(spark, source, out)
     assert sorted(r.event_id for r in spark.read.option("basePath", f"{out}/statuses").schema("event_id long").parquet(f"{out}/statuses").collect()) == [2, 3, 5]
+
+
+def test_many_statuses_share_a_state_row(spark, scratch):
+    # Made-up statuses.
+    payload = F.format_string('{"id": %d, "text": "a"}', "id")
+    (spark.range(20_000).select(F.col("id").alias("event_id"), F.lit("2026-05-01 00:00:00").cast("timestamp").alias("received_at"), payload.alias("payload"))
+     .write.parquet(f"{scratch}/in"))
+    query = J.status_stream_dedup(spark, f"{scratch}/in", f"{scratch}/out")
+    assert spark.read.parquet(f"{scratch}/out/statuses").count() == 20_000
+    assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= 5000
