@@ -86,3 +86,15 @@ def test_max_pool_over_dims(spark):
                                 "id bigint, pos int, vector array<float>")
     got = FT.max_pool(emb, ["id"], dim=3).first().pooled
     assert np.allclose(got, vs.max(axis=0))
+
+
+def test_words_without_vectors_stay_out_of_the_lookup(spark, monkeypatch):
+    monkeypatch.setattr(FT, "VECTOR_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(FT, "bounded_broadcast", lambda df, most: bounds.append((df.count(), most)) or df)
+    bounds = []
+    matrix = spark.createDataFrame([(0, False, [0.0]), (1, True, [-2.0]), (2, False, [0.0])], "word_id int, found boolean, vector array<float>")
+    padded = spark.createDataFrame([(1, [1, 2]), (2, [1, 1])], "id int, padded array<int>")
+    rows = FT.embed_sequences(padded, matrix, ["id"], dim=1).collect()
+    assert sorted((r.id, r.pos, r.vector) for r in rows) == [(1, 0, [-2.0]), (1, 1, [0.0]), (2, 0, [-2.0]), (2, 1, [-2.0])]
+    assert {r.id: r.pooled for r in FT.max_pool_sequences(padded, matrix, ["id"], dim=1).collect()} == {1: [0.0], 2: [-2.0]}
+    assert bounds == [(1, 1), (1, 1)]
