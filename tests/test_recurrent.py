@@ -57,3 +57,9 @@ def test_sequences_of_the_wrong_length_are_errors(spark):
     padded = spark.createDataFrame([(1, [0, 2]), (2, [1, 1]), (3, [1])], "id int, padded array<int>")
     rows = score_sequences(padded, lambda: lambda ids: ids.sum(1) / 4.0, 2, ["id"]).orderBy("id").collect()
     assert [(r.probability, r.prediction, r.error) for r in rows] == [(0.5, 0, None), (0.5, 0, None), (None, None, "bad_length")]
+
+
+def test_posts_of_like_length_are_read_together(spark):
+    posts = spark.createDataFrame([(k, [[1.0, 0.5]] * (k * 7 % 10)) for k in range(10)], "id int, steps array<array<float>>").coalesce(1)
+    found = [r.id for r in R.final_states(posts, R.RecurrentUnits.draw(2, units=4), ["id"]).collect()]
+    assert [k * 7 % 10 for k in found] == list(range(10))
