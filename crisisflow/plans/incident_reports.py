@@ -101,6 +101,10 @@ def alert_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("hour", "alerts", "unmatched", seconds("median_delay"), seconds("max_delay"), seconds("median_service_delay")))
 
 
+#: So many of the training posts' most frequent words are sent to every task.
+COMMON_WORDS = 100_000
+
+
 def live_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day, how many of the words in matching English statuses the
     training posts never used, and how many statuses have no known word."""
@@ -111,8 +115,13 @@ def live_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     words = (statuses.join(hit, "status_id", "left_semi")
              .select("status_id", "day", F.explode_outer(T.index_tokens("text")).alias("word"))
              .groupBy("status_id", "day", "word").agg(F.count("word").alias("n")))
-    known = word_index(spark, data_dir).select("word", F.lit(True).alias("known"))
-    per_status = words.join(known, "word", "left").groupBy("status_id", "day").agg(
+    index = word_index(spark, data_dir)
+    # Frequent words are looked up without a shuffle, and then dealt by status, so that no task gets all rows of one.
+    common = F.broadcast(index.where(F.col("word_id") <= COMMON_WORDS).select("word", F.lit(True).alias("common")))
+    words = words.join(common, "word", "left").withColumn("part", F.when(F.col("common"), F.xxhash64("status_id")).otherwise(F.lit(0)))
+    rare = index.where(F.col("word_id") > COMMON_WORDS).select("word", F.lit(0).cast("long").alias("part"), F.lit(True).alias("rare"))
+    found = words.join(rare, ["word", "part"], "left").withColumn("known", F.coalesce("common", "rare"))
+    per_status = found.groupBy("status_id", "day").agg(
         F.sum("n").alias("tokens"), F.coalesce(F.sum(F.when(F.col("known"), F.col("n"))), F.lit(0)).alias("known"))
     days = per_status.groupBy("day").agg(
         F.count(F.lit(1)).alias("statuses"), F.sum("tokens").alias("tokens"),

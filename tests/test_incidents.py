@@ -53,3 +53,12 @@ def test_incidents_cross_midnight_and_continue_after_exactly_an_hour(spark, scra
         for rest in (("2026-05-01 22:30", "2026-05-02 00:30", 3, 1, 1), ("2026-05-02 01:31", "2026-05-02 01:31", 1, 1, 4))]
     delays = R.incident_alert_delay(spark, scratch).where("keyword = 'flood'").orderBy("first_seen").collect()
     assert [(r.posts, r.alerted, r.delay, r.posts_before) for r in delays] == [(3, 2, 62 * 60.0, 2), (1, 0, None, None)]
+
+
+def test_vocabulary_drift_knows_common_and_rare_words(spark, scratch, monkeypatch):
+    monkeypatch.setattr(R, "COMMON_WORDS", 1)
+    feed(spark, scratch, [(0, 1, 7, "Old Town"), (5, 2, 7, None)], [(1, 1)])
+    posts = [(1, None, None, "flood flood", 1), (2, None, None, "fire", 0)]
+    spark.createDataFrame(posts, "id long, keyword string, location string, text string, target int").write.parquet(f"{scratch}/labelled_posts.parquet")
+    row = R.live_vocabulary_drift(spark, scratch).first()
+    assert (row.statuses, row.tokens, row.unknown, row.blind) == (2, 8, 4, 0)
