@@ -5,17 +5,26 @@ each state is merged into an earlier one whose continuations are statistically
 compatible with its own (the Hoeffding bound of the ALERGIA algorithm), which
 turns repeated tails into loops. Strings are seen as character classes, so an
 automaton describes a format and not the examples themselves.
+
+Learning takes three steps, so that many examples can be counted in parts:
+`count_prefixes` gives the tree, `merge_states` the states, and `count_steps`
+how often the examples take each step between them.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
+from hashlib import blake2b
 
 #: The end of a string, as a symbol.
 END = ""
 #: Stands in for transitions that no example took.
 _UNSEEN = math.log(1e-4)
+#: The number of the empty prefix.
+ROOT = 0
 
 
 def symbols(text: str) -> str:
@@ -43,20 +52,71 @@ class Automaton:
         return total / (len(word) + 1)
 
 
+def _longer(prefix: int, symbol: str) -> int:
+    """The number of a prefix with one more symbol."""
+    return int.from_bytes(blake2b(f"{prefix}{symbol}".encode(), digest_size=8).digest(), "little", signed=True)
+
+
+def count_prefixes(examples: Iterable[str]) -> Counter[tuple[int, str]]:
+    """How many examples go on from each prefix (its number) with each symbol."""
+    found: Counter[tuple[int, str]] = Counter()
+    for example in examples:
+        prefix = ROOT
+        for symbol in [*symbols(example), END]:
+            found[prefix, symbol] += 1
+            prefix = _longer(prefix, symbol)
+    return found
+
+
+def count_steps(states: list[dict[str, int]], examples: Iterable[str]) -> Counter[tuple[int, str]]:
+    """How often the examples leave each state with each symbol."""
+    found: Counter[tuple[int, str]] = Counter()
+    for example in examples:
+        state = 0
+        for symbol in [*symbols(example), END]:
+            found[state, symbol] += 1
+            state = states[state].get(symbol, 0)
+    return found
+
+
+def weighted(states: list[dict[str, int]], steps: dict[tuple[int, str], int]) -> Automaton:
+    """The automaton whose steps are as likely as they were counted."""
+    totals: Counter[int] = Counter()
+    for (state, _), n in steps.items():
+        totals[state] += n
+    found: list[dict[str, tuple[int, float]]] = [{} for _ in states]
+    for (state, symbol), n in steps.items():
+        found[state][symbol] = (states[state].get(symbol, 0), math.log(n / totals[state]))
+    return Automaton(found)
+
+
 def infer(examples: list[str], alpha: float = 0.05) -> Automaton:
     """Learn an automaton; `alpha` is the error allowed when two states are compared."""
+    states = merge_states(count_prefixes(examples), alpha)
+    return weighted(states, count_steps(states, examples))
+
+
+def merge_states(prefixes: dict[tuple[int, str], int], alpha: float = 0.05) -> list[dict[str, int]]:
+    """For each state, the next one by symbol.
+
+    `prefixes` may leave out rare continuations. As too few examples take them
+    to be told from any state, they lead to the first.
+    """
     next_state: list[dict[str, int]] = [{}]
     counts: list[dict[str, int]] = [{}]
-    for example in sorted(examples):
-        state = 0
-        for symbol in [*symbols(example), END]:
-            counts[state][symbol] = counts[state].get(symbol, 0) + 1
+    below: dict[int, list[str]] = {}
+    for prefix, symbol in prefixes:
+        below.setdefault(prefix, []).append(symbol)
+    open_prefixes = [(ROOT, 0)]
+    while open_prefixes:
+        prefix, state = open_prefixes.pop()
+        for symbol in below.get(prefix, ()):
+            counts[state][symbol] = prefixes[prefix, symbol]
             if symbol != END:
-                if symbol not in next_state[state]:
-                    next_state[state][symbol] = len(next_state)
-                    next_state.append({})
-                    counts.append({})
-                state = next_state[state][symbol]
+                next_state[state][symbol] = len(next_state)
+                open_prefixes.append((_longer(prefix, symbol), len(next_state)))
+                next_state.append({})
+                counts.append({})
     margin = math.sqrt(math.log(2 / alpha) / 2)
 
     def compatible(a: int, b: int) -> bool:
@@ -94,8 +154,4 @@ def infer(examples: list[str], alpha: float = 0.05) -> Automaton:
             next_state[edge[0]][edge[1]] = match
             fold(match, state)
     number = {state: k for k, state in enumerate(kept)}
-    steps = []
-    for state in kept:
-        total = sum(counts[state].values())
-        steps.append({s: (number[next_state[state][s]] if s != END else 0, math.log(n / total)) for s, n in counts[state].items()})
-    return Automaton(steps)
+    return [{symbol: number[target] for symbol, target in next_state[state].items()} for state in kept]

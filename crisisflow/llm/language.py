@@ -6,9 +6,9 @@ written in it. A Viterbi search with a penalty for each change of language
 then labels the words, which gives spans; a text's language is the one that
 covers most of its letters.
 
-The trigram model is fitted on a bounded sample of labelled texts. Texts that
-are null or have no letter are `und` with score 0, and so is everything when
-no labelled text was given.
+The trigram model is fitted on all labelled texts. Texts that are null or have
+no letter are `und` with score 0, and so is everything when no labelled text
+was given.
 """
 
 from __future__ import annotations
@@ -22,16 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crisisflow.llm.samples import bounded_sample, fold
+from crisisflow.llm.samples import fold
 from crisisflow.llm.tables import read_corpus
 
 UNKNOWN = "und"
-#: Labelled texts to learn from, for each language at most.
-SAMPLE = 3000
 #: What a change of language costs, in nats; a word of the wrong script costs more than any word can gain.
 SWITCH, WRONG_SCRIPT = 16.0, 60.0
 _CELLS = 1 << 16
-_FIT_TASKS = 8
 _SLICE = 1 << 20
 #: Unicode ranges of the scripts told apart; letters outside them share one more script.
 SCRIPTS = {
@@ -114,29 +111,47 @@ class LanguageModel:
         return np.add.reduceat(self.trigrams[words.cells], edges)[::2].astype(float) - self.scripts[words.scripts]
 
 
-def fit_languages(texts: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Fit on (doc_id, text, lang), using about `sample` texts of each language at most."""
+def _slices(texts: list[str | None]) -> Iterator[tuple[int, int]]:
+    """Start and end of runs of texts that are small enough to be cut into words together."""
+    start = 0
+    while start < len(texts):
+        stop, size = start, 0
+        while stop < len(texts) and size < _SLICE:
+            size += len(texts[stop] or "")
+            stop += 1
+        yield start, stop
+        start = stop
+
+
+def fit_languages(texts: DataFrame) -> LanguageModel:
+    """Fit on all rows of (text, lang) that have both."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trigrams, scripts = {}, {}
+        counts: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                words = words_of([text])
-                inside = np.zeros(len(words.cells) + 1, np.int8)
-                inside[words.starts] += 1
-                inside[words.ends + 1] -= 1
-                used = words.cells[np.cumsum(inside[:-1]) > 0]
-                trigrams[lang] = trigrams.get(lang, 0) + np.bincount(used, minlength=_CELLS)
-                scripts[lang] = scripts.get(lang, 0) + np.bincount(words.scripts, minlength=len(SCRIPTS) + 2)
-        if trigrams:
-            packed = [np.concatenate([trigrams[k], scripts[k]]).astype("<i8").tobytes() for k in trigrams]
-            yield pa.RecordBatch.from_arrays([pa.array(list(trigrams)), pa.array(packed, pa.binary())], names=["lang", "counts"])
-
-    labelled = texts.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    counted = bounded_sample(labelled, "doc_id", sample, "lang").repartition(_FIT_TASKS).mapInArrow(count, "lang string, counts binary")
+            own: dict[str, list[str]] = {}
+            for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
+                own.setdefault(lang, []).append(text)
+            for lang, some in own.items():
+                total = counts.setdefault(lang, np.zeros(_CELLS + len(SCRIPTS) + 2, np.int64))
+                for start, stop in _slices(some):
+                    words = words_of(some[start:stop])
+                    inside = np.zeros(len(words.cells) + 1, np.int8)
+                    inside[words.starts] += 1
+                    inside[words.ends + 1] -= 1
+                    total[:_CELLS] += np.bincount(words.cells[np.cumsum(inside[:-1]) > 0], minlength=_CELLS)
+                    total[_CELLS:] += np.bincount(words.scripts, minlength=len(SCRIPTS) + 2)
+        for lang, total in counts.items():
+            # Also a language without any letters is known.
+            cells = np.union1d(np.flatnonzero(total), [0])
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(cells)), pa.array(cells), pa.array(total[cells])], names=["lang", "cell", "n"])
+
+    labelled = texts.where("lang is not null and text is not null").select("lang", "text")
+    counted = labelled.mapInArrow(count, "lang string, cell long, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n"))
     counts: dict[str, np.ndarray] = {}
-    for row in counted.collect():  # a fixed number of tasks, each with one vector per language
-        counts[row.lang] = counts.get(row.lang, 0) + np.frombuffer(row.counts, "<i8")
+    for lang, found in counted.toPandas().groupby("lang"):  # at most one row for each language and cell
+        counts[lang] = np.zeros(_CELLS + len(SCRIPTS) + 2, np.int64)
+        counts[lang][found["cell"]] = found["n"]
     languages = sorted(counts)
     table = np.array([counts[k] for k in languages]).reshape(len(languages), _CELLS + len(SCRIPTS) + 2)
     trigrams = table[:, :_CELLS] + 0.5
@@ -192,19 +207,13 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1).to_pylist()
-            start = 0
-            while start < len(texts):
-                stop, size = start, 0
-                while stop < len(texts) and size < _SLICE:
-                    size += len(texts[stop] or "")
-                    stop += 1
+            for start, stop in _slices(texts):
                 words = words_of(texts[start:stop])
                 scores = shared.value.word_scores(words) if shared.value.languages else np.empty((len(words.starts), 0))
                 langs, sure, spans = zip(*(_label(shared.value, words, scores, k) for k in range(stop - start)))
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(start, stop - start), pa.array(langs), pa.array(sure, pa.float64()), pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])))],
                     names=["doc_id", "lang_pred", "score", "spans"])
-                start = stop
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(label, _LABELS)
 

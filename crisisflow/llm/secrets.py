@@ -16,7 +16,7 @@ Where the texts hold no examples of a kind, nothing is added for it.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,16 +25,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crisisflow.llm.automata import Automaton, infer
-from crisisflow.llm.samples import bounded_sample
+from crisisflow.llm.automata import Automaton, count_prefixes, count_steps, merge_states, weighted
 from crisisflow.llm.tables import read_corpus
 from crisisflow.session import fresh_path
 
 #: Kinds of the fixed patterns; learned spans are named after the kind that their format resembles.
 KINDS = ("assign", "access", "hex")
 LEARNED = tuple(f"like_{kind}" for kind in KINDS)
-#: Example values of each kind at most.
-EXAMPLES = 2000
+#: A beginning that fewer than one in so many values of a kind share gets no state of its own.
+VALUES_PER_STATE = 2000
 #: How far below the examples' own mean likelihood a token may lie.
 SLACK = 0.15
 LEAST_LENGTH = 8
@@ -133,11 +132,51 @@ def fit_pairs(docs: DataFrame) -> np.ndarray:
     return np.log(26 * (counts + 13 * single) / (counts.sum(1, keepdims=True) + 13)).ravel()
 
 
-def fit_formats(docs: DataFrame, examples: int = EXAMPLES) -> SecretFormats:
-    """Infer an automaton for each kind of credential that the fixed patterns find in `docs` (text).
+def _counted(values: DataFrame, count: Callable[[str, list[str]], dict[tuple[int, str], int]]) -> DataFrame:
+    """kind, place, symbol and n: the sums of what `count` finds in the values of each kind."""
 
-    The examples are the `examples` distinct values of each kind with the lowest hashes.
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own: dict[str, list[str]] = {}
+            for kind, value in zip(*(c.to_pylist() for c in batch.columns)):
+                own.setdefault(kind, []).append(value)
+            rows = [(kind, *place, n) for kind, some in own.items() for place, n in count(kind, some).items()]
+            types = (pa.string(), pa.int64(), pa.string(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names=["kind", "place", "symbol", "n"])
+
+    return values.select("kind", "value").mapInArrow(counts, "kind string, place long, symbol string, n long").groupBy("kind", "place", "symbol").agg(F.sum("n").alias("n"))
+
+
+def _by_kind(counts: DataFrame) -> dict[str, dict[tuple[int, str], int]]:
+    found: dict[str, dict[tuple[int, str], int]] = {}
+    for row in counts.collect():
+        found.setdefault(row.kind, {})[row.place, row.symbol] = row.n
+    return found
+
+
+def fit_automata(values: DataFrame) -> dict[str, tuple[Automaton, float]]:
+    """For each kind in `values` (kind, value), an automaton learned from all its values, and their mean likelihood.
+
+    Only counts by state reach the driver, and their number doesn't grow with the values.
     """
+    least = F.lit(0)
+    for row in values.groupBy("kind").count().collect():
+        least = F.when(F.col("kind") == row.kind, row["count"] // VALUES_PER_STATE).otherwise(least)
+    states = {kind: merge_states(found) for kind, found in _by_kind(_counted(values, lambda _, some: count_prefixes(some)).where(F.col("n") >= least)).items()}
+    steps = _by_kind(_counted(values, lambda kind, some: count_steps(states[kind], some)))
+    automata = {kind: weighted(states[kind], steps[kind]) for kind in sorted(states)}
+
+    @F.pandas_udf("double")
+    def likelihood(kinds: pd.Series, some: pd.Series) -> pd.Series:
+        return pd.Series([automata[kind].likelihood(value) for kind, value in zip(kinds, some)], dtype=float)
+
+    scored = values.select("kind", likelihood("kind", "value").alias("likelihood"))
+    means = {row.kind: row.mean for row in scored.groupBy("kind").agg(F.avg("likelihood").alias("mean")).collect()}
+    return {kind: (automaton, means[kind]) for kind, automaton in automata.items()}
+
+
+def fit_formats(docs: DataFrame) -> SecretFormats:
+    """Learn the format of each kind of credential from all values that the fixed patterns find in `docs` (text)."""
 
     def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,14 +185,8 @@ def fit_formats(docs: DataFrame, examples: int = EXAMPLES) -> SecretFormats:
 
     path = fresh_path(docs.sparkSession, "secret_values")
     docs.where("text is not null").select("text").mapInArrow(values, "kind string, value string").distinct().write.parquet(path)
-    found: dict[str, list[str]] = {}
-    for row in bounded_sample(docs.sparkSession.read.parquet(path), "value", examples, "kind").collect():
-        found.setdefault(row.kind, []).append(row["value"])
-    automata = {}
-    for kind, own in sorted(found.items()):
-        automaton = infer(own)
-        automata[f"like_{kind}"] = (automaton, sum(map(automaton.likelihood, own)) / len(own) - SLACK)
-    return SecretFormats(automata, fit_pairs(docs))
+    automata = fit_automata(docs.sparkSession.read.parquet(path))
+    return SecretFormats({f"like_{kind}": (automaton, mean - SLACK) for kind, (automaton, mean) in automata.items()}, fit_pairs(docs))
 
 
 def scan_secrets(docs: DataFrame, formats: SecretFormats) -> DataFrame:

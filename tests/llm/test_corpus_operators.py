@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crisisflow.llm import near_duplicates
 from crisisflow.llm.components import connected_components
 from crisisflow.llm.fingerprints import compare_edited
-from crisisflow.llm.language import fit_languages, label_languages
+from crisisflow.llm.language import fit_languages, label_languages, words_of
 from crisisflow.llm.mixing import measure, mix_sources, with_quality_weights
 from crisisflow.llm.near_duplicates import near_duplicate_components
 from crisisflow.llm.nearest import scaled_vectors, top_k
@@ -211,6 +211,15 @@ def test_toxic_words_are_found_in_new_texts(spark):
     assert {texts[0][s.start : s.end][:7] for s in found[0].spans} == {"grumfel"} and len(found[0].spans) == 4
 
 
+def test_languages_learn_from_every_labelled_text(spark):
+    # Made-up words: each of 4,000 texts has one of its own letters' triples.
+    letters = "abcdefghijklmnop"
+    texts = [(k, "".join(letters[k // 16**p % 16] for p in range(3)), "xx") for k in range(4000)]
+    model = fit_languages(spark.createDataFrame(texts, "doc_id long, text string, lang string"))
+    unseen = model.trigrams.min()
+    assert all((model.trigrams[words_of([text]).cells[:4], 0] > unseen).all() for _, text, _ in texts)
+
+
 def test_secrets_by_pattern_and_by_format(spark):
     # Made-up credentials.
     draw = random.Random(7)
