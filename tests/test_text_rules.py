@@ -1,11 +1,13 @@
 """Hand-derived goldens for the text rules (one row per case)."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from crisisflow.functions import text as T
 from crisisflow.functions.cleaning import keyword_text_column, stemmed_text
 from crisisflow.functions.stemmer import stem
+from crisisflow.functions.stemming import _stem_arrays
 
 CASES = [
     (T.strip_http, "see https://example.com/a now", "see  now"),
@@ -109,3 +111,8 @@ def test_treebank_tokens(spark):
         ["They", "ca", "n't", "stop", ",", "it", "'s", "``", "fine", "''", "(", "really", ")",
          "...", "Do", "n't", "go", "."],
         ["I", "'m", "gon", "na", "e-mail", "a/b", "at", "3.5", "p.m.", "today", "."]]
+
+
+def test_stems_of_a_batch_stay_in_their_places():
+    batch = pa.array([["no"], ["fires", "burning", "fires"], None, [], ["burning"]])
+    assert _stem_arrays(batch.slice(1)).to_pylist() == [["fire", "burn", "fire"], None, [], ["burn"]]
