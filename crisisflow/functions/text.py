Read status fields and tokens once per row in keyword_window_counts

Symptom: keyword_window_counts spent most of its CPU time on parsing payloads and splitting texts, before any counting.
Evidence: The plan took text, id and coordinates from the same payload up to four times, in interpreted code, and compiled the token pattern again for every row. Over 611,598 payloads parsing alone took 38 CPU seconds, and tokens of all texts 45.
Fix: parse_status_payloads keeps values that are used several times in columns, so the step runs as generated code. regex_tokens extracts the runs of word characters instead of splitting at the others.
Effect: at 1 GB of input CPU 600 -> 532 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2846 -> 1912 s, shuffle 1.68 -> 1.66 GB, spill 0.16 -> 0.22 GB, read 2.71 -> 2.71 GB, longest task 63 -> 47 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 686 -> 504 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 37 -> 22 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -150,9 +150,9 @@ def word_count(c: Column | str) -> Column:
 
 
 def regex_tokens(c: Column | str) -> Column:
-    """Lower-case, split at every non-ASCII-word character, drop empties."""
-    pieces = F.split(F.lower(_col(c)), "[^a-z0-9_]+", -1)
-    return F.filter(pieces, lambda t: t != "")
+    """Lower-case, split at every non-ASCII-word character, drop empties: the
+    runs of ASCII word characters."""
+    return F.regexp_extract_all(F.lower(_col(c)), F.lit("[a-z0-9_]+"), F.lit(0))
 
 
 def whitespace_tokens(c: Column | str) -> Column:

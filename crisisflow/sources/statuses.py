@@ -34,8 +34,7 @@ def _typed(path: str, type_name: str, json_type: str) -> Column:
 
 def _pair(arr: Column) -> Column:
     """The array when it holds exactly two non-NULL numbers, else NULL."""
-    ok = (F.size(arr) == 2) & F.forall(arr, lambda x: x.isNotNull())
-    return F.when(arr.isNotNull() & ok, arr)
+    return F.when((F.size(arr) == 2) & F.get(arr, 0).isNotNull() & F.get(arr, 1).isNotNull(), arr)
 
 
 def parse_status_payloads(raw: DataFrame, payload_col: str = "payload") -> DataFrame:
@@ -55,18 +54,22 @@ def parse_status_payloads(raw: DataFrame, payload_col: str = "payload") -> DataF
     v = raw.withColumn("_a", F.expr(f"try_parse_json('[' || {payload_col} || ',\"~end~\"]')")).withColumn(
         "_v", F.expr("CASE WHEN try_variant_get(_a, '$[1]', 'string') = '~end~' THEN try_variant_get(_a, '$[0]', 'variant') END"))
     is_object = F.col("_v").isNotNull() & payload.rlike(r"^\s*\{")
-    text = F.coalesce(_typed("$.extended_tweet.full_text", "string", "STRING"), _typed("$.text", "string", "STRING"))
+    numbers = r"ARRAY<(BIGINT|DOUBLE|DECIMAL.*)>"
+    # Values used more than once below are columns of their own, so that each is taken from the object once.
+    v = v.withColumns({
+        "_text": F.coalesce(_typed("$.extended_tweet.full_text", "string", "STRING"), _typed("$.text", "string", "STRING")),
+        "_number": _typed("$.id", "decimal(38,9)", "(BIGINT|DOUBLE|DECIMAL.*)"),
+        "_point": _typed("$.geo.coordinates", "array<double>", numbers),
+        "_inner_point": _typed("$.geo.coordinates.coordinates", "array<double>", numbers)})
     # Any number without a fraction is an id, however it is written.
-    number = _typed("$.id", "decimal(38,9)", "(BIGINT|DOUBLE|DECIMAL.*)")
-    status_id = F.when(number == F.floor(number), _get("$.id", "bigint"))
+    v = v.withColumn("_id", F.when(F.col("_number") == F.floor("_number"), _get("$.id", "bigint")))
+    text, status_id = F.col("_text"), F.col("_id")
     notice = _get("$.limit", "variant").isNotNull() | _get("$.delete", "variant").isNotNull()
     reason = (F.when(~is_object, F.lit(REASON_MALFORMED))
               .when(text.isNull() & notice, F.lit(REASON_NOTICE))
               .when(text.isNull() | status_id.isNull(), F.lit(REASON_NO_TEXT)))
     location = _get("$.user.location", "string")
-    numbers = r"ARRAY<(BIGINT|DOUBLE|DECIMAL.*)>"
-    coords = F.coalesce(_pair(_typed("$.geo.coordinates", "array<double>", numbers)),
-                        _pair(_typed("$.geo.coordinates.coordinates", "array<double>", numbers)))
+    coords = F.coalesce(_pair(F.col("_point")), _pair(F.col("_inner_point")))
     # 'Fri May 01 00:02:35 +0000 2026': drop the weekday; the offset is
     # parsed, so the instant does not depend on the session time zone.
     created_at = F.expr("try_to_timestamp(substr(try_variant_get(_v, '$.created_at', 'string'), 5),"

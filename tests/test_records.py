@@ -105,6 +105,21 @@ def test_status_parse_and_rejects(spark):
     assert st[12].text == "" and st[12].coords is None and st[12].user_id is None
 
 
+def test_status_values_are_taken_from_the_payload_once(spark):
+    plan = S.parse_status_payloads(_raw(spark))._jdf.queryExecution().optimizedPlan().toString()
+    for value in ("$.text, StringType", "$.extended_tweet.full_text, StringType", "$.id, DecimalType", "$.geo.coordinates, ArrayType"):
+        assert plan.count(value) == 1, value
+
+
+def test_coordinates_are_two_numbers(spark):
+    # made-up positions
+    points = ["[1.5, 2]", "[1, null]", "[1]", "[1, 2, 3]", "[]", "null", '{"coordinates": [3, 4]}', '{"coordinates": [3, null]}', '["1", "2"]']
+    rows = [(k, None, '{"id": 1, "text": "flood", "geo": {"coordinates": %s}}' % p) for k, p in enumerate(points)]
+    raw = spark.createDataFrame(rows, "event_id long, received_at timestamp, payload string")
+    found = {r.event_id: r.coords for r in S.parse_status_payloads(raw).collect()}
+    assert {k: c for k, c in found.items() if c is not None} == {0: [1.5, 2.0], 6: [3.0, 4.0]}
+
+
 def test_redeliveries(spark):
     got = [tuple(r) for r in S.redeliveries(_raw(spark)).collect()]
     assert got == [(10, 2, 1, 8, True)]

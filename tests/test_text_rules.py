@@ -54,6 +54,14 @@ def test_regex_tokens(spark):
     assert got == [["a", "caf", "_1", "b"], []]
 
 
+def test_regex_tokens_are_read_in_one_pass(spark):
+    df = spark.createDataFrame([("-Fire-in  the_CITY!",), ("",), ("é地",), (None,), ("a",)], "v string")
+    tokens = df.select(T.regex_tokens("v"))
+    assert [r[0] for r in tokens.collect()] == [["fire", "in", "the_city"], [], [], None, ["a"]]
+    # Splitting compiles the pattern again for every row.
+    assert "split(" not in tokens._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_index_tokens_keep_apostrophe_and_cr(spark):
     df = spark.createDataFrame([("Don't\tstop.Now\r!",)], "v string")
     assert df.select(T.index_tokens("v")).first()[0] == ["don't", "stop", "now\r"]
