Count known words without sorting all words in live_vocabulary_drift

Symptom: live_vocabulary_drift spilled to disk on larger feeds.
Evidence: It grouped by status, day and word, which hardly reduces the rows, and then shuffled and sorted every word, frequent ones too, to look up the rare ones. Over 3.7 million payloads with a heap of 1.5 GB (4 task slots) these two stages spilled 1862 MB and held up to 376 MB a task.
Fix: Frequent words are looked up in place and only counted per status. Only words outside the frequent ones are shuffled, and matching statuses are picked from the counts, so no text is shuffled for that.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 876 -> 621 s, shuffle 1.04 -> 0.96 GB, spill 0.92 -> 0.00 GB, read 0.81 -> 1.00 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 1531 -> 203 MB; at 6 GB of input CPU 5367 -> 2245 s, shuffle 18.19 -> 6.11 GB, spill 13.32 -> 0.00 GB, read 4.85 -> 5.96 GB, longest task 65 -> 27 s, peak JVM execution memory of a task 3293 -> 940 MB; with hot keys, at 1 GB of input CPU 1030 -> 605 s, shuffle 1.04 -> 0.96 GB, spill 0.92 -> 0.00 GB, read 0.81 -> 1.00 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 1531 -> 203 MB.

@@ -112,17 +112,17 @@ def live_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("lang") == "en") & F.col("created_at").isNotNull())
     statuses = written(statuses.select("status_id", "text", utc_date("created_at").alias("day")), "daily_statuses")
     hit = keyword_matches(statuses, feed_keywords(spark, data_dir)).select("status_id").distinct()
-    words = (statuses.join(hit, "status_id", "left_semi")
-             .select("status_id", "day", F.explode_outer(T.index_tokens("text")).alias("word"))
-             .groupBy("status_id", "day", "word").agg(F.count("word").alias("n")))
     index = word_index(spark, data_dir)
-    # Frequent words are looked up without a shuffle, and then dealt by status, so that no task gets all rows of one.
+    # Frequent words are looked up in place and only counted; no text and no frequent word is shuffled or sorted.
     common = F.broadcast(index.where(F.col("word_id") <= COMMON_WORDS).select("word", F.lit(True).alias("common")))
-    words = words.join(common, "word", "left").withColumn("part", F.when(F.col("common"), F.xxhash64("status_id")).otherwise(F.lit(0)))
-    rare = index.where(F.col("word_id") > COMMON_WORDS).select("word", F.lit(0).cast("long").alias("part"), F.lit(True).alias("rare"))
-    found = words.join(rare, ["word", "part"], "left").withColumn("known", F.coalesce("common", "rare"))
-    per_status = found.groupBy("status_id", "day").agg(
-        F.sum("n").alias("tokens"), F.coalesce(F.sum(F.when(F.col("known"), F.col("n"))), F.lit(0)).alias("known"))
+    words = (statuses.select("status_id", "day", F.explode_outer(T.index_tokens("text")).alias("word"))
+             .join(common, "word", "left"))
+    rare = index.where(F.col("word_id") > COMMON_WORDS).select("word")
+    counted = lambda df, tokens, known: df.select("status_id", "day", tokens.cast("long").alias("tokens"), known.cast("long").alias("known"))
+    found = counted(words, F.col("word").isNotNull(), F.col("common").isNotNull()).unionByName(
+        counted(words.where("common IS NULL").join(rare, "word"), F.lit(0), F.lit(1)))
+    per_status = (found.groupBy("status_id", "day").agg(F.sum("tokens").alias("tokens"), F.sum("known").alias("known"))
+                  .join(hit, "status_id", "left_semi"))
     days = per_status.groupBy("day").agg(
         F.count(F.lit(1)).alias("statuses"), F.sum("tokens").alias("tokens"),
         F.sum(F.col("tokens") - F.col("known")).alias("unknown"), F.count(F.when(F.col("known") == 0, 1)).alias("blind"))

@@ -1,6 +1,7 @@
 """Sessions of events, and incidents on made-up statuses."""
 
 import json
+import re
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -60,5 +61,16 @@ def test_vocabulary_drift_knows_common_and_rare_words(spark, scratch, monkeypatc
     feed(spark, scratch, [(0, 1, 7, "Old Town"), (5, 2, 7, None)], [(1, 1)])
     posts = [(1, None, None, "flood flood", 1), (2, None, None, "fire", 0)]
     spark.createDataFrame(posts, "id long, keyword string, location string, text string, target int").write.parquet(f"{scratch}/labelled_posts.parquet")
-    row = R.live_vocabulary_drift(spark, scratch).first()
+    drift = R.live_vocabulary_drift(spark, scratch)
+    row = drift.first()
     assert (row.statuses, row.tokens, row.unknown, row.blind) == (2, 8, 4, 0)
+    # A group for each word of each status would not fit in memory.
+    assert not re.search(r"Aggregate \[[^\]]*\bword#", drift._jdf.queryExecution().optimizedPlan().toString())
+
+
+def test_vocabulary_drift_of_redelivered_and_blind_statuses(spark, scratch):
+    feed(spark, scratch, [(0, 1, 7, "Old Town"), (3, 1, 7, "Old Town"), (5, 2, 7, None)], [(1, 1)])
+    posts = [(1, None, None, "unrelated", 1), (1, None, None, "unrelated", 1)]
+    spark.createDataFrame(posts, "id long, keyword string, location string, text string, target int").write.parquet(f"{scratch}/labelled_posts.parquet")
+    row = R.live_vocabulary_drift(spark, scratch).first()
+    assert (row.statuses, row.tokens, row.unknown, row.unknown_share, row.blind) == (2, 8, 8, 1.0, 2)
