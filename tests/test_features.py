@@ -1,6 +1,7 @@
 """Word index, sequences, padding, embeddings and bag-of-words."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from crisisflow.operators import features as FT
@@ -71,6 +72,25 @@ def test_embedding_matrix_and_pooling(spark):
     assert slow == fast == {1: [1.0, 0.0], 2: [-1.0, -1.0], 3: [0.0, 0.0]}
 
 
+@pytest.mark.parametrize("small", [True, False])
+def test_embedding_shuffles_each_post_once(spark, monkeypatch, small):
+    if not small:
+        monkeypatch.setattr(FT, "bounded_broadcast", lambda df, most=None: df)
+    index = spark.createDataFrame([("a", 1), ("b", 2)], "word string, word_id int")
+    matrix = spark.createDataFrame([(0, False, [0.0]), (1, True, [-2.0]), (2, False, [0.0])], "word_id int, found boolean, vector array<float>")
+    # An id that comes twice, with other words, gives one sequence; posts may lack a text or a key.
+    posts = spark.createDataFrame([(1, "a b"), (2, "x"), (2, "a"), (3, None), (None, "b a")], "id int, text string")
+    padded = FT.encode_sequences(posts, index, ["id"]).select("id", FT.pad_pre(F.col("seq"), 2).alias("padded"))
+    rows = FT.embed_sequences(padded, matrix, ["id"], dim=1)
+    found = {(r.id, r.pos): (r.word_id, r.vector) for r in rows.collect()}
+    assert rows.count() == len(found) and found == {
+        (1, 0): (1, [-2.0]), (1, 1): (2, [0.0]), (2, 0): (0, [0.0]), (2, 1): (1, [-2.0]),
+        (3, 0): (0, [0.0]), (3, 1): (0, [0.0]), (None, 0): (2, [0.0]), (None, 1): (1, [-2.0])}
+    if small:
+        plan = rows._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+        assert plan.count(" Exchange ") == 1 and "Union" not in plan
+
+
 def test_bag_of_words_train_vocabulary_only(spark):
     posts = spark.createDataFrame([(1, "Flood flood a", "train"), (2, "fire flood", "test")],
                                   "id bigint, text string, split string")
